@@ -101,7 +101,7 @@ def english_description(c: Column | str) -> Column:
 
 def genesis_date(c: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text as a date; empty, NULL or invalid text gives NULL."""
-    return F.try_to_date(F.nullif(_col(c), F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(_col(c), F.lit("")), "yyyy-MM-dd")
 
 
 def histogram_json(entries: Column | str) -> Column:

@@ -62,55 +62,71 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The published version under ``root``, or None before the first publish.
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def current_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The live manifest under ``root``: ``{"version", "tables": {name: folder}}``.
 
-    Each publish adds a pointer file named by its publish time; the newest
-    one names the live version. Pointer files are never rewritten.
+    Each publish adds a manifest file named by its publish time; the newest
+    one is live. Manifest files are never rewritten.
     """
     fs, p, _ = _fs(spark, f"{root}/{POINTERS}")
     if not fs.exists(p):
         return None
-    names = sorted(
-        s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json")
-    )
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
     if not names:
         return None
-    return json.loads(_read_text(spark, f"{root}/{POINTERS}/{names[-1]}"))["version"]
+    return json.loads(_read_text(spark, f"{root}/{POINTERS}/{names[-1]}"))
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, p, jvm = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The published version under ``root``, or None before the first publish."""
+    m = current_manifest(spark, root)
+    return None if m is None else m["version"]
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: str) -> dict[str, DataFrame]:
-    """Write every table under ``<root>/v=<version>``, then add the pointer
-    that makes it live. A version already written is never overwritten."""
+def publish_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, version: str, carry: bool = True
+) -> dict[str, DataFrame]:
+    """Write every table under ``<root>/v=<version>``, then add the manifest
+    that makes the set live in one step.
+
+    With ``carry``, tables of the previous version that are not rewritten
+    stay in the new set as they are. A version folder already written is
+    never overwritten.
+    """
     base = f"{root}/v={version}"
+    previous = current_manifest(spark, root) if carry else None
+    folders = dict(previous["tables"]) if previous else {}
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        folders[name] = f"v={version}/{name}"
     stamp = f"{time.time_ns():020d}"
-    fs, final, jvm = _fs(spark, f"{root}/{POINTERS}/{stamp}~{version}.json")
+    fs, final, jvm = _fs(spark, f"{root}/{POINTERS}/{stamp}.json")
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTERS}/.{stamp}.tmp")
     out = fs.create(tmp, False)
     try:
-        out.write(bytearray(json.dumps({"version": version}) + os.linesep, "utf-8"))
+        text = json.dumps({"version": version, "tables": folders}) + os.linesep
+        out.write(bytearray(text, "utf-8"))
     finally:
         out.close()
     if not fs.rename(tmp, final):
         raise RuntimeError(f"could not publish version {version} under {root}")
-    return read_published(spark, root, list(tables))
+    return read_published(spark, root, list(folders))
 
 
-def read_published(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
-    """The tables of the published version under ``root``."""
-    version = current_version(spark, root)
-    if version is None:
+def read_published(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The tables of the live version under ``root``."""
+    m = current_manifest(spark, root)
+    if m is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return {n: spark.read.parquet(f"{root}/v={version}/{n}") for n in names}
+    wanted = names or list(m["tables"])
+    return {n: spark.read.parquet(f"{root}/{m['tables'][n]}") for n in wanted}
