@@ -15,7 +15,7 @@ USD = "decimal(30,12)"
 
 # One satoshi is 10^-8 BTC. With satoshi as decimal(16,0) and the close as
 # decimal(12,4), the product keeps all 12 fractional digits in decimal(38,12).
-_SATOSHI = F.lit(Decimal("0.00000001"))
+_SATOSHI = Decimal("0.00000001")
 
 # Prefixes of graph vertex ids, by vertex kind.
 VERTEX_PREFIX = {
@@ -38,7 +38,7 @@ def epoch_to_date(c: Column | str) -> Column:
 def satoshi_to_usd(satoshi: Column | str, rate: Column | str) -> Column:
     """Exact ``satoshi / 1e8 * rate`` as decimal(30,12), without rounding."""
     amount = _col(satoshi).cast("decimal(16,0)") * _col(rate).cast("decimal(12,4)")
-    return (amount * _SATOSHI).cast(USD)
+    return (amount * F.lit(_SATOSHI)).cast(USD)
 
 
 def darkweb_category(site_type: Column | str) -> Column:

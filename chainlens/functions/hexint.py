@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _PIECE = 15  # hex digits per piece: 60 bits, within conv's 64-bit range
 _MAX_DIGITS = 3 * _PIECE
@@ -36,7 +37,7 @@ def hex_to_decimal(digits: Column) -> Column:
     return F.when(ok, value.cast("decimal(38,0)"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _big_hex_text(digits: pd.Series) -> pd.Series:
     return digits.map(lambda h: None if h is None else str(int(h, 16)))
 

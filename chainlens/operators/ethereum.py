@@ -133,8 +133,8 @@ def eth_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _frame_schema() -> T.StructType:
-    return T.StructType.fromDDL(
+def _frame_schema() -> str:
+    return (
         "from_address STRING, to_address STRING, value DECIMAL(38,0), input STRING, output STRING,"
         " trace_type STRING, call_type STRING, reward_type STRING, gas BIGINT, gas_used BIGINT,"
         " error STRING, calls ARRAY<STRING>"

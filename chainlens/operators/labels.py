@@ -17,8 +17,9 @@ from chainlens.functions import comma_pieces, darkweb_category, drop_char, quote
 LABEL_COLUMNS = ["address", "label", "category", "source", "timestamp", "note"]
 
 
-def _s(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _s(ddl: str) -> str:
+    """A body schema as DDL text, which ``from_json`` takes directly."""
+    return ddl
 
 
 # Partial schemas of the document bodies, one per source.
@@ -86,7 +87,7 @@ def dedupe_documents(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["source_index", "doc_id"])
 
 
-def parsed_documents(docs: DataFrame, index: str, schema: T.StructType) -> DataFrame:
+def parsed_documents(docs: DataFrame, index: str, schema: str) -> DataFrame:
     """Distinct documents of one source index, body parsed as ``d``."""
     src = docs.filter(F.col("source_index") == F.lit(index))
     return dedupe_documents(src).select("doc_id", F.from_json("body", schema).alias("d"))
@@ -234,7 +235,7 @@ def labels_bitcoinabuse(docs: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_document(docs: DataFrame, index: str, schema: T.StructType, label, category, note) -> DataFrame:
+def _one_per_document(docs: DataFrame, index: str, schema: str, label, category, note) -> DataFrame:
     tags = "d.data.info.tags"
     d = parsed_documents(docs, index, schema).filter(F.col(f"{tags}.cryptocurrency.address.btc").isNotNull())
     return _rows(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import USD, histogram_json
 
-LONG_ZERO = F.lit(0).cast("long")
-USD_ZERO = F.lit(0).cast(USD)
+def _zero(kind: str) -> F.Column:
+    return F.lit(0).cast(kind)
 
 
 def _side_sums(rows: DataFrame, prefix: str) -> DataFrame:
@@ -29,8 +29,8 @@ def address_spent(clusters: DataFrame, input_rows: DataFrame) -> DataFrame:
     s = _side_sums(input_rows, "spent")
     return clusters.select("address").join(s, "address", "left").select(
         "address",
-        F.coalesce("spent_satoshi", LONG_ZERO).alias("total_spent_satoshi"),
-        F.coalesce("spent_usd", USD_ZERO).alias("total_spent_usd"),
+        F.coalesce("spent_satoshi", _zero("long")).alias("total_spent_satoshi"),
+        F.coalesce("spent_usd", _zero(USD)).alias("total_spent_usd"),
     )
 
 
@@ -39,8 +39,8 @@ def address_received(clusters: DataFrame, output_rows: DataFrame) -> DataFrame:
     r = _side_sums(output_rows, "received")
     return clusters.select("address").join(r, "address", "left").select(
         "address",
-        F.coalesce("received_satoshi", LONG_ZERO).alias("total_received_satoshi"),
-        F.coalesce("received_usd", USD_ZERO).alias("total_received_usd"),
+        F.coalesce("received_satoshi", _zero("long")).alias("total_received_satoshi"),
+        F.coalesce("received_usd", _zero(USD)).alias("total_received_usd"),
     )
 
 
@@ -54,10 +54,10 @@ def address_totals(clusters: DataFrame, input_rows: DataFrame, output_rows: Data
         .select(
             "cluster_id",
             "address",
-            F.coalesce("spent_satoshi", LONG_ZERO).alias("total_spent_satoshi"),
-            F.coalesce("spent_usd", USD_ZERO).alias("total_spent_usd"),
-            F.coalesce("received_satoshi", LONG_ZERO).alias("total_received_satoshi"),
-            F.coalesce("received_usd", USD_ZERO).alias("total_received_usd"),
+            F.coalesce("spent_satoshi", _zero("long")).alias("total_spent_satoshi"),
+            F.coalesce("spent_usd", _zero(USD)).alias("total_spent_usd"),
+            F.coalesce("received_satoshi", _zero("long")).alias("total_received_satoshi"),
+            F.coalesce("received_usd", _zero(USD)).alias("total_received_usd"),
         )
     )
 
@@ -182,10 +182,10 @@ def wallet_summary(
         w = w.withColumn("label", F.lit(None).cast("string")).withColumn(
             "category", F.lit(None).cast("string")
         )
-    total_spent = F.coalesce("s_sat", LONG_ZERO)
-    total_received = F.coalesce("r_sat", LONG_ZERO)
-    spent_usd = F.coalesce("s_usd", USD_ZERO)
-    received_usd = F.coalesce("r_usd", USD_ZERO)
+    total_spent = F.coalesce("s_sat", _zero("long"))
+    total_received = F.coalesce("r_sat", _zero("long"))
+    spent_usd = F.coalesce("s_usd", _zero(USD))
+    received_usd = F.coalesce("r_usd", _zero(USD))
     return w.select(
         "cluster_id",
         "num_address",
@@ -306,10 +306,10 @@ def wallet_links(flows: DataFrame, sizes: DataFrame) -> DataFrame:
         .agg(
             F.count_if(forward).cast("int").alias("num_txes_to_second"),
             F.count_if(~forward).cast("int").alias("num_txes_from_second"),
-            F.sum(F.when(forward, F.col("in_satoshi")).otherwise(LONG_ZERO)).alias("total_satoshi_to_second"),
-            F.sum(F.when(forward, F.col("in_usd")).otherwise(USD_ZERO)).cast(USD).alias("total_usd_to_second"),
-            F.sum(F.when(~forward, F.col("in_satoshi")).otherwise(LONG_ZERO)).alias("total_satoshi_from_second"),
-            F.sum(F.when(~forward, F.col("in_usd")).otherwise(USD_ZERO)).cast(USD).alias("total_usd_from_second"),
+            F.sum(F.when(forward, F.col("in_satoshi")).otherwise(_zero("long"))).alias("total_satoshi_to_second"),
+            F.sum(F.when(forward, F.col("in_usd")).otherwise(_zero(USD))).cast(USD).alias("total_usd_to_second"),
+            F.sum(F.when(~forward, F.col("in_satoshi")).otherwise(_zero("long"))).alias("total_satoshi_from_second"),
+            F.sum(F.when(~forward, F.col("in_usd")).otherwise(_zero(USD))).cast(USD).alias("total_usd_from_second"),
         )
     )
     s1 = sizes.select(F.col("cluster_id").alias("first_cluster"), F.col("num_address").alias("first_cluster_size"))
