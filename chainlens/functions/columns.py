@@ -81,7 +81,7 @@ def normalize_url(c: Column | str) -> Column:
     with_scheme = F.when(
         d.startswith("http://") | d.startswith("https://"), d
     ).otherwise(F.concat(F.lit("http://"), d))
-    return F.btrim(with_scheme, F.lit("/"))
+    return F.when(d == "", F.lit("")).otherwise(F.btrim(with_scheme, F.lit("/")))
 
 
 def vertex_id(kind: str, key: Column | str) -> Column:

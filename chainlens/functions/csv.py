@@ -12,14 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: quoted (with any text after the closing quote), quoted and
-# unclosed to the end of the line, unquoted, or empty.
-_FIELD = r'(?:"(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^",][^,]*|)'
+# unclosed to the end of the line, unquoted, or empty. The quoted body is
+# possessive, so a closing quote is never taken from a doubled one.
+_FIELD = r'(?:"(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+$|[^",][^,]*|)'
 _SECOND = "^" + _FIELD + ",(" + _FIELD[3:]  # capture the second field
 
 
 def _unquote(raw: Column) -> Column:
-    body = F.regexp_extract(raw, r'^"((?:[^"]|"")*)"?(.*)$', 1)
-    rest = F.regexp_extract(raw, r'^"((?:[^"]|"")*)"?(.*)$', 2)
+    body = F.regexp_extract(raw, r'^"((?:[^"]|"")*+)"?(.*)$', 1)
+    rest = F.regexp_extract(raw, r'^"((?:[^"]|"")*+)"?(.*)$', 2)
     return F.when(raw.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)).otherwise(raw)
 
 

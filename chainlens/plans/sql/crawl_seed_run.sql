@@ -5,5 +5,6 @@ c AS (
 ),
 r AS (SELECT domain, CAST(row_number() OVER (ORDER BY documents DESC, domain) AS INTEGER) AS rank FROM c)
 SELECT domain, rank,
-  trim(CASE WHEN starts_with(domain, 'http://') OR starts_with(domain, 'https://') THEN domain ELSE 'http://' || domain END, '/') AS url
+  CASE WHEN domain = '' THEN ''
+    ELSE trim(CASE WHEN starts_with(domain, 'http://') OR starts_with(domain, 'https://') THEN domain ELSE 'http://' || domain END, '/') END AS url
 FROM r WHERE rank <= 50000
