@@ -151,15 +151,17 @@ def prepare_transactions(
     return attach_rate(t, rates, "block_time", on_missing)
 
 
-def btc_transaction_rows(prepared: DataFrame) -> DataFrame:
+def btc_transaction_rows(prepared: DataFrame, spent_from: DataFrame | None = None) -> DataFrame:
     """The transaction table from :func:`prepare_transactions` output.
 
     Unresolved transactions get ``input_value`` as the sum of their filled
     inputs and ``fee = input_value - output_value``. Both sides are valued
-    at the block day's close.
+    at the block day's close. Spent outputs are looked up in ``spent_from``
+    (default ``prepared`` itself).
     """
     need = prepared.filter(_unresolved(prepared))
-    totals = derived_input_totals(resolved_input_entries(need, spent_from=prepared))
+    lookup = prepared if spent_from is None else spent_from
+    totals = derived_input_totals(resolved_input_entries(need, spent_from=lookup))
     t = prepared.join(totals, prepared["hash"] == totals["tx_hash"], "left")
     input_value = (
         F.when(F.col("is_coinbase"), F.coalesce(F.col("input_value"), F.lit(0)))
@@ -188,13 +190,13 @@ def btc_transaction_rows(prepared: DataFrame) -> DataFrame:
     )
 
 
-def btc_input_rows(prepared: DataFrame) -> DataFrame:
+def btc_input_rows(prepared: DataFrame, spent_from: DataFrame | None = None) -> DataFrame:
     """One row per input and address, each with the input's full value and USD.
 
     A multi-address input credits every address in full; an input without
     addresses gives no row.
     """
-    e = resolved_input_entries(prepared, "block_number", "block_time", "usd_rate")
+    e = resolved_input_entries(prepared, "block_number", "block_time", "usd_rate", spent_from=spent_from)
     return e.select(
         "tx_hash",
         "index",

@@ -21,7 +21,11 @@ def _strip_comments(text: str) -> str:
 
 def query_sql(name: str) -> str:
     """The complete DuckDB statement of query ``name``."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return compose((SQL_DIR / f"{name}.sql").read_text())
+
+
+def compose(text: str) -> str:
+    """A complete statement from SQL text in the ``-- uses:`` form."""
     first = text.splitlines()[0] if text else ""
     uses = first.split(":", 1)[1].split() if first.startswith("-- uses:") else []
     body = _strip_comments(text)
