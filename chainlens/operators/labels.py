@@ -29,44 +29,6 @@ DARKWEB = _s(
     " domain_info: STRUCT<category: STRUCT<type: STRING>,"
     " safety: STRUCT<is_safe: BOOLEAN, score: DOUBLE>>>>"
 )
-_ADDR_TEXT = "cryptocurrency: STRUCT<address: STRUCT<btc: STRING>>"
-_ADDR_LIST = "cryptocurrency: STRUCT<address: STRUCT<btc: ARRAY<STRING>>>"
-WALLETEXPLORER = _s(
-    "data STRUCT<timestamp: BIGINT, info: STRUCT<url: STRING, tags: STRUCT<"
-    + _ADDR_TEXT
-    + ", wallet: STRUCT<name: STRING, category: STRING, url: STRING>>>>"
-)
-TWITTER = _s(
-    "timestamp BIGINT, info STRUCT<url: STRING, tags: STRUCT<"
-    + _ADDR_LIST
-    + ", actor: STRUCT<preferred_username: STRING>>>"
-)
-BITCOINTALK = _s(
-    "data STRUCT<timestamp: BIGINT, info: STRUCT<url: STRING, tags: STRUCT<"
-    + _ADDR_LIST
-    + ", profile: STRUCT<name: STRING>>>>"
-)
-BITCOINABUSE = _s(
-    "data STRUCT<timestamp: BIGINT, info: STRUCT<url: STRING, tags: STRUCT<"
-    + _ADDR_TEXT
-    + ", abuse: STRUCT<report: STRUCT<abuser: STRING, category: STRING>>>>>"
-)
-SPLCENTER = _s(
-    "data STRUCT<timestamp: BIGINT, info: STRUCT<url: STRING, tags: STRUCT<"
-    + _ADDR_TEXT
-    + ", report: STRUCT<report: STRUCT<label: STRING, category: STRING, note: STRING>>>>>"
-)
-GITHUB = _s(
-    "data STRUCT<timestamp: BIGINT, info: STRUCT<url: STRING, tags: STRUCT<"
-    + _ADDR_TEXT
-    + ", repository: STRUCT<name: STRING, category: STRING, note: STRING>>>>"
-)
-GRAPHSENSE = _s(
-    "data STRUCT<timestamp: BIGINT, info: STRUCT<url: STRING, tags: STRUCT<"
-    + _ADDR_TEXT
-    + ", label: STRING, category: STRING, note: STRING>>>"
-)
-
 # Source names written into the label table, by document index.
 SOURCE_NAMES = {
     "walletexplorer": "walletexplorer.com",
@@ -108,186 +70,214 @@ def documents_having(parsed: DataFrame, *paths: str, list_field: tuple[str, str]
     return parsed.filter(cond)
 
 
-def _rows(df: DataFrame, address, label, category, source, timestamp, note) -> DataFrame:
-    return df.select(
-        address.cast("string").alias("address"),
-        label.cast("string").alias("label"),
-        category.cast("string").alias("category"),
-        source.cast("string").alias("source"),
-        timestamp.cast("long").alias("timestamp"),
-        note.cast("string").alias("note"),
-    )
-
-
 def darkweb_pages(docs: DataFrame) -> DataFrame:
     """Distinct darkweb documents with the parsed body as ``d``."""
     return parsed_documents(docs, "darkweb", DARKWEB)
 
 
-def labels_darkweb(docs: DataFrame, source: str = "darkweb") -> DataFrame:
-    """One label per address listed on a darkweb page with a safety flag and a
-    site category: the page's domain as label, ``Service > Darkweb > Type`` as
-    category and the quoted page URL as note."""
-    info = "d.data.info"
-    kept = documents_having(
-        darkweb_pages(docs),
-        f"{info}.domain_info.safety.is_safe",
-        f"{info}.domain_info.category.type",
-        list_field=(f"{info}.cryptocurrency.btc", "address"),
+# One schema for the bodies of every source, so the document table is
+# scanned, deduplicated and parsed once. The address field is a string in
+# some sources and a list in others; read as text it keeps the JSON of a
+# list, which is parsed again where a source has one.
+ALL_SOURCES = _s(
+    "timestamp BIGINT,"
+    " info STRUCT<url: STRING, tags: STRUCT<cryptocurrency: STRUCT<address: STRUCT<btc: STRING>>,"
+    " actor: STRUCT<preferred_username: STRING>>>,"
+    " data STRUCT<timestamp: BIGINT, info: STRUCT<domain: STRING, url: STRING,"
+    " cryptocurrency: STRUCT<btc: ARRAY<STRUCT<address: STRING>>>,"
+    " domain_info: STRUCT<category: STRUCT<type: STRING>, safety: STRUCT<is_safe: BOOLEAN, score: DOUBLE>>,"
+    " tags: STRUCT<cryptocurrency: STRUCT<address: STRUCT<btc: STRING>>,"
+    " wallet: STRUCT<name: STRING, category: STRING, url: STRING>,"
+    " profile: STRUCT<name: STRING>,"
+    " abuse: STRUCT<report: STRUCT<abuser: STRING, category: STRING>>,"
+    " report: STRUCT<report: STRUCT<label: STRING, category: STRING, note: STRING>>,"
+    " repository: STRUCT<name: STRING, category: STRING, note: STRING>,"
+    " label: STRING, category: STRING, note: STRING>>>"
+)
+
+_LABEL = "address", "label", "category", "source", "timestamp", "note"
+
+
+def _label(address, label, category, source, timestamp, note) -> F.Column:
+    vals = (address, label, category, source, timestamp, note)
+    types = ("string", "string", "string", "string", "long", "string")
+    return F.struct(*[v.cast(t).alias(n) for v, t, n in zip(vals, types, _LABEL)])
+
+
+def _none() -> F.Column:
+    return F.array().cast(
+        "array<struct<address:string,label:string,category:string,source:string,timestamp:bigint,note:string>>"
     )
-    rows = kept.select(
-        F.explode(f"{info}.cryptocurrency.btc.address").alias("address"),
-        F.coalesce(F.col(f"{info}.domain"), F.lit("None")).alias("label"),
-        darkweb_category(F.col(f"{info}.domain_info.category.type")).alias("category"),
-        F.col("d.data.timestamp").alias("timestamp"),
-        quote_url(F.col(f"{info}.url")).alias("note"),
-    ).filter(F.col("address").isNotNull())
-    return _rows(rows, F.col("address"), F.col("label"), F.col("category"), F.lit(source), F.col("timestamp"), F.col("note"))
 
 
-def labels_walletexplorer(docs: DataFrame) -> DataFrame:
-    """One label per wallet-explorer document: wallet name and category."""
-    tags = "d.data.info.tags"
-    d = parsed_documents(docs, "walletexplorer", WALLETEXPLORER).filter(
-        F.col(f"{tags}.cryptocurrency.address.btc").isNotNull()
+def _text_list(c: F.Column) -> F.Column:
+    return F.from_json(c, "array<string>")
+
+
+def darkweb_labels(d: F.Column, source: str = "darkweb") -> F.Column:
+    """Labels of one darkweb page: one per listed address, if the page has a
+    safety flag, a site category and at least one address."""
+    info = d["data"]["info"]
+    btc = info["cryptocurrency"]["btc"]
+    keep = (
+        info["domain_info"]["safety"]["is_safe"].isNotNull()
+        & info["domain_info"]["category"]["type"].isNotNull()
+        & F.coalesce(F.exists(btc, lambda x: x["address"].isNotNull()), F.lit(False))
     )
-    return _rows(
-        d,
-        F.col(f"{tags}.cryptocurrency.address.btc"),
-        F.col(f"{tags}.wallet.name"),
-        F.col(f"{tags}.wallet.category"),
-        F.lit(SOURCE_NAMES["walletexplorer"]),
-        F.col("d.data.timestamp"),
-        quote_url(F.col(f"{tags}.wallet.url")),
+    one = lambda a: _label(
+        a,
+        F.coalesce(info["domain"], F.lit("None")),
+        darkweb_category(info["domain_info"]["category"]["type"]),
+        F.lit(source),
+        d["data"]["timestamp"],
+        quote_url(info["url"]),
     )
+    rows = F.transform(F.filter(F.transform(btc, lambda x: x["address"]), lambda a: a.isNotNull()), one)
+    return F.when(keep, rows).otherwise(_none())
 
 
-def labels_twitter(docs: DataFrame) -> DataFrame:
-    """One label per address in a post: the poster's user name, category ``User``.
+def walletexplorer_labels(d: F.Column) -> F.Column:
+    """One label per wallet-explorer document: wallet name and category."""
+    tags = d["data"]["info"]["tags"]
+    addr = tags["cryptocurrency"]["address"]["btc"]
+    row = _label(addr, tags["wallet"]["name"], tags["wallet"]["category"], F.lit(SOURCE_NAMES["walletexplorer"]),
+                 d["data"]["timestamp"], quote_url(tags["wallet"]["url"]))
+    return F.when(addr.isNotNull(), F.array(row)).otherwise(_none())
 
-    These documents have no ``data`` level.
-    """
-    tags = "d.info.tags"
-    d = parsed_documents(docs, "twitter", TWITTER).select(
-        F.explode(f"{tags}.cryptocurrency.address.btc").alias("address"),
-        F.col(f"{tags}.actor.preferred_username").alias("name"),
-        F.col("d.timestamp").alias("timestamp"),
-        F.col("d.info.url").alias("url"),
-    ).filter(F.col("address").isNotNull())
-    return _rows(
-        d,
-        F.col("address"),
-        drop_char("name", "\\"),
-        F.lit("User"),
-        F.lit(SOURCE_NAMES["twitter"]),
-        F.col("timestamp"),
-        quote_url("url"),
-    )
 
+def twitter_labels(d: F.Column) -> F.Column:
+    """One label per address in a post (no ``data`` level): the poster's name."""
+    tags = d["info"]["tags"]
+    addrs = F.filter(_text_list(tags["cryptocurrency"]["address"]["btc"]), lambda a: a.isNotNull())
+    one = lambda a: _label(a, drop_char(tags["actor"]["preferred_username"], "\\"), F.lit("User"),
+                           F.lit(SOURCE_NAMES["twitter"]), d["timestamp"], quote_url(d["info"]["url"]))
+    return F.coalesce(F.transform(addrs, one), _none())
 
-def labels_bitcointalk(docs: DataFrame) -> DataFrame:
+
+def bitcointalk_labels(d: F.Column) -> F.Column:
     """One label per address and comma piece of the forum profile name."""
-    tags = "d.data.info.tags"
-    d = parsed_documents(docs, "bitcointalk", BITCOINTALK)
-    d = d.filter(
-        F.coalesce(F.exists(f"{tags}.cryptocurrency.address.btc", lambda x: x.isNotNull()), F.lit(False))
-    ).select(
-        F.explode(f"{tags}.cryptocurrency.address.btc").alias("address"),
-        F.col(f"{tags}.profile.name").alias("name"),
-        F.col("d.data.timestamp").alias("timestamp"),
-        F.col("d.data.info.url").alias("url"),
-    ).select(
-        "address", F.explode(comma_pieces("name")).alias("piece"), "timestamp", "url"
+    info = d["data"]["info"]
+    addrs = _text_list(info["tags"]["cryptocurrency"]["address"]["btc"])
+    name = info["tags"]["profile"]["name"]
+    keep = F.coalesce(F.exists(addrs, lambda a: a.isNotNull()), F.lit(False)) & name.isNotNull()
+    per_addr = lambda a: F.transform(
+        comma_pieces(name),
+        lambda p: _label(a, drop_char(p, "\\"), F.lit("User"), F.lit(SOURCE_NAMES["bitcointalk"]),
+                         d["data"]["timestamp"], quote_url(info["url"])),
     )
-    return _rows(
-        d,
-        F.col("address"),
-        drop_char("piece", "\\"),
-        F.lit("User"),
-        F.lit(SOURCE_NAMES["bitcointalk"]),
-        F.col("timestamp"),
-        quote_url("url"),
+    return F.when(keep, F.flatten(F.transform(addrs, per_addr))).otherwise(_none())
+
+
+def bitcoinabuse_labels(d: F.Column) -> F.Column:
+    """One label per comma piece of the abuser name, with the report category;
+    addresses over 64 characters are dropped."""
+    info = d["data"]["info"]
+    addr = info["tags"]["cryptocurrency"]["address"]["btc"]
+    report = info["tags"]["abuse"]["report"]
+    keep = addr.isNotNull() & (F.length(addr) <= MAX_ABUSE_ADDRESS_LENGTH) & report["abuser"].isNotNull()
+    rows = F.transform(
+        comma_pieces(report["abuser"]),
+        lambda p: _label(addr, drop_char(p, "\\"), report["category"], F.lit(SOURCE_NAMES["bitcoinabuse"]),
+                         d["data"]["timestamp"], quote_url(info["url"])),
     )
+    return F.when(keep, rows).otherwise(_none())
 
 
-def labels_bitcoinabuse(docs: DataFrame) -> DataFrame:
-    """One label per comma piece of the reported abuser's name, with the report
-    category. Over-long addresses are dropped."""
-    tags = "d.data.info.tags"
-    addr = F.col(f"{tags}.cryptocurrency.address.btc")
-    d = parsed_documents(docs, "bitcoinabuse", BITCOINABUSE).filter(
-        addr.isNotNull() & (F.length(addr) <= MAX_ABUSE_ADDRESS_LENGTH)
-    ).select(
-        addr.alias("address"),
-        F.explode(comma_pieces(F.col(f"{tags}.abuse.report.abuser"))).alias("piece"),
-        F.col(f"{tags}.abuse.report.category").alias("category"),
-        F.col("d.data.timestamp").alias("timestamp"),
-        F.col("d.data.info.url").alias("url"),
-    )
-    return _rows(
-        d,
-        F.col("address"),
-        drop_char("piece", "\\"),
-        F.col("category"),
-        F.lit(SOURCE_NAMES["bitcoinabuse"]),
-        F.col("timestamp"),
-        quote_url("url"),
-    )
+def _one_label(d: F.Column, index: str, label, category, note) -> F.Column:
+    addr = d["data"]["info"]["tags"]["cryptocurrency"]["address"]["btc"]
+    row = _label(addr, label, category, F.lit(SOURCE_NAMES[index]), d["data"]["timestamp"], note)
+    return F.when(addr.isNotNull(), F.array(row)).otherwise(_none())
 
 
-def _one_per_document(docs: DataFrame, index: str, schema: str, label, category, note) -> DataFrame:
-    tags = "d.data.info.tags"
-    d = parsed_documents(docs, index, schema).filter(F.col(f"{tags}.cryptocurrency.address.btc").isNotNull())
-    return _rows(
-        d,
-        F.col(f"{tags}.cryptocurrency.address.btc"),
-        label,
-        category,
-        F.lit(SOURCE_NAMES[index]),
-        F.col("d.data.timestamp"),
-        note,
+def splcenter_labels(d: F.Column) -> F.Column:
+    """One label per report document: label, category and note as given."""
+    r = d["data"]["info"]["tags"]["report"]["report"]
+    return _one_label(d, "splcenter", r["label"], r["category"], r["note"])
+
+
+def github_labels(d: F.Column) -> F.Column:
+    """One label per repository document; the note loses its commas."""
+    r = d["data"]["info"]["tags"]["repository"]
+    return _one_label(d, "github", r["name"], r["category"], drop_char(r["note"], ","))
+
+
+def graphsense_labels(d: F.Column) -> F.Column:
+    """One label per tag document: label, category and note as given."""
+    t = d["data"]["info"]["tags"]
+    return _one_label(d, "graphsense", t["label"], t["category"], t["note"])
+
+
+EXTRACTORS = {
+    "darkweb": darkweb_labels,
+    "walletexplorer": walletexplorer_labels,
+    "twitter": twitter_labels,
+    "bitcointalk": bitcointalk_labels,
+    "bitcoinabuse": bitcoinabuse_labels,
+    "splcenter": splcenter_labels,
+    "github": github_labels,
+    "graphsense": graphsense_labels,
+}
+
+
+def _explode_labels(docs: DataFrame, sources: list[str], darkweb_source: str = "darkweb") -> DataFrame:
+    """Labels of the distinct documents of ``sources`` in one pass: one scan,
+    one deduplication, one parse, and one explode of per-document arrays."""
+    d = dedupe_documents(docs.filter(F.col("source_index").isin(sources))).select(
+        "source_index", F.from_json("body", ALL_SOURCES).alias("d")
     )
+    per_doc = None
+    for index in sources:
+        fn = EXTRACTORS[index]
+        rows = fn(F.col("d"), darkweb_source) if index == "darkweb" else fn(F.col("d"))
+        per_doc = (F.when(F.col("source_index") == index, rows) if per_doc is None else per_doc.when(F.col("source_index") == index, rows))
+    return d.select(F.inline(per_doc.otherwise(_none()))).select(*LABEL_COLUMNS)
+
+
+def labels_darkweb(docs: DataFrame, source: str = "darkweb") -> DataFrame:
+    """Labels from darkweb pages: domain as label, ``Service > Darkweb > Type``
+    as category, the quoted page URL as note; ``source`` names the index."""
+    return _explode_labels(docs, ["darkweb"], source)
+
+
+def labels_walletexplorer(docs: DataFrame) -> DataFrame:
+    """Labels from wallet-explorer documents."""
+    return _explode_labels(docs, ["walletexplorer"])
+
+
+def labels_twitter(docs: DataFrame) -> DataFrame:
+    """Labels from social-media posts."""
+    return _explode_labels(docs, ["twitter"])
+
+
+def labels_bitcointalk(docs: DataFrame) -> DataFrame:
+    """Labels from forum profiles."""
+    return _explode_labels(docs, ["bitcointalk"])
+
+
+def labels_bitcoinabuse(docs: DataFrame) -> DataFrame:
+    """Labels from abuse reports."""
+    return _explode_labels(docs, ["bitcoinabuse"])
 
 
 def labels_splcenter(docs: DataFrame) -> DataFrame:
-    """One label per report document: label, category and note as given."""
-    r = "d.data.info.tags.report.report"
-    return _one_per_document(docs, "splcenter", SPLCENTER, F.col(f"{r}.label"), F.col(f"{r}.category"), F.col(f"{r}.note"))
+    """Labels from published reports on organisations."""
+    return _explode_labels(docs, ["splcenter"])
 
 
 def labels_github(docs: DataFrame) -> DataFrame:
-    """One label per repository document; the note loses its commas."""
-    r = "d.data.info.tags.repository"
-    return _one_per_document(
-        docs, "github", GITHUB, F.col(f"{r}.name"), F.col(f"{r}.category"), drop_char(F.col(f"{r}.note"), ",")
-    )
+    """Labels from code repositories."""
+    return _explode_labels(docs, ["github"])
 
 
 def labels_graphsense(docs: DataFrame) -> DataFrame:
-    """One label per tag document: label, category and note as given."""
-    t = "d.data.info.tags"
-    return _one_per_document(docs, "graphsense", GRAPHSENSE, F.col(f"{t}.label"), F.col(f"{t}.category"), F.col(f"{t}.note"))
-
-
-EXTRACTORS = (
-    labels_darkweb,
-    labels_walletexplorer,
-    labels_twitter,
-    labels_bitcointalk,
-    labels_bitcoinabuse,
-    labels_splcenter,
-    labels_github,
-    labels_graphsense,
-)
+    """Labels from a public tag collection."""
+    return _explode_labels(docs, ["graphsense"])
 
 
 def all_labels(docs: DataFrame) -> DataFrame:
-    """The eight extractors appended; equal labels from different documents stay."""
-    out = None
-    for extract in EXTRACTORS:
-        part = extract(docs)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Labels of all eight sources in one pass; equal labels from different
+    documents stay."""
+    return _explode_labels(docs, list(EXTRACTORS))
 
 
 def document_time(docs: DataFrame) -> DataFrame:
@@ -309,16 +299,11 @@ def document_time(docs: DataFrame) -> DataFrame:
     )
 
 
-def documents_since(docs: DataFrame, since: int) -> DataFrame:
-    """Documents whose time is at or after ``since`` (a document exactly at the
-    cursor is included)."""
-    t = document_time(docs).filter(F.col("timestamp") >= F.lit(since)).select("source_index", "doc_id")
-    return dedupe_documents(docs).join(t, ["source_index", "doc_id"], "left_semi")
-
-
 def labels_since(docs: DataFrame, since: int) -> DataFrame:
-    """Labels of the documents at or after the time cursor ``since``."""
-    return all_labels(documents_since(docs, since))
+    """Labels of the documents whose time is at or after the cursor ``since``
+    (a document exactly at the cursor is included). Every label carries its
+    document's time, so this is one filter over the single labelling pass."""
+    return all_labels(docs).filter(F.col("timestamp") >= F.lit(since))
 
 
 def labels_with_cluster(labels: DataFrame, clusters: DataFrame) -> DataFrame:
