@@ -17,7 +17,7 @@ session's checkpoint folder so lineage stays one round deep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.session import work_root
@@ -29,17 +29,14 @@ def co_spend_links(input_rows: DataFrame) -> DataFrame:
     """Distinct ``(address, anchor)``: anchor is the smallest input address of
     a transaction the address spends in. A lone input links to itself.
 
-    ``input_rows`` needs ``tx_hash, address``. Transactions are bounded in
-    size, so the minimum per transaction is a window over one shuffle.
+    ``input_rows`` needs ``tx_hash, address``. The minimum per transaction
+    is a grouped aggregate joined back rather than a window, so even a
+    transaction holding a large share of all inputs is reduced map-side and
+    its join key can be split across tasks.
     """
-    w = Window.partitionBy("tx_hash")
-    return (
-        input_rows.select("tx_hash", "address")
-        .filter(F.col("address").isNotNull())
-        .withColumn("anchor", F.min("address").over(w))
-        .select("address", "anchor")
-        .distinct()
-    )
+    rows = input_rows.select("tx_hash", "address").filter(F.col("address").isNotNull()).distinct()
+    anchors = rows.groupBy("tx_hash").agg(F.min("address").alias("anchor"))
+    return rows.join(anchors, "tx_hash").select("address", "anchor").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
