@@ -1,15 +1,16 @@
 """Shared, lazily built inputs of the Bitcoin jobs.
 
-Intermediate tables used by several outputs of one job (the flattened rows
-and the address mapping) are checkpointed into the session's checkpoint
-folder once, so later outputs read them instead of repeating the
-deduplication, flattening and clustering.
+Intermediate tables used by several outputs of one job (the priced
+transactions, the flattened rows and the address mapping) are persisted
+once, so later outputs read them instead of repeating the deduplication,
+flattening and clustering.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import bitcoin, clustering, prices
@@ -18,9 +19,15 @@ from chainlens.sources.tables import read_table
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage."""
+    """Keep ``df`` for reuse by later outputs of the same job.
+
+    Partitions are persisted in memory and on local disk when first
+    computed; one lost with an executor is recomputed from its lineage,
+    which is short because every iterative step upstream (clustering
+    rounds) is checkpointed to the shared checkpoint folder.
+    """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class BitcoinInputs:
@@ -51,17 +58,23 @@ class BitcoinInputs:
     def prepared(self) -> DataFrame:
         return bitcoin.prepare_transactions(self.txs, self.blocks, self.rates, self.on_missing)
 
+    @cached_property
+    def staged(self) -> DataFrame:
+        """The prepared transactions, deduplicated and priced once for all
+        tables derived from them."""
+        return materialize(self.prepared)
+
     @cached_property
     def transactions(self) -> DataFrame:
-        return bitcoin.btc_transaction_rows(self.prepared)
+        return bitcoin.btc_transaction_rows(self.staged)
 
     @cached_property
     def input_rows(self) -> DataFrame:
-        return materialize(bitcoin.btc_input_rows(self.prepared))
+        return materialize(bitcoin.btc_input_rows(self.staged))
 
     @cached_property
     def output_rows(self) -> DataFrame:
-        return materialize(bitcoin.btc_output_rows(self.prepared))
+        return materialize(bitcoin.btc_output_rows(self.staged))
 
     @cached_property
     def clusters(self) -> DataFrame:

@@ -42,13 +42,14 @@ def risk_scoring_run(spark: SparkSession, root: str, out: str | None = None) ->
 
     The clustering job publishes the wallet tables under ``out`` first (when
     nothing is published there yet); scoring then reads the stored wallet
-    table, sets the risk of scored wallets and publishes that one table as a
-    new version, carrying the other tables over unchanged.
+    and address tables, sets the risk of scored wallets and publishes that
+    one table as a new version, carrying the other tables over unchanged.
     """
     out = out or new_work_dir(spark, "wallets")
     if sinks.current_version(spark, out) is None:
         wallet_clustering_run(spark, root, out=out, version="1")
-    stored = sinks.read_published(spark, out, ["btc_wallet"])["btc_wallet"]
-    scored = risk.apply_wallet_risk(stored, wallet_risk(spark, root))
+    tables = sinks.read_published(spark, out, ["btc_wallet", "btc_address_cluster"])
+    clusters = tables["btc_address_cluster"].select("address", "cluster_id")
+    scored = risk.apply_wallet_risk(tables["btc_wallet"], risk.wallet_risk(address_risk(spark, root), clusters))
     version = f"{sinks.current_version(spark, out)}-risk"
     return sinks.publish_tables(spark, {"btc_wallet": scored}, out, version)["btc_wallet"]

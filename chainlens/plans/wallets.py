@@ -44,8 +44,10 @@ class WalletInputs(BitcoinInputs):
         return self._receiving
 
     def labels(self) -> DataFrame:
-        docs = read_table(self.spark, self.root, "label_docs")
-        return labels.labels_with_cluster(labels.all_labels(docs), self.clusters)
+        if not hasattr(self, "_labels"):
+            docs = read_table(self.spark, self.root, "label_docs")
+            self._labels = materialize(labels.labels_with_cluster(labels.all_labels(docs), self.clusters))
+        return self._labels
 
 
 def address_totals(spark: SparkSession, root: str) -> DataFrame:
