@@ -127,6 +127,15 @@ def chain_graph(blocks: DataFrame, prepared: DataFrame) -> tuple[DataFrame, Data
     return vertices, edges
 
 
+def graph_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``element, kind, rows``: vertices per kind and edges per label."""
+    v = vertices.groupBy("kind").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("vertex").alias("element"), "kind", "rows")
+    e = edges.groupBy(F.col("label").alias("kind")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("edge").alias("element"), "kind", "rows"
+    )
+    return v.unionByName(e)
+
+
 def wallet_vertices(wallets: DataFrame) -> DataFrame:
     """One vertex per wallet."""
     return wallets.select(vertex_id("wallet", "cluster_id").alias("id"), F.lit("wallet").alias("kind"), F.col("cluster_id").alias("key"))

@@ -8,10 +8,10 @@ contributes one pre-aggregated row per key instead of one per use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions import USD, histogram_json
+from chainlens.functions import USD, epoch_to_date, histogram_json
 
 def _zero(kind: str) -> F.Column:
     return F.lit(0).cast(kind)
@@ -336,3 +336,65 @@ def balance(wallets: DataFrame) -> DataFrame:
             "usd_balance": (F.col("total_received_usd") - F.col("total_spent_usd")).cast(USD),
         }
     )
+
+
+def wallet_daily_flows(sending: DataFrame, receiving: DataFrame) -> DataFrame:
+    """Per wallet and UTC day of the block: transactions, satoshi and USD sent
+    and received, and the day's net satoshi.
+
+    Both sides are first summed per (wallet, day, transaction), so a
+    transaction in which the wallet both spends and takes change counts once;
+    the second sum per (wallet, day) then counts transactions without a
+    distinct aggregate. Both steps aggregate partially before the shuffle,
+    so a hot exchange wallet sends one partial row per task and key.
+    """
+    zero_sat, zero_usd = _zero("long"), _zero(USD)
+    sides = sending.select(
+        "cluster_id", "tx_hash", "timestamp",
+        F.col("satoshi").alias("sent_satoshi"), F.col("usd").alias("sent_usd"),
+        zero_sat.alias("received_satoshi"), zero_usd.alias("received_usd"),
+    ).unionByName(
+        receiving.select(
+            "cluster_id", "tx_hash", "timestamp",
+            zero_sat.alias("sent_satoshi"), zero_usd.alias("sent_usd"),
+            F.col("satoshi").alias("received_satoshi"), F.col("usd").alias("received_usd"),
+        )
+    )
+    amounts = ["sent_satoshi", "sent_usd", "received_satoshi", "received_usd"]
+    per_tx = sides.groupBy("cluster_id", epoch_to_date("timestamp").alias("day"), "tx_hash").agg(
+        *[F.sum(c).alias(c) for c in amounts]
+    )
+    daily = per_tx.groupBy("cluster_id", "day").agg(
+        F.count(F.lit(1)).cast("int").alias("num_tx"), *[F.sum(c).alias(c) for c in amounts]
+    )
+    return daily.select(
+        "cluster_id",
+        "day",
+        "num_tx",
+        F.col("sent_satoshi").cast("long").alias("sent_satoshi"),
+        F.col("sent_usd").cast(USD).alias("sent_usd"),
+        F.col("received_satoshi").cast("long").alias("received_satoshi"),
+        F.col("received_usd").cast(USD).alias("received_usd"),
+        (F.col("received_satoshi") - F.col("sent_satoshi")).cast("long").alias("net_satoshi"),
+    )
+
+
+def top_balances(summary: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` wallets holding the most satoshi, ranked from 1; ties go to
+    the smaller wallet id.
+
+    The order-and-limit runs as a per-task top-k merged once, so only ``k``
+    rows per task ever move; the ranking window then sees the ``k`` kept rows.
+    """
+    order = [F.desc("btc_balance"), F.asc("cluster_id")]
+    top = summary.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "cluster_id",
+        "num_address",
+        "num_tx",
+        "total_received",
+        "total_spent",
+        "btc_balance",
+        "usd_balance",
+    )

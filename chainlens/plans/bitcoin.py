@@ -52,6 +52,12 @@ def btc_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     return written["btc_transaction"]
 
 
+def chain_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the chain graph: vertices per kind and edges per label."""
+    inputs = BitcoinInputs(spark, root)
+    return graph.graph_counts(*graph.chain_graph(inputs.blocks, inputs.prepared))
+
+
 def daily_prices(spark: SparkSession, root: str) -> DataFrame:
     """One USD close per day merged from overlapping fetches."""
     return prices.daily_prices(read_table(spark, root, "btc_price_feed"))

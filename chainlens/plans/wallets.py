@@ -87,6 +87,18 @@ def wallet_links(spark: SparkSession, root: str) -> DataFrame:
     return wallets.wallet_links(flows, wallets.wallet_sizes(w.clusters))
 
 
+def wallet_daily_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per wallet and UTC day: transactions and amounts sent and received."""
+    w = WalletInputs(spark, root)
+    return wallets.wallet_daily_flows(w.sending, w.receiving)
+
+
+def wallet_top_balances(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` wallets with the largest bitcoin balance, ranked."""
+    w = WalletInputs(spark, root)
+    return wallets.top_balances(wallets.wallet_summary(w.clusters, w.sending, w.receiving), k)
+
+
 def wallet_label_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet, counts of comma pieces of its addresses' labels as JSON."""
     return wallets.wallet_label_histogram(WalletInputs(spark, root).labels())
