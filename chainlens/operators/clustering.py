@@ -34,8 +34,12 @@ def co_spend_links(input_rows: DataFrame) -> DataFrame:
     transaction holding a large share of all inputs is reduced map-side and
     its join key can be split across tasks.
     """
-    rows = input_rows.select("tx_hash", "address").filter(F.col("address").isNotNull()).distinct()
+    rows = input_rows.select("tx_hash", "address").filter(F.col("address").isNotNull())
     anchors = rows.groupBy("tx_hash").agg(F.min("address").alias("anchor"))
+    # ``anchors`` leaves its aggregation partitioned by ``tx_hash``, so the
+    # join shuffles only ``rows``; repeats of an address in one transaction
+    # fall out in the final distinct, whose partial aggregation drops them
+    # before that shuffle.
     return rows.join(anchors, "tx_hash").select("address", "anchor").distinct()
 
 
@@ -123,8 +127,18 @@ def all_address_clusters(input_rows: DataFrame, output_rows: DataFrame, input_cl
 
 
 def cluster_addresses(input_rows: DataFrame, output_rows: DataFrame) -> DataFrame:
-    """``(address, cluster_id)`` for every address on the chain."""
-    return all_address_clusters(input_rows, output_rows, cluster_input_addresses(input_rows))
+    """``(address, cluster_id)`` for every address on the chain.
+
+    The components cover every address with a co-spend link; all other
+    addresses, input or output, are their own wallet. Joining the components
+    straight onto the distinct addresses of both sides avoids listing the
+    input addresses separately.
+    """
+    links = co_spend_links(input_rows)
+    comps = connected_components(links.select(F.col("address").alias("a"), F.col("anchor").alias("b")))
+    return all_address_clusters(
+        input_rows, output_rows, comps.select(F.col("node").alias("address"), F.col("root").alias("cluster_id"))
+    )
 
 
 def fold_clusters(previous: DataFrame, new_inputs: DataFrame, new_outputs: DataFrame) -> DataFrame:
