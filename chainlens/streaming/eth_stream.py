@@ -5,6 +5,14 @@ blocks (at least ``depth`` below the largest landed block number): the
 transactions, their receipts and logs, the created contracts and the token
 transfers decoded from new logs. Each table is appended once per key; a
 block confirmed only in a later batch is written then.
+
+A micro-batch does work only in its block window: the blocks that the new
+tip confirms, plus the block range of rows that arrived in this batch for
+blocks confirmed earlier. A receipt, its logs and the contract it creates
+carry their transaction's block, so no row outside the window can change
+state, and every read of landed or published rows is filtered to it. The
+filters reach the Parquet scans, so a long backfill does not re-read its
+whole history on every batch. The tip itself is kept as one row per batch.
 """
 
 from __future__ import annotations
@@ -34,8 +42,9 @@ class EthereumStream:
         self.out = out.rstrip("/")
         self.depth = depth
 
-    def landed(self, name: str) -> DataFrame:
-        return read_batches(self.spark, f"{self.out}/landed/{name}", SOURCES[name])
+    def landed(self, name: str, window: F.Column | None = None) -> DataFrame:
+        df = read_batches(self.spark, f"{self.out}/landed/{name}", SOURCES[name])
+        return df if window is None else df.filter(window)
 
     def table_path(self, name: str) -> str:
         return f"{self.out}/tables/{name}"
@@ -46,33 +55,60 @@ class EthereumStream:
 
     def on_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         tag = f"{name}-{batch_id:012d}"
-        write_batch(self.spark, df.select(*[c.split(" ")[0] for c in SOURCES[name].split(", ")]), f"{self.out}/landed/{name}", tag)
-        self.publish(tag)
-
-    def _new(self, df: DataFrame, name: str, keys: list[str], tag: str) -> DataFrame:
+        landed = f"{self.out}/landed/{name}"
+        write_batch(self.spark, df.select(*[c.split(" ")[0] for c in SOURCES[name].split(", ")]), landed, tag)
+        arrived = self.spark.read.parquet(batch_paths(self.spark, landed)[tag])
+        self.publish(tag, arrived, is_tip_source=name == "eth_transactions")
+
+    def _tip(self, tag: str, arrived: DataFrame, is_tip_source: bool) -> tuple[int | None, int | None]:
+        """The tip before this batch and after it; the latter is stored once."""
+        state = read_batches(self.spark, f"{self.out}/state", "tip long", exclude={tag})
+        before = state.agg(F.max("tip")).first()[0]
+        after = before
+        if is_tip_source:
+            top = arrived.agg(F.max("block_number")).first()[0]
+            if top is not None and (after is None or top > after):
+                after = top
+        if after is not None:
+            write_batch(self.spark, self.spark.createDataFrame([(after,)], "tip long"), f"{self.out}/state", tag)
+        return before, after
+
+    def _window(self, tag: str, arrived: DataFrame, is_tip_source: bool) -> F.Column | None:
+        """Blocks whose rows can be published by this batch, or None for none."""
+        before, tip = self._tip(tag, arrived, is_tip_source)
+        if tip is None:
+            return None
+        cut = tip - self.depth
+        b = F.col("block_number")
+        newly = b <= F.lit(cut) if before is None else (b > F.lit(before - self.depth)) & (b <= F.lit(cut))
+        lo, hi = arrived.filter(b <= F.lit(cut)).agg(F.min("block_number"), F.max("block_number")).first()
+        return newly if lo is None else newly | b.between(F.lit(lo), F.lit(hi))
+
+    def _new(self, df: DataFrame, name: str, keys: list[str], tag: str, window: F.Column) -> DataFrame:
         old = self.read_table(name, exclude={tag})
-        return df if old is None else df.join(old.select(*keys).distinct(), keys, "left_anti")
+        return df if old is None else df.join(old.filter(window).select(*keys).distinct(), keys, "left_anti")
 
-    def publish(self, tag: str) -> None:
-        txs = ethereum.eth_transactions(self.landed("eth_transactions"))
-        tip = txs.agg(F.max("block_number")).first()[0]
-        if tip is None:
+    def publish(self, tag: str, arrived: DataFrame, is_tip_source: bool) -> None:
+        window = self._window(tag, arrived, is_tip_source)
+        if window is None:
             return
-        confirmed = txs.filter(F.col("block_number") <= F.lit(tip - self.depth))
-        new_txs = self._new(confirmed, "eth_transaction", ["hash"], tag)
+        confirmed = ethereum.eth_transactions(self.landed("eth_transactions", window))
+        new_txs = self._new(confirmed, "eth_transaction", ["hash"], tag, window)
         write_batch(self.spark, new_txs, self.table_path("eth_transaction"), tag)
 
-        receipts = ethereum.batch_receipts(self.landed("eth_receipts"), confirmed)
-        write_batch(self.spark, self._new(receipts, "eth_receipt", ["transaction_hash"], tag), self.table_path("eth_receipt"), tag)
+        receipts = ethereum.batch_receipts(self.landed("eth_receipts", window), confirmed)
+        new_receipts = self._new(receipts, "eth_receipt", ["transaction_hash"], tag, window)
+        write_batch(self.spark, new_receipts, self.table_path("eth_receipt"), tag)
 
-        logs = ethereum.batch_logs(self.landed("eth_logs"), confirmed)
-        new_logs = self._new(logs.drop("topic_list"), "eth_log", ["block_hash", "log_index"], tag)
+        logs = ethereum.batch_logs(self.landed("eth_logs", window), confirmed)
+        new_logs = self._new(logs.drop("topic_list"), "eth_log", ["block_hash", "log_index"], tag, window)
         write_batch(self.spark, new_logs, self.table_path("eth_log"), tag)
         done_logs = self.spark.read.parquet(batch_paths(self.spark, self.table_path("eth_log"))[tag])
         write_batch(self.spark, ethereum.eth_token_transfers(done_logs), self.table_path("eth_token_transfer"), tag)
 
-        contracts = ethereum.created_contract_rows(receipts, self.landed("eth_contracts"))
-        write_batch(self.spark, self._new(contracts, "eth_contract", ["address"], tag), self.table_path("eth_contract"), tag)
+        contracts = ethereum.created_contract_rows(receipts, self.landed("eth_contracts", window))
+        new_contracts = self._new(contracts, "eth_contract", ["address"], tag, window)
+        write_batch(self.spark, new_contracts, self.table_path("eth_contract"), tag)
 
 
 def ingest_eth_stream(
