@@ -2,9 +2,12 @@
 
 Each micro-batch lands its raw documents, labels the ones whose
 ``(source_index, doc_id)`` has not been labelled before (whatever their
-timestamp, so late documents are not lost), appends those labels, and
-publishes the whole label table again with every wallet id refreshed from
-the current address clusters.
+timestamp, so late documents are not lost) and appends those labels. Only
+the batch's own documents are parsed; earlier batches are touched through
+their narrow key table alone. When the run has read every new file, the
+whole label table is published once with every wallet id refreshed from
+the current address clusters; a run that found nothing new publishes
+nothing, and a run stopped before publishing is caught up by the next one.
 """
 
 from __future__ import annotations
@@ -32,15 +35,19 @@ class LabelStream:
 
     def on_batch(self, df: DataFrame, batch_id: int) -> None:
         tag = f"{batch_id:012d}"
-        write_batch(self.spark, df.select("doc_id", "source_index", "body"), self.path("landed/label_docs"), tag)
-        landed = labels.dedupe_documents(read_batches(self.spark, self.path("landed/label_docs"), DOCS))
+        landed = self.path("landed/label_docs")
+        write_batch(self.spark, df.select("doc_id", "source_index", "body"), landed, tag)
+        arrived = labels.dedupe_documents(self.spark.read.schema(DOCS).parquet(batch_paths(self.spark, landed)[tag]))
         seen = read_batches(self.spark, self.path("labelled_docs"), KEYS, exclude={tag})
-        new = landed.join(seen, ["source_index", "doc_id"], "left_anti")
+        new = arrived.join(seen, ["source_index", "doc_id"], "left_anti")
         write_batch(self.spark, new.select("source_index", "doc_id"), self.path("labelled_docs"), tag)
         keys = self.spark.read.parquet(batch_paths(self.spark, self.path("labelled_docs"))[tag])
-        docs = landed.join(keys, ["source_index", "doc_id"], "left_semi")
+        docs = arrived.join(keys, ["source_index", "doc_id"], "left_semi")
         write_batch(self.spark, labels.all_labels(docs), self.path("label_rows"), tag)
-        self.refresh(tag)
+
+    def latest_batch(self) -> str | None:
+        tags = list(batch_paths(self.spark, self.path("label_rows")))
+        return tags[-1] if tags else None
 
     def refresh(self, version: str) -> DataFrame:
         """Publish every appended label with its address's current wallet."""
@@ -67,4 +74,7 @@ def label_stream(
         .start()
     )
     q.awaitTermination()
+    latest = s.latest_batch()
+    if latest is not None:
+        s.refresh(latest)
     return s
