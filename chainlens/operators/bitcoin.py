@@ -83,6 +83,21 @@ def resolved_input_entries(
     return known.unionByName(filled)
 
 
+def input_entries(prepared: DataFrame, spent_from: DataFrame | None = None) -> DataFrame:
+    """Resolved input entries of :func:`prepare_transactions` output with
+    every column the tables derived from inputs need: ``block_number``,
+    ``block_time``, ``usd_rate`` and the transaction's position ``tx_index``.
+
+    Filling unresolved inputs explodes and shuffles every output, so a job
+    computes these entries once and passes them to the transaction table,
+    the input rows and the graph.
+    """
+    t = prepared.withColumn("tx_index", F.col("index"))
+    return resolved_input_entries(
+        t, "block_number", "block_time", "usd_rate", "tx_index", spent_from=t if spent_from is None else spent_from
+    )
+
+
 def derived_input_totals(entries: DataFrame) -> DataFrame:
     """``tx_hash, derived_input_value`` for filled inputs: their sum, or NULL
     when any spent output was missing."""
@@ -151,17 +166,22 @@ def prepare_transactions(
     return attach_rate(t, rates, "block_time", on_missing)
 
 
-def btc_transaction_rows(prepared: DataFrame, spent_from: DataFrame | None = None) -> DataFrame:
+def btc_transaction_rows(
+    prepared: DataFrame, spent_from: DataFrame | None = None, entries: DataFrame | None = None
+) -> DataFrame:
     """The transaction table from :func:`prepare_transactions` output.
 
     Unresolved transactions get ``input_value`` as the sum of their filled
     inputs and ``fee = input_value - output_value``. Both sides are valued
     at the block day's close. Spent outputs are looked up in ``spent_from``
-    (default ``prepared`` itself).
+    (default ``prepared`` itself), unless the job's :func:`input_entries`
+    are given.
     """
-    need = prepared.filter(_unresolved(prepared))
-    lookup = prepared if spent_from is None else spent_from
-    totals = derived_input_totals(resolved_input_entries(need, spent_from=lookup))
+    if entries is None:
+        need = prepared.filter(_unresolved(prepared))
+        lookup = prepared if spent_from is None else spent_from
+        entries = resolved_input_entries(need, spent_from=lookup)
+    totals = derived_input_totals(entries)
     t = prepared.join(totals, prepared["hash"] == totals["tx_hash"], "left")
     input_value = (
         F.when(F.col("is_coinbase"), F.coalesce(F.col("input_value"), F.lit(0)))
@@ -190,13 +210,18 @@ def btc_transaction_rows(prepared: DataFrame, spent_from: DataFrame | None = Non
     )
 
 
-def btc_input_rows(prepared: DataFrame, spent_from: DataFrame | None = None) -> DataFrame:
+def btc_input_rows(
+    prepared: DataFrame, spent_from: DataFrame | None = None, entries: DataFrame | None = None
+) -> DataFrame:
     """One row per input and address, each with the input's full value and USD.
 
     A multi-address input credits every address in full; an input without
-    addresses gives no row.
+    addresses gives no row. ``entries`` are the job's :func:`input_entries`
+    when it has them already.
     """
-    e = resolved_input_entries(prepared, "block_number", "block_time", "usd_rate", spent_from=spent_from)
+    e = entries
+    if e is None:
+        e = resolved_input_entries(prepared, "block_number", "block_time", "usd_rate", spent_from=spent_from)
     return e.select(
         "tx_hash",
         "index",

@@ -41,10 +41,10 @@ def block_chain_edges(blocks: DataFrame) -> DataFrame:
     return b.select(F.inline(pair))
 
 
-def transaction_vertices(prepared: DataFrame) -> DataFrame:
+def transaction_vertices(prepared: DataFrame, transactions: DataFrame | None = None) -> DataFrame:
     """One vertex per transaction with height, position, fee, time, values and
-    the coinbase flag."""
-    t = bitcoin.btc_transaction_rows(prepared)
+    the coinbase flag, from the transaction table when it is given."""
+    t = bitcoin.btc_transaction_rows(prepared) if transactions is None else transactions
     return t.select(
         vertex_id("transaction", "hash").alias("id"),
         F.lit("transaction").alias("kind"),
@@ -70,12 +70,14 @@ def block_transaction_edges(txs: DataFrame) -> DataFrame:
     return bitcoin.distinct_transactions(txs).select(F.inline(pair))
 
 
-def address_entries(txs: DataFrame) -> DataFrame:
+def address_entries(txs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Every address entry of distinct ``txs`` with its place in chain order:
     ``tx_hash, block_number, tx_index, side (0 output, 1 input), position,
-    address, type, required_signatures``."""
+    address, type, required_signatures``. Inputs come from ``entries``
+    (:func:`bitcoin.input_entries`) when given, else are resolved here."""
     t = txs.withColumn("tx_index", F.col("index"))
-    ins = bitcoin.resolved_input_entries(t, "block_number", "tx_index").select(
+    resolved = bitcoin.resolved_input_entries(t, "block_number", "tx_index") if entries is None else entries
+    ins = resolved.select(
         "tx_hash", "block_number", "tx_index", F.lit(1).alias("side"), F.col("index").alias("position"),
         F.explode("addresses").alias("address"), "type", "required_signatures",
     )
@@ -86,20 +88,20 @@ def address_entries(txs: DataFrame) -> DataFrame:
     return outs.unionByName(ins)
 
 
-def address_vertices(txs: DataFrame) -> DataFrame:
+def address_vertices(txs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """One vertex per address with the script type of its first appearance:
     block, transaction position, outputs before inputs, entry position."""
-    e = address_entries(txs)
+    e = address_entries(txs, entries)
     first = F.min_by("type", F.struct("block_number", "tx_index", "side", "position", "tx_hash"))
     return e.groupBy("address").agg(first.alias("type")).select(
         vertex_id("address", "address").alias("id"), "address", "type"
     )
 
 
-def address_transaction_edges(txs: DataFrame) -> DataFrame:
+def address_transaction_edges(txs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """``inputs_to`` from each input address to its transaction and
     ``outputs_to`` from each transaction to its output addresses."""
-    e = address_entries(txs)
+    e = address_entries(txs, entries)
     addr = vertex_id("address", "address")
     tx = vertex_id("transaction", "tx_hash")
     return e.select(
@@ -110,19 +112,27 @@ def address_transaction_edges(txs: DataFrame) -> DataFrame:
     )
 
 
-def chain_graph(blocks: DataFrame, prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Block, transaction and address vertices and the six kinds of edges."""
-    addr_v = address_vertices(prepared).select("id", F.lit("address").alias("kind"), F.col("address").alias("key"), "type")
+def chain_graph(
+    blocks: DataFrame, prepared: DataFrame, transactions: DataFrame | None = None, entries: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Block, transaction and address vertices and the six kinds of edges.
+
+    A job that already has the transaction table and the resolved input
+    entries passes them, so inputs are not resolved again for the graph.
+    """
+    addr_v = address_vertices(prepared, entries).select(
+        "id", F.lit("address").alias("kind"), F.col("address").alias("key"), "type"
+    )
     vertices = (
         block_vertices(blocks)
-        .unionByName(transaction_vertices(prepared), allowMissingColumns=True)
+        .unionByName(transaction_vertices(prepared, transactions), allowMissingColumns=True)
         .unionByName(addr_v, allowMissingColumns=True)
     )
     edges = (
         block_chain_edges(blocks)
         .unionByName(block_transaction_edges(prepared))
         .withColumn("required_signatures", F.lit(None).cast("int"))
-        .unionByName(address_transaction_edges(prepared))
+        .unionByName(address_transaction_edges(prepared, entries))
     )
     return vertices, edges
 

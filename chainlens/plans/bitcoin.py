@@ -47,15 +47,14 @@ def btc_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFr
         "btc_tx_input": inputs.input_rows,
         "btc_tx_output": inputs.output_rows,
     }
-    vertices, edges = graph.chain_graph(inputs.blocks, inputs.prepared)
+    vertices, edges = inputs.chain_graph()
     written = sinks.write_tables(spark, {**tables, "btc_graph_vertices": vertices, "btc_graph_edges": edges}, out)
     return written["btc_transaction"]
 
 
 def chain_graph(spark: SparkSession, root: str) -> DataFrame:
     """Size of the chain graph: vertices per kind and edges per label."""
-    inputs = BitcoinInputs(spark, root)
-    return graph.graph_counts(*graph.chain_graph(inputs.blocks, inputs.prepared))
+    return graph.graph_counts(*BitcoinInputs(spark, root).chain_graph())
 
 
 def daily_prices(spark: SparkSession, root: str) -> DataFrame:

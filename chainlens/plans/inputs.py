@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlens.operators import bitcoin, clustering, prices
+from chainlens.operators import bitcoin, clustering, graph, prices
 from chainlens.session import work_root
 from chainlens.sources.tables import read_table
 
@@ -64,13 +64,23 @@ class BitcoinInputs:
         tables derived from them."""
         return materialize(self.prepared)
 
+    @cached_property
+    def input_entries(self) -> DataFrame:
+        """Inputs resolved once: the transaction table, the input rows and
+        the graph all read these instead of repeating the spent-output join."""
+        return materialize(bitcoin.input_entries(self.staged))
+
     @cached_property
     def transactions(self) -> DataFrame:
-        return bitcoin.btc_transaction_rows(self.staged)
+        return bitcoin.btc_transaction_rows(self.staged, entries=self.input_entries)
 
     @cached_property
     def input_rows(self) -> DataFrame:
-        return materialize(bitcoin.btc_input_rows(self.staged))
+        return materialize(bitcoin.btc_input_rows(self.staged, entries=self.input_entries))
+
+    def chain_graph(self) -> tuple[DataFrame, DataFrame]:
+        """Vertex and edge tables of the chain graph."""
+        return graph.chain_graph(self.blocks, self.staged, self.transactions, self.input_entries)
 
     @cached_property
     def output_rows(self) -> DataFrame:
