@@ -79,7 +79,7 @@ def sorted_by(df: DataFrame, col: str) -> DataFrame:
     return df.repartitionByRange(col).sortWithinPartitions(col)
 
 
-def kth_smallest_distinct(df: DataFrame, col: str, k: int, rel_error: float = 1e-4):
+def kth_smallest_distinct(df: DataFrame, col: str, k: int, rel_error: float = 1e-4, n: int | None = None):
     """The ``k``-th smallest distinct non-NULL value of ``col`` (1-based), exactly.
 
     An approximate quantile sketch brackets the answer; one count gives the
@@ -87,7 +87,8 @@ def kth_smallest_distinct(df: DataFrame, col: str, k: int, rel_error: float = 1e
     (about ``4 * rel_error`` of them) are ordered.
     """
     vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    n = vals.count()
+    if n is None:
+        n = vals.count()
     if n == 0 or k < 1 or k > n:
         return None
     q = k / n
@@ -119,4 +120,4 @@ def lower_median(df: DataFrame, col: str):
     n = df.select(col).filter(F.col(col).isNotNull()).distinct().count()
     if n == 0:
         return None
-    return kth_smallest_distinct(df, col, (n + 1) // 2)
+    return kth_smallest_distinct(df, col, (n + 1) // 2, n=n)

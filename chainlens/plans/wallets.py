@@ -157,16 +157,17 @@ def update_clusters(spark: SparkSession, root: str, state: str | None = None) ->
     a = AddressInputs(spark, root)
     t = a.txs
     median = ranges.lower_median(t, "block_number")
-    old_t = t.filter(F.col("block_number") <= F.lit(median))
-    new_t = t.filter(F.col("block_number") > F.lit(median))
-    resolved_from = t
-    def rows(part):
-        ins = bitcoin.resolved_input_entries(part, spent_from=resolved_from).select(
-            "tx_hash", F.explode("addresses").alias("address")
-        )
-        return ins, bitcoin.output_address_rows(part)
-    old_in, old_out = rows(old_t)
-    new_in, new_out = rows(new_t)
+    # Inputs are resolved once over the whole chain (one spent-output join)
+    # and then split by height.
+    entries = materialize(bitcoin.resolved_input_entries(t, "block_number"))
+    older = F.col("block_number") <= F.lit(median)
+
+    def rows(side):
+        ins = entries.filter(side).select("tx_hash", F.explode("addresses").alias("address"))
+        return ins, bitcoin.output_address_rows(t.filter(side))
+
+    old_in, old_out = rows(older)
+    new_in, new_out = rows(~older)
     store = ClusterState(spark, state or new_work_dir(spark, "cluster-state"))
     store.save(0, clustering.cluster_addresses(old_in, old_out))
     return store.fold(1, new_in, new_out)
