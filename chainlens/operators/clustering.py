@@ -77,22 +77,24 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, distinct_pairs: bool = False) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(a, b)``.
 
     ``root`` is the smallest node of the component. Isolated nodes are not
     in an edge list, so callers add them (their root is themselves). Raises
     when ``max_rounds`` pass without convergence rather than return a
-    partial answer.
+    partial answer. With ``distinct_pairs`` the caller guarantees that no
+    pair repeats and that ``a >= b`` in every row, so the first
+    deduplication (a shuffle of every edge) is skipped.
     """
     spark = edges.sparkSession
     work_root(spark)
-    e = (
-        edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-        .filter(F.col("hi") != F.col("lo"))
-        .distinct()
-        .checkpoint(eager=True)
+    e = edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).filter(
+        F.col("hi") != F.col("lo")
     )
+    if not distinct_pairs:
+        e = e.distinct()
+    e = e.checkpoint(eager=True)
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
@@ -135,7 +137,10 @@ def cluster_addresses(input_rows: DataFrame, output_rows: DataFrame) -> DataFram
     input addresses separately.
     """
     links = co_spend_links(input_rows)
-    comps = connected_components(links.select(F.col("address").alias("a"), F.col("anchor").alias("b")))
+    # Links are distinct and an anchor is never above its address.
+    comps = connected_components(
+        links.select(F.col("address").alias("a"), F.col("anchor").alias("b")), distinct_pairs=True
+    )
     return all_address_clusters(
         input_rows, output_rows, comps.select(F.col("node").alias("address"), F.col("root").alias("cluster_id"))
     )
