@@ -10,9 +10,9 @@ it is stable and changes only when a smaller address joins.
 
 Every minimum is found with a grouped ``min`` (partial aggregation, so a hub
 address with millions of neighbours is pre-aggregated on the map side) and
-joined back; a hot key on the large side of such a join is split by
-adaptive execution's skew-join handling. Each round is checkpointed into the
-session's checkpoint folder so lineage stays one round deep.
+stored before it is joined back, so both join sides are plain scans and a hot
+key is split by adaptive execution's skew-join handling. Each round's edges
+are written to the shared work folder, so lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.session import work_root
-
-MAX_ROUNDS = 200
+from chainlens.session import staged
 
 
 def co_spend_links(input_rows: DataFrame) -> DataFrame:
@@ -30,16 +28,14 @@ def co_spend_links(input_rows: DataFrame) -> DataFrame:
     a transaction the address spends in. A lone input links to itself.
 
     ``input_rows`` needs ``tx_hash, address``. The minimum per transaction
-    is a grouped aggregate joined back rather than a window, so even a
-    transaction holding a large share of all inputs is reduced map-side and
-    its join key can be split across tasks.
+    is a grouped aggregate, stored before it is joined back: both sides of
+    the join are then plain scans, so a transaction holding a large share of
+    all inputs can be split across tasks.
     """
     rows = input_rows.select("tx_hash", "address").filter(F.col("address").isNotNull())
-    anchors = rows.groupBy("tx_hash").agg(F.min("address").alias("anchor"))
-    # ``anchors`` leaves its aggregation partitioned by ``tx_hash``, so the
-    # join shuffles only ``rows``; repeats of an address in one transaction
-    # fall out in the final distinct, whose partial aggregation drops them
-    # before that shuffle.
+    anchors = staged(rows.groupBy("tx_hash").agg(F.min("address").alias("anchor")), "anchors")
+    # Repeats of an address in one transaction fall out in the final
+    # distinct, whose partial aggregation drops them before its shuffle.
     return rows.join(anchors, "tx_hash").select("address", "anchor").distinct()
 
 
@@ -47,17 +43,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every larger neighbour of a node to the node's neighbourhood minimum.
 
     Edges are ``(hi, lo)`` with ``hi > lo``. A node's minimum over itself and
-    its neighbours is its smallest ``lo``, or itself.
+    its neighbours is its smallest ``lo``, or itself. The minima are stored
+    so that the join with them can split a hub's edges.
     """
-    mins = edges.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
-    return edges.join(mins, "lo", "left").select(
-        "hi", F.coalesce("m", "lo").alias("lo")
-    )
+    mins = staged(edges.groupBy("hi").agg(F.min("lo").alias("m")), "large-star").withColumnRenamed("hi", "lo")
+    return edges.join(mins, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach a node and its smaller neighbours to the smallest of them."""
-    mins = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    mins = staged(edges.groupBy("hi").agg(F.min("lo").alias("m")), "small-star")
     j = edges.join(mins, "hi")
     leaves = j.filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centres = mins.select("hi", F.col("m").alias("lo"))
@@ -77,41 +72,25 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS, distinct_pairs: bool = False) -> DataFrame:
+def connected_components(edges: DataFrame, distinct_pairs: bool = False) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(a, b)``.
 
     ``root`` is the smallest node of the component. Isolated nodes are not
-    in an edge list, so callers add them (their root is themselves). Raises
-    when ``max_rounds`` pass without convergence rather than return a
-    partial answer. With ``distinct_pairs`` the caller guarantees that no
-    pair repeats and that ``a >= b`` in every row, so the first
-    deduplication (a shuffle of every edge) is skipped.
+    in an edge list, so callers add them (their root is themselves). Every
+    round moves nodes to smaller parents, so the rounds end by themselves.
+    With ``distinct_pairs`` the caller guarantees that no pair repeats and
+    that ``a >= b`` in every row, so the first deduplication (a shuffle of
+    every edge) is skipped.
     """
-    spark = edges.sparkSession
-    work_root(spark)
     e = edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).filter(
         F.col("hi") != F.col("lo")
     )
-    if not distinct_pairs:
-        e = e.distinct()
-    e = e.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-        if _is_star_forest(e):
-            return e.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
-                e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
-            )
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def cluster_input_addresses(input_rows: DataFrame) -> DataFrame:
-    """``(address, cluster_id)`` for every input address, closed transitively."""
-    links = co_spend_links(input_rows)
-    comps = connected_components(links.select(F.col("address").alias("a"), F.col("anchor").alias("b")))
-    nodes = links.select("address").distinct()
-    return nodes.join(
-        comps.withColumnRenamed("node", "address"), "address", "left"
-    ).select("address", F.coalesce("root", "address").alias("cluster_id"))
+    e = staged(e if distinct_pairs else e.distinct(), "edges")
+    while not _is_star_forest(e):
+        e = staged(_small_star(staged(_large_star(e), "edges")), "edges")
+    return e.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
+        e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
+    )
 
 
 def all_address_clusters(input_rows: DataFrame, output_rows: DataFrame, input_clusters: DataFrame) -> DataFrame:
