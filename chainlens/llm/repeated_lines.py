@@ -1,0 +1,97 @@
+"""Find lines that repeat across documents, and remove all but the first.
+
+Lines are compared after normalisation (lower case, single spaces) by a
+128-bit digest. Digests are grouped over all documents; the occurrence in the
+document with the smallest id, and the first within it, stays. The others are
+reported with their offsets in the original text, and can be cut out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainlens.llm.rows import map_rows, text_key
+from chainlens.session import staged
+
+#: Lines with fewer words recur by chance and always stay.
+MIN_WORDS = 10
+
+
+def _digests(docs: DataFrame, min_words: int) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        for batch in batches:
+            rows = []
+            for doc_id, key, text in zip(*(c.to_pylist() for c in batch.columns)):
+                start = 0
+                for line in (text or "").split("\n"):
+                    words = line.lower().split()
+                    if len(words) >= min_words:
+                        digest = blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest()
+                        rows.append((doc_id, key, start, start + len(line), len(words), digest))
+                    start += len(line) + 1
+            yield rows
+
+    schema = "doc_id long, text_key long, start long, end long, n_words long, digest binary"
+    return map_rows(docs.select("doc_id", text_key().alias("text_key"), "text"), schema, split)
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per line of ``docs (doc_id, text)`` that an earlier line repeats.
+
+    ``start`` and ``end`` are its character offsets in the original text;
+    ``first_doc_id`` and ``first_start`` name the occurrence that stays. A null
+    id ranks before all others. Where a whole row is repeated, the repeats'
+    lines count as one occurrence. Null and empty texts have no lines.
+    """
+    lines = staged(_digests(docs, min_words), "lines")
+    place = F.struct("doc_id", "text_key", "start")
+    groups = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = staged(groups.filter(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"), "repeated")
+    return (
+        lines.join(repeated, "digest")
+        .filter(~place.eqNullSafe(F.col("first")))
+        .select(
+            "doc_id",
+            "start",
+            "end",
+            "n_words",
+            F.col("first.doc_id").alias("first_doc_id"),
+            F.col("first.start").alias("first_start"),
+            "text_key",
+        )
+    )
+
+
+def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs (doc_id, text)`` without the ``repeated`` lines of :func:`repeated_lines`.
+
+    Returns ``doc_id``, the remaining ``text`` and ``spans``: for each remaining
+    stretch its offsets in the original text. Stretches are joined as they are, so each keeps
+    its line ends. A null text stays null.
+    """
+    cuts = repeated.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    cuts = cuts.withColumnsRenamed({"doc_id": "cut_id", "text_key": "cut_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (text_key() == F.col("cut_key"))
+    rows = docs.select("doc_id", "text").join(cuts, same, "left").select("doc_id", "text", "cuts")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+                spans, at = [], 0
+                for c in found or []:
+                    if c["start"] > at:
+                        spans.append({"start": at, "end": c["start"]})
+                    at = c["end"] + 1
+                if text is not None and at < len(text):
+                    spans.append({"start": at, "end": len(text)})
+                rest = None if text is None else "".join(text[s["start"] : s["end"]] for s in spans)
+                rows.append((doc_id, rest, spans))
+            yield rows
+
+    return map_rows(rows, "doc_id long, text string, spans array<struct<start: long, end: long>>", cut)
