@@ -61,22 +61,26 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Buckets that an empty bucket asks in turn for an element: the same for all sets, and random, so that the
+#: registers of a small set are as independent as those of a large one.
+DRAWS = (_mix(np.arange(1, 32 * REGISTERS + 1, dtype=np.uint64)) % np.uint64(REGISTERS)).astype(np.int64).reshape(32, -1)
+
+
 def sketch(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The HyperMinHash registers of a set, and which buckets have elements of their own.
 
-    An empty bucket borrows from the next full one, told apart by its distance, so that sets with fewer
-    elements than registers still agree in whole bands.
+    An empty bucket borrows the element of the first full one that it draws, or else of the next.
     """
     lowest = np.full(REGISTERS, np.iinfo(np.uint64).max)
     np.minimum.at(lowest, (hashes % np.uint64(REGISTERS)).astype(np.int64), hashes - hashes % np.uint64(REGISTERS))
     full = lowest != np.iinfo(np.uint64).max
     places, every = np.flatnonzero(full), np.arange(REGISTERS)
-    source = places[np.searchsorted(places, every) % len(places)]
-    value = lowest[source]
+    drawn = full[DRAWS]
+    borrowed = np.where(drawn.any(axis=0), DRAWS[drawn.argmax(axis=0), every], places[np.searchsorted(places, every) % len(places)])
+    value = lowest[np.where(full, every, borrowed)]
     zeros = 63 - np.log2(np.maximum(value, 1).astype(np.float64)).astype(np.int64).clip(0, 63)
     after = (value << np.minimum(zeros + 1, 63).astype(np.uint64)) >> np.uint64(64 - MANTISSA)
-    registers = (zeros << MANTISSA | after.astype(np.int64)) + (source - every) % REGISTERS * 40503
-    return (registers & 0xFFFF).astype(np.uint16), full
+    return (zeros << MANTISSA | after.astype(np.int64)).astype(np.uint16), full
 
 
 def bands(registers: np.ndarray) -> list[int]:
@@ -203,7 +207,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         "members",
     )
     texts = docs.select("doc_id", text_key().alias("text_key"), "text").join(
-        members, (F.col("doc_id") == F.col("id")) & (F.col("text_key") == F.col("key"))
+        members.hint("shuffle_hash"), (F.col("doc_id") == F.col("id")) & (F.col("text_key") == F.col("key"))
     )
     pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "text"

@@ -28,7 +28,8 @@ def keep_rows(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataF
     named = rows.select(F.col("doc_id").alias("named_id"), F.col("text_key").alias("named_key"))
     left = docs.alias("docs")
     same = F.col("docs.doc_id").eqNullSafe(F.col("named_id")) & (text_key("docs.text") == F.col("named_key"))
-    return left.join(named, same, how)
+    # The rows named grow with the documents, so they are never broadcast; hashing them spares sorting the texts.
+    return left.join(named.hint("shuffle_hash"), same, how)
 
 
 def ranked(rows: DataFrame, group: str, order: list[str], into: str) -> DataFrame:
