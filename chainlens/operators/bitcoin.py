@@ -52,22 +52,25 @@ def output_entries(txs: DataFrame, *keep: str) -> DataFrame:
 
 
 def resolved_input_entries(
-    txs: DataFrame, *keep: str, spent_from: DataFrame | None = None
+    txs: DataFrame, *keep: str, spent_from: DataFrame | None = None, refill: bool = False
 ) -> DataFrame:
-    """One row per input, unresolved inputs filled from the output they spend.
-
-    ``txs`` must be distinct by hash. An unresolved transaction (NULL
-    ``input_value``) has inputs without addresses, type, value or signatures;
-    they come from output ``spent_output_index`` of ``spent_tx_hash`` among
-    ``spent_from`` (default ``txs``), or stay NULL when that output is absent.
-    Adds ``resolved`` (false for filled inputs) so callers can recompute totals.
+    """One row per input, inputs without addresses filled from the output they spend.
+
+    ``txs`` must be distinct by hash. An input whose addresses are NULL takes
+    addresses, type, value and signatures from output ``spent_output_index`` of
+    ``spent_tx_hash`` among ``spent_from`` (default ``txs``); they stay NULL when
+    that output is absent. Inputs with addresses keep their own fields, unless
+    ``refill`` asks for the spent output's in every unresolved transaction.
+    Adds ``resolved``, false in transactions without an ``input_value``, so
+    callers can compute their totals.
     """
     ins = txs.select(
-        F.col("hash").alias("tx_hash"), *keep, _unresolved(txs).alias("_fill"), F.inline("inputs")
+        F.col("hash").alias("tx_hash"), *keep, (~_unresolved(txs)).alias("resolved"), F.inline("inputs")
     )
-    known = ins.filter(~F.col("_fill")).drop("_fill").withColumn("resolved", F.lit(True))
-    need = ins.filter(F.col("_fill")).select(
-        "tx_hash", *keep, "index", "spent_tx_hash", "spent_output_index"
+    fill = F.col("addresses").isNull() | (~F.col("resolved") & F.lit(refill))
+    known = ins.filter(~fill)
+    need = ins.filter(fill).select(
+        "tx_hash", *keep, "resolved", "index", "spent_tx_hash", "spent_output_index"
     )
     spent = output_entries(txs if spent_from is None else spent_from).select(
         F.col("tx_hash").alias("spent_tx_hash"),
@@ -77,9 +80,7 @@ def resolved_input_entries(
         "value",
         "required_signatures",
     )
-    filled = need.join(spent, ["spent_tx_hash", "spent_output_index"], "left").withColumn(
-        "resolved", F.lit(False)
-    )
+    filled = need.join(spent, ["spent_tx_hash", "spent_output_index"], "left")
     return known.unionByName(filled)
 
 
@@ -99,8 +100,8 @@ def input_entries(prepared: DataFrame, spent_from: DataFrame | None = None) -> D
 
 
 def derived_input_totals(entries: DataFrame) -> DataFrame:
-    """``tx_hash, derived_input_value`` for filled inputs: their sum, or NULL
-    when any spent output was missing."""
+    """``tx_hash, derived_input_value`` of transactions without an input value:
+    the sum of their inputs, or NULL when any spent output was missing."""
     return (
         entries.filter(~F.col("resolved"))
         .groupBy("tx_hash")
@@ -120,7 +121,7 @@ def resolve_inputs(txs: DataFrame) -> DataFrame:
     JSON text so the row stays flat.
     """
     t = distinct_transactions(txs)
-    entries = resolved_input_entries(t.filter(_unresolved(t)), "output_value", spent_from=t)
+    entries = resolved_input_entries(t.filter(_unresolved(t)), "output_value", spent_from=t, refill=True)
     totals = derived_input_totals(entries)
     return entries.join(totals, "tx_hash", "left").select(
         "tx_hash",

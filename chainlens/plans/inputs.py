@@ -1,35 +1,22 @@
 """Shared, lazily built inputs of the Bitcoin jobs.
 
 Intermediate tables used by several outputs of one job (the priced
-transactions, the flattened rows and the address mapping) are persisted
-once, so later outputs read them instead of repeating the deduplication,
-flattening and clustering.
+transactions, the flattened rows and the address mapping) are written once
+to a folder of that run, so later outputs read them instead of repeating the
+deduplication, flattening and clustering, and no run sees another's rows.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import bitcoin, clustering, graph, prices
-from chainlens.session import work_root
+from chainlens.session import staged
 from chainlens.sources.tables import read_table
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for reuse by later outputs of the same job.
-
-    Partitions are persisted in memory and on local disk when first
-    computed; one lost with an executor is recomputed from its lineage,
-    which is short because every iterative step upstream (clustering
-    rounds) is checkpointed to the shared checkpoint folder.
-    """
-    work_root(df.sparkSession)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class BitcoinInputs:
     """The raw Bitcoin exports under ``root`` and what every job derives first."""
 
@@ -62,13 +49,13 @@ class BitcoinInputs:
     def staged(self) -> DataFrame:
         """The prepared transactions, deduplicated and priced once for all
         tables derived from them."""
-        return materialize(self.prepared)
+        return staged(self.prepared, "transactions")
 
     @cached_property
     def input_entries(self) -> DataFrame:
         """Inputs resolved once: the transaction table, the input rows and
         the graph all read these instead of repeating the spent-output join."""
-        return materialize(bitcoin.input_entries(self.staged))
+        return staged(bitcoin.input_entries(self.staged), "inputs")
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -76,7 +63,7 @@ class BitcoinInputs:
 
     @cached_property
     def input_rows(self) -> DataFrame:
-        return materialize(bitcoin.btc_input_rows(self.staged, entries=self.input_entries))
+        return staged(bitcoin.btc_input_rows(self.staged, entries=self.input_entries), "input-rows")
 
     def chain_graph(self) -> tuple[DataFrame, DataFrame]:
         """Vertex and edge tables of the chain graph."""
@@ -84,11 +71,11 @@ class BitcoinInputs:
 
     @cached_property
     def output_rows(self) -> DataFrame:
-        return materialize(bitcoin.btc_output_rows(self.staged))
+        return staged(bitcoin.btc_output_rows(self.staged), "output-rows")
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return materialize(clustering.cluster_addresses(self.input_rows, self.output_rows))
+        return staged(clustering.cluster_addresses(self.input_rows, self.output_rows), "clusters")
 
 
 class AddressInputs:
@@ -100,16 +87,16 @@ class AddressInputs:
 
     @cached_property
     def txs(self) -> DataFrame:
-        return bitcoin.distinct_transactions(read_table(self.spark, self.root, "btc_txs"))
+        return staged(bitcoin.distinct_transactions(read_table(self.spark, self.root, "btc_txs")), "transactions")
 
     @cached_property
     def input_rows(self) -> DataFrame:
-        return materialize(bitcoin.input_address_rows(self.txs))
+        return staged(bitcoin.input_address_rows(self.txs), "input-addresses")
 
     @cached_property
     def output_rows(self) -> DataFrame:
-        return materialize(bitcoin.output_address_rows(self.txs))
+        return staged(bitcoin.output_address_rows(self.txs), "output-addresses")
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return materialize(clustering.cluster_addresses(self.input_rows, self.output_rows))
+        return staged(clustering.cluster_addresses(self.input_rows, self.output_rows), "clusters")

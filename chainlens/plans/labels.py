@@ -93,20 +93,30 @@ def labels_with_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 
 LABEL_TABLE = "btc_address_label"
+LABELLED_TABLE = "labelled_document"
 
 
 def address_labelling_run(spark: SparkSession, root: str, out: str | None = None, version: str = "1") -> DataFrame:
     """Whole labelling job: append the labels of all eight sources to the
     label table, then refresh the wallet id of every stored label row.
 
-    ``out`` holds the label table as published versions; labels appended by
-    earlier runs are kept and refreshed too.
+    ``out`` holds the label table as published versions, and the documents
+    labelled so far: a later run labels only new ones and refreshes all labels.
     """
     out = out or new_work_dir(spark, "labels")
-    new_rows = labels.all_labels(_docs(spark, root)).withColumn("cluster_id", F.lit(None).cast("string"))
+    docs, keys = _docs(spark, root), ["source_index", "doc_id"]
+    done, stored = docs.select(*keys).limit(0), None
     previous = sinks.current_manifest(spark, out)
-    stored = new_rows
-    if previous is not None and LABEL_TABLE in previous["tables"]:
-        stored = sinks.read_published(spark, out, [LABEL_TABLE])[LABEL_TABLE].unionByName(new_rows)
-    refreshed = labels.labels_with_cluster(stored, AddressInputs(spark, root).clusters)
-    return sinks.publish_tables(spark, {LABEL_TABLE: refreshed}, out, version)[LABEL_TABLE]
+    if previous is not None and LABELLED_TABLE in previous["tables"]:
+        published = sinks.read_published(spark, out, [LABEL_TABLE, LABELLED_TABLE])
+        done, stored = published[LABELLED_TABLE], published[LABEL_TABLE]
+        known = done.select(*(F.col(k).alias(f"known_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys]
+        docs = docs.join(known, same, "left_anti")
+    rows = labels.all_labels(docs).withColumn("cluster_id", F.lit(None).cast("string"))
+    rows = rows if stored is None else stored.unionByName(rows)
+    tables = {
+        LABEL_TABLE: labels.labels_with_cluster(rows, AddressInputs(spark, root).clusters),
+        LABELLED_TABLE: done.unionByName(docs.select(*keys).distinct()),
+    }
+    return sinks.publish_tables(spark, tables, out, version)[LABEL_TABLE]

@@ -32,18 +32,18 @@ out_entries AS (
 ),
 in_raw AS (
   SELECT hash AS tx_hash, block_number, block_time, usd_rate, output_value,
-    (input_value IS NULL AND NOT is_coinbase) AS fill,
+    NOT (input_value IS NULL AND NOT is_coinbase) AS resolved, i.addresses IS NULL AS fill,
     i.index AS index, i.spent_tx_hash AS spent_tx_hash, i.spent_output_index AS spent_output_index,
     i.addresses AS addresses, i.type AS type, i.value AS value, i.required_signatures AS required_signatures
   FROM (SELECT *, unnest(inputs) AS i FROM tx_priced)
 ),
 in_entries AS (
   SELECT tx_hash, block_number, block_time, usd_rate, output_value, index, spent_tx_hash, spent_output_index,
-    addresses, type, value, required_signatures, true AS resolved
+    addresses, type, value, required_signatures, resolved
   FROM in_raw WHERE NOT fill
   UNION ALL
   SELECT r.tx_hash, r.block_number, r.block_time, r.usd_rate, r.output_value, r.index, r.spent_tx_hash,
-    r.spent_output_index, o.addresses, o.type, o.value, o.required_signatures, false
+    r.spent_output_index, o.addresses, o.type, o.value, o.required_signatures, r.resolved
   FROM in_raw r LEFT JOIN out_entries o ON o.tx_hash = r.spent_tx_hash AND o.index = r.spent_output_index
   WHERE r.fill
 ),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators import bitcoin, clustering, graph, labels, ranges, wallets
-from chainlens.plans.inputs import AddressInputs, BitcoinInputs, materialize
-from chainlens.session import new_work_dir
+from chainlens.plans.inputs import AddressInputs, BitcoinInputs
+from chainlens.session import new_work_dir, staged
 from chainlens.sources import sinks
 from chainlens.sources.tables import read_table
 
@@ -34,19 +34,19 @@ class WalletInputs(BitcoinInputs):
     @property
     def sending(self) -> DataFrame:
         if not hasattr(self, "_sending"):
-            self._sending = materialize(wallets.wallet_tx_sides(self.input_rows, self.clusters))
+            self._sending = staged(wallets.wallet_tx_sides(self.input_rows, self.clusters), "sending")
         return self._sending
 
     @property
     def receiving(self) -> DataFrame:
         if not hasattr(self, "_receiving"):
-            self._receiving = materialize(wallets.wallet_tx_sides(self.output_rows, self.clusters))
+            self._receiving = staged(wallets.wallet_tx_sides(self.output_rows, self.clusters), "receiving")
         return self._receiving
 
     def labels(self) -> DataFrame:
         if not hasattr(self, "_labels"):
             docs = read_table(self.spark, self.root, "label_docs")
-            self._labels = materialize(labels.labels_with_cluster(labels.all_labels(docs), self.clusters))
+            self._labels = staged(labels.labels_with_cluster(labels.all_labels(docs), self.clusters), "labels")
         return self._labels
 
 
@@ -159,7 +159,7 @@ def update_clusters(spark: SparkSession, root: str, state: str | None = None) ->
     median = ranges.lower_median(t, "block_number")
     # Inputs are resolved once over the whole chain (one spent-output join)
     # and then split by height.
-    entries = materialize(bitcoin.resolved_input_entries(t, "block_number"))
+    entries = staged(bitcoin.resolved_input_entries(t, "block_number"), "inputs")
     older = F.col("block_number") <= F.lit(median)
 
     def rows(side):

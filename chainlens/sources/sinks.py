@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,15 +101,16 @@ def publish_tables(
     that makes the set live in one step.
 
     With ``carry``, tables of the previous version that are not rewritten
-    stay in the new set as they are. A version folder already written is
-    never overwritten.
+    stay in the new set as they are. Each call writes a folder of its own, so
+    a version can be published again, and what a stopped run left is
+    neither read nor overwritten.
     """
-    base = f"{root}/v={version}"
+    folder = f"v={version}/attempt-{uuid.uuid4().hex[:12]}"
     previous = current_manifest(spark, root) if carry else None
     folders = dict(previous["tables"]) if previous else {}
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        folders[name] = f"v={version}/{name}"
+        df.write.mode("errorifexists").parquet(f"{root}/{folder}/{name}")
+        folders[name] = f"{folder}/{name}"
     stamp = f"{time.time_ns():020d}"
     fs, final, jvm = _fs(spark, f"{root}/{POINTERS}/{stamp}.json")
     tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTERS}/.{stamp}.tmp")

@@ -7,13 +7,18 @@ failed fold leaves the previous version intact.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import clustering
 
 
 class ClusterState:
-    """``(address, cluster_id)`` versions stored as ``<root>/batch=<id>``."""
+    """``(address, cluster_id)`` versions stored as ``<root>/batch=<id>/<attempt>``.
+
+    A version is its first complete attempt; what a stopped run left is never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -28,17 +33,16 @@ class ClusterState:
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         return p.getFileSystem(conf), p
 
+    def _complete(self) -> dict[int, str]:
+        """The folder of each complete version by batch id, in order."""
+        fs, p = self._fs()
+        found = fs.globStatus(p.suffix("/batch=*/*/_SUCCESS")) or []
+        folders = sorted(str(s.getPath().getParent().toString()) for s in found)
+        return {int(f.rsplit("/", 2)[1].split("=", 1)[1]): f for f in reversed(folders)}
+
     def versions(self) -> list[int]:
         """Batch ids with a complete saved version, in order."""
-        fs, p = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted(self._complete())
 
     def load(self, batch_id: int | None = None) -> DataFrame:
         """A saved version; the latest when ``batch_id`` is None."""
@@ -47,12 +51,12 @@ class ClusterState:
             if not vs:
                 raise FileNotFoundError(f"no cluster state under {self.root}")
             batch_id = vs[-1]
-        return self.spark.read.parquet(self.path(batch_id))
+        return self.spark.read.parquet(self._complete()[batch_id])
 
     def save(self, batch_id: int, clusters: DataFrame) -> DataFrame:
         """Write a version; an existing version is kept as is."""
         if batch_id not in self.versions():
-            clusters.select("address", "cluster_id").write.mode("errorifexists").parquet(self.path(batch_id))
+            clusters.select("address", "cluster_id").write.mode("errorifexists").parquet(f"{self.path(batch_id)}/{time.time_ns():020d}")
         return self.load(batch_id)
 
     def fold(self, batch_id: int, new_inputs: DataFrame, new_outputs: DataFrame) -> DataFrame:
