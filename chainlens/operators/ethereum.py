@@ -7,9 +7,14 @@ tokens select the token metadata to load. Each selection is a semi join.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainlens.functions.hexint import with_hex_value
 
@@ -106,7 +111,8 @@ def eth_token_transfers(logs: DataFrame) -> DataFrame:
     ``value_decimal`` the same number when it has at most 38 digits.
     Mints (a zero sender) are kept.
     """
-    l = eth_logs(logs)
+    # Repeats of a log are identical, so the others need not be shuffled to remove them.
+    l = eth_logs(logs.filter(F.col("topics").startswith(TRANSFER_TOPIC)))
     n = F.size("topic_list")
     t = F.col("topic_list")
     transfers = l.filter((F.get(t, 0) == F.lit(TRANSFER_TOPIC)) & n.isin(3, 4)).select(
@@ -125,6 +131,11 @@ def eth_token_transfers(logs: DataFrame) -> DataFrame:
     )
 
 
+def eth_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per block hash."""
+    return blocks.dropDuplicates(["hash"])
+
+
 def eth_tokens(tokens: DataFrame) -> DataFrame:
     """Token metadata with the exact ``total_supply`` text and its decimal
     (NULL above 38 digits)."""
@@ -133,48 +144,69 @@ def eth_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _frame_schema() -> str:
-    return (
-        "from_address STRING, to_address STRING, value DECIMAL(38,0), input STRING, output STRING,"
-        " trace_type STRING, call_type STRING, reward_type STRING, gas BIGINT, gas_used BIGINT,"
-        " error STRING, calls ARRAY<STRING>"
-    )
+#: What a frame's own type means: the kind of trace, and the kind of call.
+FRAME_TYPES = {
+    "CALL": ("call", "call"),
+    "STATICCALL": ("call", "staticcall"),
+    "DELEGATECALL": ("call", "delegatecall"),
+    "CALLCODE": ("call", "callcode"),
+    "CREATE": ("create", None),
+    "CREATE2": ("create", None),
+    "SELFDESTRUCT": ("suicide", None),
+}
+
+FRAMES = (
+    "block_number long, transaction_hash string, transaction_index long, trace_address string, trace_type string, "
+    "call_type string, from_address string, to_address string, value string, input string, output string, gas long, "
+    "gas_used long, subtraces long, error string, status long, trace_id string"
+)
 
 
-def eth_flatten_traces(traces: DataFrame, max_depth: int = 1024) -> DataFrame:
+def _frames(trace: str | None) -> Iterator[tuple[str, dict, list]]:
+    """``(path, frame, called frames)`` of every frame, callers before the frames they call."""
+    waiting = [("", json.loads(trace))] if trace else []
+    while waiting:
+        path, frame = waiting.pop()
+        calls = frame.get("calls") or []
+        yield path, frame, calls
+        waiting += [(f"{path},{i}" if path else str(i), calls[i]) for i in reversed(range(len(calls)))]
+
+
+def _number(text: str | None) -> int | None:
+    return None if text is None else int(text, 16)
+
+
+def eth_flatten_traces(traces: DataFrame) -> DataFrame:
     """One row per call frame of nested call traces.
 
     ``traces`` has ``block_number, transaction_hash, transaction_index`` and
-    ``trace`` (JSON of the root frame, child frames in ``calls``). A struct
-    cannot nest itself, so children stay JSON text and one level is
-    expanded per round until none remain. Each frame gets its path
-    ``trace_address`` (child positions, comma-separated; empty at the root),
-    ``subtraces`` (its child count), ``status`` (0 when it failed) and
-    ``trace_id``.
+    ``trace``, the JSON of the outer frame with the frames it called in
+    ``calls``. A frame's ``trace_address`` is its path (positions from 0,
+    comma-separated; empty for the outer frame) and ``subtraces`` the number of
+    frames it called; ``status`` is 0 when it failed. ``value`` is exact decimal text, as a
+    call that fails can name any 256-bit amount. Addresses are in lower case. A NULL trace has no frames.
+
+    No SQL type can nest itself, so each trace is walked in Python where it is read: one
+    pass whatever its depth, and only repeated rows are shuffled out before.
     """
-    schema = _frame_schema()
-    keys = ["block_number", "transaction_hash", "transaction_index"]
-    level = traces.select(*keys, F.array().cast("array<int>").alias("path"), F.col("trace").alias("json"))
-    out = None
-    for _ in range(max_depth):
-        parsed = level.select(*keys, "path", F.from_json("json", schema).alias("f"))
-        frames = parsed.select(
-            *keys,
-            F.col("f.from_address"), F.col("f.to_address"), F.col("f.value"), F.col("f.input"), F.col("f.output"),
-            F.col("f.trace_type"), F.col("f.call_type"), F.col("f.reward_type"), F.col("f.gas"), F.col("f.gas_used"),
-            F.coalesce(F.size("f.calls"), F.lit(0)).cast("long").alias("subtraces"),
-            F.array_join(F.transform("path", lambda x: x.cast("string")), ",").alias("trace_address"),
-            F.col("f.error"),
-            F.when(F.col("f.error").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("status"),
-        ).withColumn(
-            "trace_id",
-            F.concat_ws("_", F.coalesce("trace_type", F.lit("call")), "transaction_hash", "trace_address"),
-        )
-        out = frames if out is None else out.unionByName(frames)
-        children = parsed.select(*keys, "path", F.posexplode("f.calls").alias("pos", "json")).select(
-            *keys, F.concat("path", F.array(F.col("pos").cast("int"))).alias("path"), "json"
-        )
-        if children.isEmpty():
-            return out
-        level = children.checkpoint(eager=True)
-    raise RuntimeError(f"call traces nest deeper than {max_depth} levels")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for block, tx, index, trace in zip(*(c.to_pylist() for c in batch.columns)):
+                for path, frame, calls in _frames(trace):
+                    kind, call = FRAME_TYPES.get(str(frame.get("type")).upper(), (None, None))
+                    source, target, error = frame.get("from"), frame.get("to"), frame.get("error")
+                    value = _number(frame.get("value"))
+                    rows.append((
+                        block, tx, index, path, kind, call, source and source.lower(), target and target.lower(),
+                        None if value is None else str(value), frame.get("input"), frame.get("output"),
+                        _number(frame.get("gas")), _number(frame.get("gasUsed")), len(calls), error, int(error is None),
+                        "_".join([kind or "call", tx or "", path]),
+                    ))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+
+    arrow = to_arrow_schema(T.StructType.fromDDL(FRAMES))
+    once = traces.dropDuplicates(["transaction_hash"])
+    return once.select("block_number", "transaction_hash", "transaction_index", "trace").mapInArrow(walk, FRAMES)

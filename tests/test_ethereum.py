@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 
 from chainlens.operators import ethereum
+from chainlens.plans import ethereum as plans
 from chainlens.sources import readers, sinks
+from chainlens.sources.tables import read_table
+from tests.compare import canon_rows
 
 TRANSFER = ethereum.TRANSFER_TOPIC
 APPROVAL = "0x8c5be1e5ebec7d5bd14c4b76ea0e8cae9eaf3d4d3dd2cbf0eb2c1d6f3bd50a3b"
@@ -37,27 +40,35 @@ def test_token_transfers(spark):
     assert (got[2]["token_address"], got[2]["value"]) == ("nft", "7")
 
 
-def _frame(to, calls=(), error=None):
-    return json.dumps({"from_address": "f", "to_address": to, "trace_type": "call", "error": error, "calls": [_frame_text(c) for c in calls]})
+def _recursive(frame, path=()):
+    calls = frame.get("calls") or []
+    yield ",".join(map(str, path)), frame.get("to"), len(calls), int("error" not in frame)
+    for i, call in enumerate(calls):
+        yield from _recursive(call, path + (i,))
 
 
-def _frame_text(c):
-    return _frame(*c) if isinstance(c, tuple) else c
+def _flattened(spark, *traces):
+    rows = [(1, f"tx{i}", i, t) for i, t in enumerate(traces)]
+    schema = "block_number long, transaction_hash string, transaction_index long, trace string"
+    df = spark.createDataFrame(rows, schema)
+    return ethereum.eth_flatten_traces(df.union(df)).collect()
 
 
-def _python_flatten(text, path=()):
-    f = json.loads(text)
-    yield ",".join(map(str, path)), f["to_address"], len(f["calls"]), 0 if f["error"] else 1
-    for i, c in enumerate(f["calls"]):
-        yield from _python_flatten(c, path + (i,))
+def test_flatten_traces_matches_recursion(spark):
+    # Traces made up for the test.
+    inner = {"type": "CREATE2", "value": "0x" + "f" * 64, "error": "reverted", "calls": []}
+    trace = {"type": "CALL", "to": "0xa", "gas": "0x5208", "calls": [{"type": "STATICCALL", "to": "0xb", "calls": [inner, {"type": "SELFDESTRUCT"}]}, {"type": "CALL", "to": "0xc"}]}
+    got = _flattened(spark, json.dumps(trace), None)
+    assert sorted((r["trace_address"], r["to_address"], r["subtraces"], r["status"]) for r in got) == sorted(_recursive(trace))
+    frames = {r["trace_address"]: r for r in got}
+    assert (frames[""]["gas"], frames["0"]["call_type"]) == (21000, "staticcall")
+    assert (frames["0,0"]["trace_type"], frames["0,0"]["value"]) == ("create", str(2**256 - 1))
 
 
-def test_flatten_traces_matches_recursion(spark):
-    deep = ("d0", [("d1", [("d2", [("d3", [])])])])
-    trace = _frame("root", [("a", [("a0", []), ("a1", [], "reverted")]), deep, ("b", [])])
-    df = spark.createDataFrame([(1, "tx", 0, trace)], "block_number long, transaction_hash string, transaction_index long, trace string")
-    got = sorted((r["trace_address"], r["to_address"], r["subtraces"], r["status"]) for r in ethereum.eth_flatten_traces(df).collect())
-    assert got == sorted(_python_flatten(trace))
+def test_flatten_traces_has_no_depth_limit(spark):
+    levels = 1_500
+    trace = '{"type":"CALL","calls":[' * levels + '{"type":"CALL"}' + "]}" * levels
+    assert len(_flattened(spark, trace)) == levels + 1
 
 
 def test_csv_export_round_trip(spark, tmp_path):
@@ -73,6 +84,14 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert int(got["0xbb"]["total_supply_decimal"]) == 12
 
 
+def test_blocks_and_tokens_keep_reported_values(spark, root):
+    tokens = read_table(spark, root, "eth_tokens")
+    loaded = plans.eth_load_tokens(spark, root)
+    assert canon_rows(loaded.drop("total_supply_decimal").collect()) == canon_rows(tokens.distinct().collect())
+    blocks = read_table(spark, root, "eth_blocks")
+    assert canon_rows(plans.eth_load_blocks(spark, root).collect()) == canon_rows(blocks.distinct().collect())
+
+
 def test_publish_switches_whole_versions(spark, tmp_path):
     root = str(tmp_path / "pub")
     a = spark.createDataFrame([(1,)], "x int")
