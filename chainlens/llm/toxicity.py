@@ -16,10 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.rows import map_rows
+from chainlens.session import staged
 
 BITS = 20
 #: Lengths of the n-grams.
@@ -59,19 +62,17 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[known].sum() + self.bias, -30, 30))))
 
 
-def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, n: int) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression with an L2 penalty; both labels weigh the same in the bias."""
-    weights, bias = np.zeros(n), 0.0
-    seen, seen_bias = np.full(n, 1e-6), 1e-6
-    for _ in range(400):
-        scores = np.bincount(rows, weights=weights[columns] * values, minlength=len(labels)) + bias
-        error = 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - labels
-        slope = np.bincount(columns, weights=error[rows] * values, minlength=n) + weights
-        seen += slope**2
-        seen_bias += error.sum() ** 2
-        weights -= 0.15 * slope / np.sqrt(seen)
-        bias -= 0.5 * error.sum() / np.sqrt(seen_bias)
-    return weights, bias
+def _telling(totals: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
+    """``bucket, ratio`` of the features that one label's texts hold clearly more often, by bucket.
+
+    ``ratio`` is the naive Bayes log-count ratio. There is one row per bucket at most, whatever the data.
+    """
+    p, q = F.col("toxic"), F.col("clean")
+    both = (p + q) / (n_clean + n_toxic)
+    z = (p / n_toxic - q / n_clean) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean) + 1e-12)
+    ratio = F.log((p + 0.5) / (n_toxic + 1)) - F.log((q + 0.5) / (n_clean + 1))
+    telling = ((z > MIN_Z) & (p >= MIN_TEXTS)) | ((z < -MIN_Z) & (q >= MIN_TEXTS))
+    return totals.filter(telling).select("bucket", ratio.alias("ratio")).orderBy("bucket")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
@@ -81,15 +82,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -
     id. Null ids and labels are left out. Without texts of both kinds the model
     knows no feature and gives every text the share of toxic ones.
     """
-    spark = docs.sparkSession
     ids = labels.filter("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    chosen = [
-        (r["doc_id"], label)
-        for label in (0, 1)
-        for r in ids.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).collect()
-    ]
-    sample = spark.createDataFrame(chosen, "doc_id long, toxic int")
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # 2 * max_rows rows at most
+    clean, toxic = (
+        ids.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for label in (0, 1)
+    )
+    sample = staged(clean.unionByName(toxic), "labels-chosen")  # 2 * max_rows rows at most
+    texts = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled-texts")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         counts = np.zeros((2, 1 << BITS), np.int64)
@@ -101,39 +99,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -
         held = np.flatnonzero(counts.sum(0))
         yield [(-1, *n), *zip(held.tolist(), *counts[:, held].tolist())]
 
-    totals = map_rows(texts, "bucket int, clean long, toxic long", counted).groupBy("bucket").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    )
-    # One row per bucket at most, and only those that more than a text or two share.
-    table = totals.filter((F.col("clean") + F.col("toxic") >= MIN_TEXTS) | (F.col("bucket") == -1)).toArrow().to_pandas()
-    size = table[table.bucket == -1]
-    n_clean, n_toxic = (int(size.clean.sum()), int(size.toxic.sum()))
+    counts = map_rows(texts, "bucket int, clean long, toxic long", counted).groupBy("bucket")
+    totals = staged(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "ngram-texts")
+    n_clean, n_toxic = totals.filter("bucket = -1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("clean", "toxic"))).first()
     weights = np.zeros(1 << BITS)
-    share = (n_toxic + 0.5) / (n_clean + n_toxic + 1)
-    if not n_clean or not n_toxic:
-        return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    table = table[table.bucket >= 0]
-    p, q = table.toxic.to_numpy(float), table.clean.to_numpy(float)
-    both = (p + q) / (n_clean + n_toxic)
-    z = (p / n_toxic - q / n_clean) / np.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean) + 1e-12)
-    telling = ((z > MIN_Z) & (p >= MIN_TEXTS)) | ((z < -MIN_Z) & (q >= MIN_TEXTS))
-    buckets = table.bucket.to_numpy()[telling]
-    ratio = np.log((p + 0.5) / (n_toxic + 1)) - np.log((q + 0.5) / (n_clean + 1))
+    table = _telling(totals.filter("bucket >= 0"), n_clean, n_toxic).toArrow() if n_clean and n_toxic else []
+    if not len(table):
+        return ToxicityModel(weights, float(np.log((n_toxic + 0.5) / (n_clean + 0.5))))
+    buckets, ratios = (c.to_numpy() for c in table.columns)
     column = np.full(1 << BITS, -1, np.int32)
     column[buckets] = np.arange(len(buckets))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        for batch in batches:
-            found = [column[np.unique(ngram_buckets(t))] for t in batch["text"].to_pylist()]
-            yield [(f[f >= 0].tobytes(), toxic) for f, toxic in zip(found, batch["toxic"].to_pylist())]
-
-    rows = map_rows(texts, "features binary, toxic int", features).collect()  # bounded by the sample
-    columns = [np.frombuffer(r["features"], np.int32) for r in rows]
-    index, flat = np.repeat(np.arange(len(rows)), [len(c) for c in columns]), np.concatenate(columns)
-    scaled = ratio[telling]
-    found, bias = _logistic(index, flat, scaled[flat], np.array([r["toxic"] for r in rows], float), len(buckets))
-    weights[buckets] = found * scaled
-    return ToxicityModel(weights, bias)
+    @F.udf(VectorUDT())
+    def features(text):
+        found = column[np.unique(ngram_buckets(text))]
+        found = found[found >= 0]
+        return SparseVector(len(ratios), found, ratios[found])
+
+    rows = texts.select(features("text").alias("features"), F.col("toxic").cast("double").alias("label"))
+    fitted = LogisticRegression(regParam=1 / (n_clean + n_toxic), standardization=False).fit(rows)
+    weights[buckets] = fitted.coefficients.toArray() * ratios
+    return ToxicityModel(weights, fitted.intercept)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
