@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ MAX_ROWS = 4000
 MIN_Z, MIN_TEXTS = 3.0, 3
 
 
-def ngram_buckets(text: str | None) -> np.ndarray:
-    """The bucket of every character n-gram of a text, in any order, repeats included."""
+def ngram_buckets(text: str | None, known: np.ndarray | None = None) -> np.ndarray:
+    """The buckets of a text's character n-grams, each once; with ``known`` only those that it marks."""
     chars = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     chars = chars * np.uint64(0x9E3779B97F4A7C15)
     rolling, found = np.zeros(len(chars), np.uint64), []
@@ -44,8 +45,9 @@ def ngram_buckets(text: str | None) -> np.ndarray:
         rolling = rolling[: len(chars) - n + 1] * np.uint64(0x100000001B3) + chars[n - 1 :]
         if n >= SHORTEST:
             mixed = (rolling ^ (rolling >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            found.append((mixed >> np.uint64(64 - BITS)).astype(np.int32))
-    return np.concatenate(found) if found else np.empty(0, np.int32)
+            buckets = (mixed >> np.uint64(64 - BITS)).view(np.int64)
+            found.append(buckets if known is None else buckets[known.take(buckets)])
+    return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 
 @dataclass
@@ -55,11 +57,15 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def known(self) -> np.ndarray:
+        """Marks the buckets that have a weight; small enough to stay in a processor's cache."""
+        return self.weights != 0
+
     def score(self, text: str | None) -> float:
         """The estimated probability that a text is toxic."""
-        buckets = ngram_buckets(text)
-        known = np.unique(buckets[self.weights[buckets] != 0])
-        return float(1 / (1 + np.exp(-np.clip(self.weights[known].sum() + self.bias, -30, 30))))
+        total = self.weights[ngram_buckets(text, self.known)].sum() + self.bias
+        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
 def _telling(totals: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
@@ -94,7 +100,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -
         n = [0, 0]
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                counts[toxic][np.unique(ngram_buckets(text))] += 1
+                counts[toxic][ngram_buckets(text)] += 1
                 n[toxic] += 1
         held = np.flatnonzero(counts.sum(0))
         yield [(-1, *n), *zip(held.tolist(), *counts[:, held].tolist())]
@@ -112,7 +118,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -
 
     @F.udf(VectorUDT())
     def features(text):
-        found = column[np.unique(ngram_buckets(text))]
+        found = column[ngram_buckets(text)]
         found = found[found >= 0]
         return SparseVector(len(ratios), found, ratios[found])
 
