@@ -18,11 +18,8 @@ from pyspark.sql import functions as F
 from chainlens.llm.rows import map_rows, text_key
 from chainlens.session import staged
 
-#: Lines with fewer words recur by chance and always stay.
-MIN_WORDS = 10
 
-
-def _digests(docs: DataFrame, min_words: int) -> DataFrame:
+def _digests(docs: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         for batch in batches:
             rows = []
@@ -30,7 +27,7 @@ def _digests(docs: DataFrame, min_words: int) -> DataFrame:
                 start = 0
                 for line in (text or "").split("\n"):
                     words = line.lower().split()
-                    if len(words) >= min_words:
+                    if words:
                         digest = blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest()
                         rows.append((doc_id, key, start, start + len(line), len(words), digest))
                     start += len(line) + 1
@@ -40,15 +37,16 @@ def _digests(docs: DataFrame, min_words: int) -> DataFrame:
     return map_rows(docs.select("doc_id", text_key().alias("text_key"), "text"), schema, split)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per line of ``docs (doc_id, text)`` that an earlier line repeats.
 
     ``start`` and ``end`` are its character offsets in the original text;
     ``first_doc_id`` and ``first_start`` name the occurrence that stays. A null
     id ranks before all others. Where a whole row is repeated, the repeats'
-    lines count as one occurrence. Null and empty texts have no lines.
+    lines count as one occurrence. Lines of any length count, except blank ones;
+    null and empty texts have no lines.
     """
-    lines = staged(_digests(docs, min_words), "lines")
+    lines = staged(_digests(docs), "lines")
     place = F.struct("doc_id", "text_key", "start")
     groups = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = staged(groups.filter(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"), "repeated")

@@ -123,13 +123,20 @@ def test_repeated_lines_round_trip(spark):
     rows = [(1, f"one\n{shared}\ntwo"), (2, f"{shared.upper()}  \nthree"), (3, f"four\n{shared}"), (4, None), (5, "one")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = repeated_lines.repeated_lines(docs)
-    assert {(r["doc_id"], r["start"], r["first_doc_id"], r["first_start"]) for r in found.collect()} == {(2, 0, 1, 4), (3, 5, 1, 4)}
+    assert {(r["doc_id"], r["start"], r["first_doc_id"], r["first_start"]) for r in found.collect()} == {(2, 0, 1, 4), (3, 5, 1, 4), (5, 0, 1, 0)}
     rest = {r["doc_id"]: r for r in repeated_lines.without_lines(docs, found).collect()}
-    assert {i: r["text"] for i, r in rest.items()} == {1: rows[0][1], 2: "three", 3: "four\n", 4: None, 5: "one"}
+    assert {i: r["text"] for i, r in rest.items()} == {1: rows[0][1], 2: "three", 3: "four\n", 4: None, 5: ""}
     for i, original in rows:
         assert "".join(original[s["start"] : s["end"]] for s in rest[i]["spans"]) == (rest[i]["text"] or "")
 
 
+def test_short_lines_repeat_too(spark):
+    verse = "ka lo mi\n\nne ru\n新しい歌を歌おう"
+    docs = spark.createDataFrame([(1, f"one\n{verse}"), (2, f"{verse}\n\ntwo")], "doc_id long, text string")
+    found = repeated_lines.repeated_lines(docs)
+    assert {(r["doc_id"], r["start"], r["first_start"]) for r in found.collect()} == {(2, 0, 4), (2, 10, 14), (2, 16, 20)}
+
+
 def test_license_notices(spark):
     rows = [
         (1, "Under the GNU General Public License; see the gnu general public license."),
