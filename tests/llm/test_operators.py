@@ -10,6 +10,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -170,6 +171,23 @@ def test_decontamination(spark):
     assert rows.keys() == {1, 2} and (rows[1]["first_word"], rows[1]["n_words"]) == (50, 40)
 
 
+def test_decontamination_finds_every_allowed_substitution(spark):
+    rng = random.Random(8)
+    items, rows = [], []
+    for n in range(1, 16):
+        item = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for changed in combinations(range(n), n // 5):
+            passage = " ".join("other" if i in changed else w for i, w in enumerate(item))
+            rows.append((100 * len(rows) + n, f"{text(rng, 3)} {passage} {text(rng, 3)}"))
+    item = [f"long{i}" for i in range(60)]
+    items.append((60, " ".join(item)))
+    rows.append((100 * len(rows) + 60, " ".join(w if i % 5 else "other" for i, w in enumerate(item))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 100) for i, _ in rows}
+
+
 def test_shards(docs, texts):
     rows = sharding.sharded(docs, shards=7).collect()
     slots = defaultdict(list)
