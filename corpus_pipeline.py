@@ -33,8 +33,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its shingles."""
-    return keep_rows(docs, staged(near_duplicates(docs).filter("not kept"), "near-copies"), "left_anti")
+    """Keep one document of each group linked by four fifths or more of shared shingles."""
+    return keep_rows(docs, staged(near_duplicates(docs, percent=80).filter("not kept"), "near-copies"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

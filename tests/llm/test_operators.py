@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chainlens.llm import (
     decontamination,
     exact_dedup,
@@ -119,6 +120,16 @@ def test_near_duplicates_across_blocks(docs, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()} == whole
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(204)]
+    rows = [(1, " ".join(words))]
+    for doc_id, changes in ((2, 4), (3, 6)):  # 180 of 220 shingles shared, and 170 of 230
+        changed = {20 + 30 * i for i in range(changes)}
+        rows.append((doc_id, " ".join(f"other{doc_id}" if i in changed else w for i, w in enumerate(words))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_repeated_lines_round_trip(spark):
     shared = text(random.Random(1), 12)
     rows = [(1, f"one\n{shared}\ntwo"), (2, f"{shared.upper()}  \nthree"), (3, f"four\n{shared}"), (4, None), (5, "one")]
