@@ -6,7 +6,8 @@ often it occurs in toxic than in other labelled texts. A logistic regression
 then weighs the scaled features.
 
 The model is fitted on a bounded sample of the labelled rows (``max_rows`` of
-each label); scores read every text in full.
+each label), and the bias is then set right for the labels' balance in all of
+them; scores read every text in full.
 """
 
 from __future__ import annotations
@@ -93,6 +94,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -
         ids.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows) for label in (0, 1)
     )
     sample = staged(clean.unionByName(toxic), "labels-chosen")  # 2 * max_rows rows at most
+    held = [F.sum((F.col("toxic") == label).cast("long")) for label in (0, 1)]
+    every, chosen = ids.agg(*held).first(), sample.agg(*held).first()
+    # The sample's odds are the true odds times the ratio of the labels' sampling rates.
+    excess = float(np.log(chosen[1] / every[1]) - np.log(chosen[0] / every[0])) if every[0] and every[1] else 0.0
     texts = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled-texts")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -111,7 +116,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -
     weights = np.zeros(1 << BITS)
     table = _telling(totals.filter("bucket >= 0"), n_clean, n_toxic).toArrow() if n_clean and n_toxic else []
     if not len(table):
-        return ToxicityModel(weights, float(np.log((n_toxic + 0.5) / (n_clean + 0.5))))
+        return ToxicityModel(weights, float(np.log((n_toxic + 0.5) / (n_clean + 0.5))) - excess)
     buckets, ratios = (c.to_numpy() for c in table.columns)
     column = np.full(1 << BITS, -1, np.int32)
     column[buckets] = np.arange(len(buckets))
@@ -125,7 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -
     rows = texts.select(features("text").alias("features"), F.col("toxic").cast("double").alias("label"))
     fitted = LogisticRegression(regParam=1 / (n_clean + n_toxic), standardization=False).fit(rows)
     weights[buckets] = fitted.coefficients.toArray() * ratios
-    return ToxicityModel(weights, fitted.intercept)
+    return ToxicityModel(weights, fitted.intercept - excess)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

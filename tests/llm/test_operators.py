@@ -268,6 +268,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([r["predicted"] == (r["doc_id"] % 3 == 0 and r["doc_id"] < 300) for r in scored]) > 0.95
 
 
+def test_toxicity_does_not_depend_on_the_sample_balance(spark):
+    rng = random.Random(7)
+    rows = [(i, "a plain text" + (" you nitwit" if rng.random() < (0.7 if i % 10 == 0 else 0.1) else "")) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) toxic")
+    for texts in (docs, docs.selectExpr("doc_id", "'same' text")):
+        model = toxicity.fit_toxicity(texts, labels, max_rows=100)
+        assert abs(np.mean([model.score(r["text"]) for r in texts.collect()]) - 0.1) < 0.03
+
+
 PAGE = """<html><head><title>x</title><script>var a="</p>";</script></head><body><header>Site</header><nav><ul><li><a href=1>One</a></ul></nav>
 <div class="cookie-notice">We bake</div><article><h1>Head &amp; {0}</h1><p><b>First</b>  {0}<br><p>Second\n{0}<form>Name</form></article>
 <aside>Side</aside><section class="comments"><article><p>Nice!</article></section><footer>&copy;</footer>"""
