@@ -12,7 +12,7 @@ these few sizes, the fullest combinations are found by dynamic programming and
 used as often as the documents last. The actual documents then take the places of the
 rounded ones, which leaves some room, and the small documents go
 where they fit best. Several numbers of groups are tried, and 0 for best fit
-by exact lengths alone; the fewest sequences win.
+by exact lengths alone; the fewest sequences win, and grouping wins ties.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from chainlens.llm.tokens import WordEncoder
 from chainlens.session import staged
 
 #: Numbers of size groups to try, and the share of a sequence from which a document is large.
-GROUPS, LARGE = (0, 8, 16, 32, 64), 1 / 8
+GROUPS, LARGE = (8, 16, 32, 64, 0), 1 / 8
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
@@ -168,6 +168,11 @@ def pack_counts(counts: dict[int, int], size: int, groups: int) -> tuple[int, li
     return bins.next, plan
 
 
+def fewest_sequences(counts: dict[int, int], size: int, groups: tuple[int, ...] = GROUPS) -> tuple[int, list[Run]]:
+    """The result of :func:`pack_counts` with the fewest sequences; of equal ones, that of the first number of groups."""
+    return min((pack_counts(counts, size, g) for g in groups), key=lambda x: x[0])
+
+
 def packed(
     docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1, groups: tuple[int, ...] = GROUPS
 ) -> DataFrame:
@@ -180,7 +185,7 @@ def packed(
     """
     pieces = staged(token_pieces(docs, tokenizer, size, end_id), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
-    _, plan = min((pack_counts(counts, size, g) for g in groups), key=lambda x: x[0])
+    _, plan = fewest_sequences(counts, size, groups)
     runs = docs.sparkSession.createDataFrame(
         plan, "of_length int, first long, end long, sequence long, offset long"
     )

@@ -237,6 +237,13 @@ def test_packing_round_trip(docs, texts):
     assert len(sequences) <= 1.03 * sum(r["length"] for r in rows) / 512 + 1
 
 
+def test_grouping_wins_ties():
+    counts = {300: 40, 212: 40}
+    plans = {g: packing.pack_counts(counts, 512, g) for g in packing.GROUPS}
+    assert plans[0][0] == plans[8][0] and plans[0][1] != plans[8][1]
+    assert packing.fewest_sequences(counts, 512) == plans[8]
+
+
 def test_word_encoder_equals_the_tokenizer():
     tokenizer, encoder = Tokenizer.from_file(TOKENIZER), WordEncoder(TOKENIZER)
     for odd in ["It's 12½ ok\u0085 x²", "<|endoftext|> a", "ΣΑΣ ΟΔΟΣ", "İstanbul éa ﬁ", "a\x1cb 日本語 ١٢", "'S DON'T", " \n ", ""]:
