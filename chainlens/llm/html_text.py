@@ -59,6 +59,8 @@ FRAME_WORDS = re.compile(
     r"|nav\w*|breadcrumbs?|footer|site-?header|masthead|comments?|respond|repl(?:y|ies)|share|social|related|popup|modal)(?:$|[\s_-])",
     re.I,
 )
+#: Of these, the words of lists that hold articles of their own.
+LIST_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|respond|repl(?:y|ies)|related|promo\w*|sponsor\w*)(?:$|[\s_-])", re.I)
 #: A text that so many pages of a host share outside their articles is part of the template.
 TEMPLATE_PAGES = 3
 
@@ -158,29 +160,62 @@ def expression(node: list, pages: int | None = None) -> str:
     return "".join(parts)
 
 
-def content_slots(wrapper: list) -> dict[str, bool]:
-    """The slots that can hold main text, by path; true for those within an article or main element."""
-    slots: dict[str, bool] = {}
+def _holds(node: list, *tags: str) -> bool:
+    """Whether an element with one of the tags lies within a wrapper's node."""
+    return any(name.partition(".")[0] in tags or _holds(child, *tags) for name, child in node[3].items())
 
-    def walk(node: list, path: tuple[str, ...], article: bool) -> None:
+
+def _differs(node: list, paragraph: bool = False) -> bool:
+    """Whether paragraphs within a wrapper's node differ between pages."""
+    return any(
+        paragraph and child[2] is None if name == "#" else _differs(child, name.partition(".")[0] == "p")
+        for name, child in node[3].items()
+    )
+
+
+def content_slots(wrapper: list) -> dict[str, int]:
+    """The slots that can hold main text, by path.
+
+    2 stands for those within an article or main element and 1 for others. 0 is for text that
+    counts only on pages without any other: articles within a frame, such as comments, and paragraphs of a form.
+    """
+    slots: dict[str, int] = {}
+
+    def framed(name: str, node: list, article: bool) -> bool:
+        tag, _, names = name.partition(".")
+        if tag in ("html", "body", "main", "article") or _holds(node, "main"):
+            return False
+        if tag == "form" and not article and _differs(node):
+            return False
+        if tag in FRAME_TAGS or tag == "header" and not article:
+            return tag not in ("form", "header") or not _holds(node, "article")
+        # A layout's name, such as "no-sidebar", says nothing about the article within.
+        return bool(FRAME_WORDS.search(names)) and (bool(LIST_WORDS.search(names)) or not _holds(node, "article"))
+
+    def walk(node: list, path: tuple[str, ...], article: bool, frame: str) -> None:
         for name, child in node[3].items():
-            tag, _, names = name.partition(".")
+            tag = name.partition(".")[0]
             if name in ("#", "@"):
                 template = child[2] is not None and child[1] >= TEMPLATE_PAGES
                 if article or name == "#" and not template:
-                    slots["/".join((*path, name))] = article
-            elif tag not in FRAME_TAGS and not FRAME_WORDS.search(names) and (article or tag != "header"):
-                walk(child, (*path, name), article or tag in ("article", "main"))
-
-    walk(wrapper, (), False)
+                    if not frame:
+                        slots["/".join((*path, name))] = 1 + article
+                    elif article or frame == "form" and path[-1].partition(".")[0] == "p":
+                        slots["/".join((*path, name))] = 0
+            elif frame or not framed(name, child, article):
+                walk(child, (*path, name), article or tag in ("article", "main"), frame)
+            elif tag == "form" or _holds(child, "article"):
+                walk(child, (*path, name), False, tag)
+
+    walk(wrapper, (), False, "")
     return slots
 
 
-def main_text(html: str | None, slots: dict[str, bool]) -> str:
-    """The blocks of a page that lie in content slots; those in an article, if there are any."""
-    found = [(slots.get("/".join((*path, "@" if links else "#"))), text) for path, text, links in blocks(html)]
-    article = any(kind for kind, _ in found)
-    return "\n".join(text for kind, text in found if kind is not None and kind >= article)
+def main_text(html: str | None, slots: dict[str, int]) -> str:
+    """The blocks of a page that lie in content slots, of the highest kind that it has."""
+    found = [(slots.get("/".join((*path, "@" if links else "#")), -1), text) for path, text, links in blocks(html)]
+    best = max((kind for kind, _ in found), default=-1)
+    return "\n".join(text for kind, text in found if kind == best >= 0)
 
 
 def _aligned(wrappers: DataFrame) -> DataFrame:
@@ -230,7 +265,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     wrappers = staged(host_wrappers(hosted), "wrappers").withColumnRenamed("host", "of_host")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        slots: dict[str, dict[str, bool]] = {}
+        slots: dict[str, dict[str, int]] = {}
         for batch in batches:
             rows = []
             for page_id, url, html, wrapper in zip(*(c.to_pylist() for c in batch.columns)):

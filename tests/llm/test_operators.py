@@ -10,6 +10,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -298,6 +299,27 @@ def test_page_texts(spark):
     assert found[9]["text"] == "" and found[10]["text"] == "Plain <text>" and found[10]["n_chars"] == 12
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single no-sidebar"><nav>Menu</nav><p>Text {0}</p></body>',
+        '<body><form id="page"><div class="menu">Menu</div><div><p>Text {0}</p></div></form><div>Imprint</div></body>',
+        '<body><div class="with-sidebar"><article class="post category-social"><p>Text {0}</p></article><div class="sidebar">Side</div></div></body>',
+        '<body><div class="has-comments"><main><p>Text {0}</p></main></div></body>',
+        '<body><div><p>Text {0}</p></div><div class="comments"><article><p>Nice {0}</p></article></div></body>',
+    ],
+)
+def test_frame_words_around_the_article(page):
+    pages = [page.format(i) for i in range(4)]
+    slots = html_text.content_slots(reduce(html_text.align, map(html_text.page_wrapper, pages)))
+    assert [html_text.main_text(p, slots) for p in pages] == [f"Text {i}" for i in range(4)]
+
+
+def test_a_single_page_within_a_form():
+    page = "<body><form><p>Text</p></form></body>"
+    assert html_text.main_text(page, html_text.content_slots(html_text.page_wrapper(page))) == "Text"
+
+
 def test_wrapper_of_aligned_pages():
     one, two = "<p>a<p>b<hr><div>x</div>", "<p>a<div>x</div>"
     wrapper = html_text.align(html_text.page_wrapper(one), html_text.page_wrapper(two))
