@@ -35,6 +35,8 @@ _MARKUP = re.compile(
     re.I | re.S,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Parts of names with digits, such as a page's number in "post-123"; they are alike in a wrapper.
+_NUMBERED = re.compile(r"[^\s_-]*\d[^\s_-]*")
 
 #: Elements within a line of text.
 INLINE = frozenset(
@@ -113,7 +115,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, bool]]:
                     stack.pop()
                 close(*ENDED_BY.get(tag, (set(), {"html"})))
                 names = " ".join(filter(None, (x for found_names in _NAMED.findall(m[4]) for x in found_names)))
-                stack.append(f"{tag}.{names}" if names else tag)
+                stack.append(f"{tag}.{_NUMBERED.sub('0', names)}" if names else tag)
     add(html[at:])
     end_block()
     return found

@@ -315,6 +315,13 @@ def test_frame_words_around_the_article(page):
     assert [html_text.main_text(p, slots) for p in pages] == [f"Text {i}" for i in range(4)]
 
 
+def test_wrappers_do_not_grow_with_numbered_ids():
+    pages = [f'<div id="post-{i}" class="post p{i:x}0"><p>Text {i}</p></div>' for i in range(50)]
+    wrapper = reduce(html_text.align, map(html_text.page_wrapper, pages))
+    assert len(wrapper[3]) == 1
+    assert html_text.main_text(pages[7], html_text.content_slots(wrapper)) == "Text 7"
+
+
 def test_a_single_page_within_a_form():
     page = "<body><form><p>Text</p></form></body>"
     assert html_text.main_text(page, html_text.content_slots(html_text.page_wrapper(page))) == "Text"
