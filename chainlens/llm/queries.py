@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm import (
     decontamination,
+    divergence,
     exact_dedup,
     html_text,
     license_notices,
@@ -17,6 +18,7 @@ from chainlens.llm import (
     quality,
     repeated_lines,
     sharding,
+    similar_vectors,
     toxicity,
 )
 from chainlens.sources.tables import read_table
@@ -83,3 +85,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page."""
     return html_text.page_texts(read_table(spark, root, "pages"))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings that point in nearly the same direction, and the one of each group that stays."""
+    return similar_vectors.similar_vectors(read_table(spark, root, "embeddings"), cosine=0.98)
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in the terms they use, and in which."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
