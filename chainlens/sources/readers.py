@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from chainlens.sources import schemas
 
 
+#: How the exporters write CSV: a header line, quotes doubled within quoted fields, which may hold line breaks.
+CSV_EXPORT = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+
+
 def read_json_lines(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") -> DataFrame:
     """Newline-delimited JSON with a declared schema; a bad record fails the read."""
     return spark.read.schema(schema).option("mode", mode).json(path)
@@ -43,14 +47,7 @@ def read_price_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A CSV export whose columns bind by position after a header line."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_EXPORT).csv(path)
 
 
 def read_eth_blocks(spark: SparkSession, path: str) -> DataFrame:
