@@ -15,8 +15,8 @@ from chainlens.llm import (
     license_notices,
     near_dedup,
     packing,
+    passages,
     quality,
-    repeated_lines,
     sharding,
     similar_vectors,
     toxicity,
@@ -67,8 +67,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that repeat one of an earlier document, with their offsets."""
-    return repeated_lines.repeated_lines(read_table(spark, root, "documents")).drop("text_key")
+    """Passages that repeat earlier documents, with their offsets."""
+    return passages.repeated_passages(read_table(spark, root, "documents")).drop("text_key")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import reduce
@@ -25,8 +26,8 @@ from chainlens.llm import (
     license_notices,
     near_dedup,
     packing,
+    passages,
     quality,
-    repeated_lines,
     sharding,
     toxicity,
 )
@@ -64,7 +65,7 @@ OPERATORS = [
     license_notices.license_notices,
     exact_dedup.exact_duplicates,
     near_dedup.near_duplicates,
-    repeated_lines.repeated_lines,
+    passages.repeated_passages,
     sharding.sharded,
     lambda d: packing.packed(d, TOKENIZER),
     lambda d: quality.quality(d, d.select("doc_id")),
@@ -131,23 +132,51 @@ def test_pipeline_drops_copies_from_four_fifths_on(spark):
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
 
 
-def test_repeated_lines_round_trip(spark):
+def test_repeated_passages_round_trip(spark):
     shared = text(random.Random(1), 12)
     rows = [(1, f"one\n{shared}\ntwo"), (2, f"{shared.upper()}  \nthree"), (3, f"four\n{shared}"), (4, None), (5, "one")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = repeated_lines.repeated_lines(docs)
+    found = passages.repeated_passages(docs, min_words=1)
     assert {(r["doc_id"], r["start"], r["first_doc_id"], r["first_start"]) for r in found.collect()} == {(2, 0, 1, 4), (3, 5, 1, 4), (5, 0, 1, 0)}
-    rest = {r["doc_id"]: r for r in repeated_lines.without_lines(docs, found).collect()}
+    rest = {r["doc_id"]: r for r in passages.without_passages(docs, found).collect()}
     assert {i: r["text"] for i, r in rest.items()} == {1: rows[0][1], 2: "three", 3: "four\n", 4: None, 5: ""}
     for i, original in rows:
         assert "".join(original[s["start"] : s["end"]] for s in rest[i]["spans"]) == (rest[i]["text"] or "")
 
 
-def test_short_lines_repeat_too(spark):
+def test_short_lines_make_a_passage(spark):
     verse = "ka lo mi\n\nne ru\n新しい歌を歌おう"
-    docs = spark.createDataFrame([(1, f"one\n{verse}"), (2, f"{verse}\n\ntwo")], "doc_id long, text string")
-    found = repeated_lines.repeated_lines(docs)
-    assert {(r["doc_id"], r["start"], r["first_start"]) for r in found.collect()} == {(2, 0, 4), (2, 10, 14), (2, 16, 20)}
+    docs = spark.createDataFrame([(1, f"one\n{verse}"), (2, f"{verse}\n\ntwo"), (3, "three\nka lo mi\nfour")], "doc_id long, text string")
+    found = passages.repeated_passages(docs, min_words=6)
+    assert {(r["doc_id"], r["start"], r["end"], r["first_start"]) for r in found.collect()} == {(2, 0, len(verse) + 2, 4)}
+
+
+def test_passages_of_fifty_words(spark, docs, texts):
+    """Every text that shares 50 words in a row with an earlier one is found, wherever in its lines; no text without 20 such words is."""
+    rng = random.Random(8)
+    line = lambda n: " ".join(w + rng.choice(["", "", "", "", ",", "."]) for w in text(rng, n).split())
+    rows = [(i, line(rng.randint(60, 300))) for i in range(60)]
+    for i in range(60, 120):
+        words = rows[i - 60][1].split()
+        n = rng.choice([5, 15, 50, 60])
+        at = rng.randrange(max(1, len(words) - n))
+        rows.append((i, f"{line(30)} {' '.join(words[at : at + n])} {line(30)}"))
+
+    def seen(n: int) -> set[int]:
+        earlier, again = set(), set()
+        for i, t in rows:
+            words = re.findall(r"\w+", t)
+            runs = {tuple(words[k : k + n]) for k in range(len(words) - n + 1)}
+            if runs & earlier:
+                again.add(i)
+            earlier |= runs
+        return again
+
+    found = {r["doc_id"] for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(seen(50)) > 20 and seen(50) <= found <= seen(20)
+    repeats = {r["doc_id"] for r in passages.repeated_passages(docs, min_words=1).collect()}
+    lines = Counter(t for _, t in set(texts) if t and t.strip())
+    assert None not in repeats and {i for i, t in texts if t and lines[t] > 1 and i is not None and i >= 60} <= repeats
 
 
 def test_license_notices(spark):
