@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions import satoshi_to_usd
+from chainlens.functions import epoch_to_date, satoshi_to_usd
 from chainlens.operators.prices import attach_rate
 
 
@@ -267,3 +267,27 @@ def input_address_rows(txs: DataFrame) -> DataFrame:
 def output_address_rows(txs: DataFrame) -> DataFrame:
     """``tx_hash, address`` for every output entry of distinct ``txs``."""
     return output_entries(txs).select("tx_hash", F.explode("addresses").alias("address"))
+
+
+def daily_activity(blocks: DataFrame, txs: DataFrame, input_rows: DataFrame, output_rows: DataFrame) -> DataFrame:
+    """One row per UTC day with a block: what the chain did, and how many addresses took part or were new.
+
+    ``txs`` and the address rows are those of the ingest, whose ``timestamp`` is the block's. Each address is reduced to its days first,
+    so its first day needs no second look at the rows.
+    """
+    days = distinct_blocks(blocks).groupBy(epoch_to_date("timestamp").alias("day")).agg(F.count("*").alias("blocks"))
+    fee = F.when(~F.col("is_coinbase"), F.col("input_value") - F.col("output_value"))
+    moved = txs.groupBy(epoch_to_date("timestamp").alias("day")).agg(
+        F.count("*").alias("transactions"),
+        F.coalesce(F.sum(fee), F.lit(0)).alias("fee"),
+        F.sum("output_value").alias("output_value"),
+        F.sum("output_usd_value").cast("decimal(30,12)").alias("output_usd_value"),
+    )
+    seen = input_rows.select("address", "timestamp").unionByName(output_rows.select("address", "timestamp"))
+    seen = seen.filter(F.col("address").isNotNull()).select("address", epoch_to_date("timestamp").alias("day")).distinct()
+    first = seen.groupBy("address").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_addresses"))
+    active = seen.groupBy("day").agg(F.count("*").alias("active_addresses"))
+    counts = ["transactions", "fee", "output_value", "output_usd_value", "active_addresses", "new_addresses"]
+    every = days.join(moved, "day", "left").join(active, "day", "left").join(first, "day", "left").na.fill(0, counts)
+    usd = F.coalesce("output_usd_value", F.lit(0)).cast("decimal(30,12)").alias("output_usd_value")
+    return every.select("day", "blocks", "transactions", "fee", "output_value", usd, "active_addresses", "new_addresses")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import clean_categories, english_description, genesis_date
+from chainlens.functions.json_text import is_one_json_value
 
 PROVIDER_COLUMNS = [
     "id", "symbol", "name", "address", "url", "description", "chain", "gecko_id", "cmc_id", "twitter",
@@ -75,14 +76,8 @@ def _micros(c: str) -> F.Column:
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:
-    """Reports whose ``data`` is one JSON value and nothing else; keys may repeat.
-
-    Spark's JSON functions stop after the first value. Inside a list and inside an object,
-    other text behind it would have to begin with ``]`` and with ``}`` to pass, so none does.
-    """
-    listed = F.json_array_length(F.concat(F.lit("["), "data", F.lit("]")))
-    keys = F.json_object_keys(F.concat(F.lit('{"report":'), "data", F.lit("}")))
-    return reports.filter((listed == 1) & (keys == F.array(F.lit("report"))))
+    """Reports whose ``data`` is one JSON value and nothing else."""
+    return reports.filter(is_one_json_value("data"))
 
 
 def pending_scans(protocols: DataFrame, reports: DataFrame, source: str) -> DataFrame:

@@ -398,3 +398,33 @@ def top_balances(summary: DataFrame, k: int = 100) -> DataFrame:
         "btc_balance",
         "usd_balance",
     )
+
+
+def wallet_exposure(flows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per wallet and category of the wallets it dealt with: amounts each way, transactions and counterparties.
+
+    A counterparty of several categories counts in full under each. Only transfers with a labelled wallet are kept; the
+    counts of distinct values are spread over transactions and counterparties, so a hot wallet is no task of its own.
+    """
+    kinds = labels.filter((F.col("category") != "") & F.col("cluster_id").isNotNull())
+    kinds = kinds.select(F.col("cluster_id").alias("other"), "category").distinct()
+    no_satoshi, no_usd = _zero("long"), _zero(USD)
+    satoshi, usd = F.col("in_satoshi"), F.col("in_usd")
+    side = lambda wallet, other, received: F.struct(
+        F.col(wallet).alias("cluster_id"),
+        F.col(other).alias("other"),
+        (satoshi if received else no_satoshi).alias("received_satoshi"),
+        (usd if received else no_usd).alias("received_usd"),
+        (no_satoshi if received else satoshi).alias("sent_satoshi"),
+        (no_usd if received else usd).alias("sent_usd"),
+    )
+    moved = flows.filter(F.col("wallet_out") != F.col("wallet_in"))
+    sides = moved.select("tx_hash", F.inline(F.array(side("wallet_in", "wallet_out", True), side("wallet_out", "wallet_in", False))))
+    return sides.join(kinds, "other").groupBy("cluster_id", "category").agg(
+        F.sum("received_satoshi").alias("received_satoshi"),
+        F.sum("received_usd").cast(USD).alias("received_usd"),
+        F.sum("sent_satoshi").alias("sent_satoshi"),
+        F.sum("sent_usd").cast(USD).alias("sent_usd"),
+        F.count_distinct("tx_hash").alias("transactions"),
+        F.count_distinct("other").alias("counterparties"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.operators import bitcoin, graph, prices, ranges
+from chainlens.operators import bitcoin, graph, prices, ranges, tracing
 from chainlens.plans.inputs import BitcoinInputs
 from chainlens.session import new_work_dir
 from chainlens.sources import sinks
@@ -108,3 +108,14 @@ def address_vertices(spark: SparkSession, root: str) -> DataFrame:
     """One vertex per address with the script type it was first seen with."""
     t = bitcoin.distinct_transactions(read_table(spark, root, "btc_txs"))
     return graph.address_vertices(t)
+
+
+def unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Every output that no transaction has spent."""
+    return tracing.unspent_outputs(bitcoin.distinct_transactions(read_table(spark, root, "btc_txs")))
+
+
+def daily_chain_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks, transactions, fees, value and addresses of each day."""
+    inputs = BitcoinInputs(spark, root)
+    return bitcoin.daily_activity(inputs.blocks, inputs.transactions, inputs.input_rows, inputs.output_rows)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.operators import defi
+from chainlens.operators import defi, eth_accounts
 from chainlens.session import new_work_dir
 from chainlens.sources import sinks
 from chainlens.sources.tables import read_table
@@ -80,3 +80,9 @@ def defi_catalogue_run(spark: SparkSession, root: str, out: str | None = None, v
         results = old.unionByName(defi.append_new_results(old, results))
     tables = {"eth_defi_data_provider": providers, "eth_defi_protocol": protocols, "eth_defi_scan_result": results}
     return sinks.publish_tables(spark, tables, out, version)["eth_defi_protocol"]
+
+
+def defi_protocol_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, users, ether and events of each catalogued protocol."""
+    tables = (read_table(spark, root, n) for n in ("eth_transactions", "eth_receipts", "eth_logs"))
+    return eth_accounts.protocol_usage(defi_ethereum_protocols(spark, root), *tables)

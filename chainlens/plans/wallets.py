@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.operators import bitcoin, clustering, graph, labels, ranges, wallets
+from chainlens.operators import bitcoin, clustering, graph, labels, ranges, tracing, wallets
 from chainlens.plans.inputs import AddressInputs, BitcoinInputs
 from chainlens.session import new_work_dir, staged
 from chainlens.sources import sinks
@@ -171,3 +171,17 @@ def update_clusters(spark: SparkSession, root: str, state: str | None = None) ->
     store = ClusterState(spark, state or new_work_dir(spark, "cluster-state"))
     store.save(0, clustering.cluster_addresses(old_in, old_out))
     return store.fold(1, new_in, new_out)
+
+
+def trace_funds(spark: SparkSession, root: str, category: str = "ransomware") -> DataFrame:
+    """Every wallet that money from wallets reported under ``category`` can have reached."""
+    a = AddressInputs(spark, root)
+    reported = labels.labels_bitcoinabuse(read_table(spark, root, "label_docs")).filter(F.col("category") == category)
+    sources = a.clusters.join(reported.select("address").distinct(), "address").select("cluster_id").distinct()
+    return tracing.reached_wallets(tracing.wallet_payments(a.txs, a.input_rows, a.output_rows, a.clusters), sources)
+
+
+def wallet_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """What each wallet received from and sent to wallets of each label category."""
+    w = WalletInputs(spark, root)
+    return wallets.wallet_exposure(wallets.wallet_flow_edges(w.sending, w.receiving), w.labels())

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from chainlens.functions.json_text import is_one_json_value
 from chainlens.sources import schemas
 
 
@@ -16,9 +18,13 @@ from chainlens.sources import schemas
 CSV_EXPORT = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
 
 
-def read_json_lines(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") -> DataFrame:
-    """Newline-delimited JSON with a declared schema; a bad record fails the read."""
-    return spark.read.schema(schema).option("mode", mode).json(path)
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON lines with a declared schema; a line that isn't one strictly written JSON object fails the read."""
+    strict = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+    row = F.element_at(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(schema), strict), 1)
+    bad = F.raise_error(F.concat(F.lit("not one JSON object: "), F.left("value", F.lit(200))))
+    checked = F.when(is_one_json_value("value") & F.ltrim("value").startswith("{"), row).otherwise(bad)
+    return spark.read.text(path).select(checked.alias("row")).select("row.*")
 
 
 def read_btc_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -45,6 +51,11 @@ def read_price_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_price_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Saved price responses, one to a line, each with its ``fetch_id`` and ``fetched_at``; file names and times don't matter."""
+    return read_json_lines(spark, path, schemas.PRICE_FEED)
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A CSV export whose columns bind by position after a header line."""
     return spark.read.schema(schema).options(**CSV_EXPORT).csv(path)

@@ -8,7 +8,7 @@ from chainlens.operators import defi
 
 # Report texts made up for the test, some deliberately broken.
 VALID = ['{"a":1}', ' {"a":1,"a":2} ', "[]", "3", "null", '"text ] }"', '{"a":{"b":[1,{"c":null}]}}']
-INVALID = [None, "", " ", '{"a":1} trailing text', '{"a":1}] x [', '{"a":1}} x {', '{"a":1},{"b":2}', '{"a":', "plain", '1,"b":2', '{"a" 1}']
+INVALID = [None, "", " ", '{"a":1} trailing text', '{"a":1}] x [', '{"a":1}} x {', '{"a":1},{"b":2}', '{"a":', "plain", '1,"b":2', '{"a" 1}', "{'a': 1}", '{"a":"\t"}']
 
 
 @pytest.mark.parametrize("texts, kept", [(VALID, VALID), (INVALID, [])])
