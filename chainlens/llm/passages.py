@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from struct import unpack
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm.rows import map_rows, text_key
 from chainlens.session import staged
 
-#: A clause with its punctuation and the space after it.
+#: A clause with its punctuation and the space after it, so that the next one begins where it ends.
 CLAUSE = re.compile(r"[^\n.!?,;:。！？，；：]+[\n.!?,;:。！？，；：\s]*")
 
 #: Words that a passage has at least. Half a clause may be lost at either end, so passages of 50 words are found.
@@ -35,17 +37,15 @@ def _clauses(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, key, text in zip(*(c.to_pylist() for c in batch.columns)):
-                n = 0
                 for clause in CLAUSE.finditer(text or ""):
                     words = clause.group().lower().split()
                     if words:
                         plain = " ".join(words)
-                        digest = blake2b(plain.encode("utf-8", "replace"), digest_size=16).digest()
-                        rows.append((doc_id, key, n, *clause.span(), max(len(words), len(plain) // LONG_WORD), digest))
-                        n += 1
+                        digest = unpack("<qq", blake2b(plain.encode("utf-8", "replace"), digest_size=16).digest())
+                        rows.append((doc_id, key, *clause.span(), max(len(words), len(plain) // LONG_WORD), *digest))
             yield rows
 
-    schema = "doc_id long, text_key long, clause int, start int, end int, n_words int, digest binary"
+    schema = "doc_id long, text_key long, start int, end int, n_words int, digest0 long, digest1 long"
     return map_rows(docs.select("doc_id", text_key().alias("text_key"), "text"), schema, split)
 
 
@@ -56,28 +56,30 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``first_doc_id`` and ``first_start`` name the occurrence of its first clause that stays. A null
     id ranks before all others. Where a whole row is repeated, the repeats count as one. Null and empty texts have no passages.
     """
-    clauses = staged(_clauses(docs), "clauses")
-    place = F.struct("doc_id", "text_key", "start")
-    groups = clauses.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = staged(groups.filter(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"), "repeated")
-    later = clauses.join(repeated, "digest").filter(~place.eqNullSafe(F.col("first"))).drop("digest")
-    in_text = Window.partitionBy("doc_id", "text_key").orderBy("clause")
-    once = later.withColumn("before", F.lag("clause").over(in_text)).filter(~F.col("before").eqNullSafe(F.col("clause")))
-    # Clauses in a row have numbers that grow like their rank.
-    runs = once.withColumn("run", F.col("clause") - F.row_number().over(in_text)).groupBy("doc_id", "text_key", "run")
+    clauses, digest = staged(_clauses(docs), "clauses"), ["digest0", "digest1"]
+    groups = clauses.groupBy(*digest).agg(F.min(F.struct("doc_id", "start", "text_key")).alias("first"), F.count("*").alias("n"))
+    first = [F.col(f"first.{c}").alias(f"first_{c}") for c in ("doc_id", "start", "text_key")]
+    repeated = staged(groups.filter("n > 1").select(*digest, *first), "repeated")
+    stays = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in ("doc_id", "start", "text_key")))
+    later = clauses.join(repeated, digest).filter(~stays).drop(*digest, "first_text_key")
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    once = later.withColumn("before", F.lag("start").over(in_text)).filter(~F.col("before").eqNullSafe(F.col("start")))
+    # A passage begins wherever the clause before isn't repeated, and so isn't here.
+    begins = F.when(F.lag("end").over(in_text) == F.col("start"), 0).otherwise(1)
+    runs = once.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_text)).groupBy("doc_id", "text_key", "run")
     passages = runs.agg(
         F.min("start").cast("long").alias("start"),
         F.max("end").cast("long").alias("end"),
         F.sum("n_words").alias("n_words"),
-        F.min(F.struct("clause", "first")).alias("head"),
+        F.min(F.struct("start", "first_doc_id", "first_start")).alias("head"),
     )
     return passages.filter(F.col("n_words") >= min_words).select(
         "doc_id",
         "start",
         "end",
         "n_words",
-        F.col("head.first.doc_id").alias("first_doc_id"),
-        F.col("head.first.start").cast("long").alias("first_start"),
+        "head.first_doc_id",
+        F.col("head.first_start").cast("long").alias("first_start"),
         "text_key",
     )
 
