@@ -10,10 +10,12 @@ Digests are verified by the text's length and by a second, independent hash.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.llm.rows import keep_rows
+from chainlens.llm.rows import keep_rows, text_key
 from chainlens.session import staged
 
 #: Runs at the leaves of the tree, and how many of them meet in one merge.
@@ -81,4 +83,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     repeated = dropped.filter(repeats)
     if repeated.isEmpty():
         return single
-    return single.unionByName(keep_rows(docs, repeated).dropDuplicates(["doc_id", "text"]))
+    # A null text equals an empty one.
+    key = next(name for n in count() if (name := f"same_text_{n}") not in docs.columns)
+    once = keep_rows(docs, repeated).withColumn(key, text_key()).dropDuplicates(["doc_id", key]).drop(key)
+    return single.unionByName(once)

@@ -25,9 +25,9 @@ def keep_rows(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataF
 
     With ``how="left_anti"`` it is the others.
     """
-    named = rows.select(F.col("doc_id").alias("named_id"), F.col("text_key").alias("named_key"))
+    named = rows.select("doc_id", "text_key").alias("named")
     left = docs.alias("docs")
-    same = F.col("docs.doc_id").eqNullSafe(F.col("named_id")) & (text_key("docs.text") == F.col("named_key"))
+    same = F.col("docs.doc_id").eqNullSafe(F.col("named.doc_id")) & (text_key("docs.text") == F.col("named.text_key"))
     # The rows named grow with the documents, so they are never broadcast; hashing them spares sorting the texts.
     return left.join(named.hint("shuffle_hash"), same, how)
 

@@ -360,3 +360,36 @@ def test_wrapper_of_aligned_pages():
     one, two = "<p>a<p>b<hr><div>x</div>", "<p>a<div>x</div>"
     wrapper = html_text.align(html_text.page_wrapper(one), html_text.page_wrapper(two))
     assert html_text.expression(wrapper).startswith("(<p>") and wrapper[3]["div"][3]["#"][2] is not None
+
+
+def test_quality_keeps_good_text_of_a_rare_language(spark):
+    """One language has hundreds of trusted documents, another a handful; good text of both stays."""
+    rng = random.Random(11)
+    other = lambda n: " ".join("".join(rng.choices(["øk", "yf", "wåg", "jub", "xi", "qen"], k=rng.randint(1, 3))) for _ in range(n))
+    rows = [(i, text(rng, 80), "common") for i in range(300)] + [(i, other(80), "rare") for i in range(300, 400)]
+    noise = [(i, "".join(rng.choices("0123456789#%&@=", k=400)), rng.choice(["common", "rare"])) for i in range(400, 420)]
+    docs = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string")
+    judged = {r["doc_id"]: r["kept"] for r in quality.quality(docs, docs.filter("doc_id < 250 or doc_id between 300 and 304").select("doc_id")).collect()}
+    for ids in (range(250, 300), range(305, 400)):
+        assert sum(judged[i] for i in ids) >= 0.95 * len(ids)
+    assert sum(judged[i] for i in range(400, 420)) <= 2
+
+
+def test_null_text_equals_an_empty_one(spark):
+    docs = spark.createDataFrame([(3, None, 1), (3, "", 2), (4, "x", 3)], "doc_id long, text string, named_id long")
+    assert sorted(r["doc_id"] for r in exact_dedup.without_copies(docs).collect()) == [3, 4]
+
+
+def test_pipeline_on_odd_rows(spark, texts, tmp_path):
+    """The whole pipeline runs with nulls, repeats and columns named like its own, and on empty tables."""
+    rows = [(i, t, "en", None, i, i, i) for i, t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, named_id long, text_key long")
+    labels = docs.selectExpr("doc_id", "1 quality", "0 toxic").filter("doc_id < 60").distinct()
+    benchmark = spark.createDataFrame([(1, texts[0][1]), (2, None), (3, "the")], "item_id long, text string")
+    for name, n in (("full", 10**6), ("empty", 0)):
+        for table, df in (("documents", docs), ("labels", labels), ("benchmark", benchmark)):
+            df.limit(n).write.parquet(str(tmp_path / name / f"{table}.parquet"))
+    placed = corpus_pipeline.run(spark, str(tmp_path / "full")).collect()
+    ids = {r["doc_id"] for r in placed}
+    assert 93 in ids and 0 not in ids and len(ids) > 40
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
