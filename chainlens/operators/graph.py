@@ -88,14 +88,18 @@ def address_entries(txs: DataFrame, entries: DataFrame | None = None) -> DataFra
     return outs.unionByName(ins)
 
 
-def address_vertices(txs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-    """One vertex per address with the script type of its first appearance:
+def addresses_seen(txs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """``id, address, type, seen`` per address: its script type at its first appearance, and where that is:
     block, transaction position, outputs before inputs, entry position."""
     e = address_entries(txs, entries)
-    first = F.min_by("type", F.struct("block_number", "tx_index", "side", "position", "tx_hash"))
-    return e.groupBy("address").agg(first.alias("type")).select(
-        vertex_id("address", "address").alias("id"), "address", "type"
-    )
+    place = F.struct("block_number", "tx_index", "side", "position", "tx_hash")
+    first = F.min(F.struct(place.alias("seen"), "type")).alias("first")
+    return e.groupBy("address").agg(first).select(vertex_id("address", "address").alias("id"), "address", "first.type", "first.seen")
+
+
+def address_vertices(txs: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """One vertex per address with the script type of its first appearance."""
+    return addresses_seen(txs, entries).drop("seen")
 
 
 def address_transaction_edges(txs: DataFrame, entries: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.llm.decontamination import contaminated
 from chainlens.llm.exact_dedup import without_copies
@@ -20,6 +21,9 @@ from chainlens.llm.rows import keep_rows
 from chainlens.session import staged
 from chainlens.sources.tables import read_table
 
+#: Benchmark items with fewer words occur in ordinary text, so they don't prove a leak.
+MIN_LEAK_WORDS = 8
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is improbable under a model of trusted text."""
@@ -39,7 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain passages of the benchmark."""
-    leaks = contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    telling = benchmark.filter(F.size(F.split(F.trim("text"), r"\s+")) >= MIN_LEAK_WORDS)
+    leaks = contaminated(docs, telling)
     return keep_rows(docs, staged(leaks, "leaks"), "left_anti")
 
 
