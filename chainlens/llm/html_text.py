@@ -63,8 +63,6 @@ FRAME_WORDS = re.compile(
 )
 #: Of these, the words of lists that hold articles of their own.
 LIST_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|respond|repl(?:y|ies)|related|promo\w*|sponsor\w*)(?:$|[\s_-])", re.I)
-#: A text that so many pages of a host share outside their articles is part of the template.
-TEMPLATE_PAGES = 3
 
 
 def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, bool]]:
@@ -122,19 +120,20 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, bool]]:
 
 
 # A wrapper node is [instances, elements that hold one, the text all share ("" if there is none, null if they
-# differ), children by name].
-def _node() -> list:
-    return [0, 0, "", {}]
+# differ), children by name, the page it is from (null if different pages hold it)]. Copies of a page are one page.
+def _node(page: int) -> list:
+    return [0, 0, "", {}, page]
 
 
 def page_wrapper(html: str | None) -> list:
     """The wrapper of a single page: its elements, with recurring siblings folded into one."""
-    root = _node()
+    source = crc32((html or "").encode("utf-8", "replace"))
+    root = _node(source)
     root[0] = 1
     for path, text, links in blocks(html):
         node = root
         for name in (*path, "@" if links else "#"):
-            node = node[3].setdefault(name, _node())
+            node = node[3].setdefault(name, _node(source))
             node[0] += 1
             node[1] = 1
         shared = str(crc32(text.encode("utf-8", "replace")))
@@ -149,7 +148,7 @@ def align(one: list, other: list) -> list:
     children = {name: align(node, other[3][name]) if name in other[3] else node for name, node in one[3].items()}
     for name, node in other[3].items():
         children.setdefault(name, node)
-    return [one[0] + other[0], one[1] + other[1], text, children]
+    return [one[0] + other[0], one[1] + other[1], text, children, one[4] if one[4] == other[4] else None]
 
 
 def expression(node: list, pages: int | None = None) -> str:
@@ -175,11 +174,17 @@ def _differs(node: list, paragraph: bool = False) -> bool:
     )
 
 
+def _prose(node: list) -> bool:
+    """Whether a paragraph within a wrapper's node holds text that is no link."""
+    return any("#" in child[3] if name.partition(".")[0] == "p" else _prose(child) for name, child in node[3].items())
+
+
 def content_slots(wrapper: list) -> dict[str, int]:
     """The slots that can hold main text, by path.
 
-    2 stands for those within an article or main element and 1 for others. 0 is for text that
-    counts only on pages without any other: articles within a frame, such as comments, and paragraphs of a form.
+    3 stands for those within an article or main element and 2 for others. The rest counts only on pages
+    without any other text: 1 for paragraphs that different pages share word for word, 0 for articles
+    within a frame, such as comments, and for paragraphs of a form.
     """
     slots: dict[str, int] = {}
 
@@ -191,6 +196,8 @@ def content_slots(wrapper: list) -> dict[str, int]:
             return False
         if tag in FRAME_TAGS or tag == "header" and not article:
             return tag not in ("form", "header") or not _holds(node, "article")
+        if article and _prose(node):  # A section on related work is no list of related pages.
+            names = re.sub("related", "", names, flags=re.I)
         # A layout's name, such as "no-sidebar", says nothing about the article within.
         return bool(FRAME_WORDS.search(names)) and (bool(LIST_WORDS.search(names)) or not _holds(node, "article"))
 
@@ -198,12 +205,18 @@ def content_slots(wrapper: list) -> dict[str, int]:
         for name, child in node[3].items():
             tag = name.partition(".")[0]
             if name in ("#", "@"):
-                template = child[2] is not None and child[1] >= TEMPLATE_PAGES
-                if article or name == "#" and not template:
-                    if not frame:
-                        slots["/".join((*path, name))] = 1 + article
-                    elif article or frame == "form" and path[-1].partition(".")[0] == "p":
-                        slots["/".join((*path, name))] = 0
+                paragraph = bool(path) and path[-1].partition(".")[0] == "p"
+                template = child[2] is not None and child[4] is None
+                if frame:
+                    kind = 0 if article or frame == "form" and paragraph and name == "#" and not template else None
+                elif article:
+                    kind = 3
+                elif template:
+                    kind = 1 if paragraph and name == "#" else None
+                else:
+                    kind = 2 if paragraph or name == "#" else None
+                if kind is not None:
+                    slots["/".join((*path, name))] = kind
             elif frame or not framed(name, child, article):
                 walk(child, (*path, name), article or tag in ("article", "main"), frame)
             elif tag == "form" or _holds(child, "article"):

@@ -344,6 +344,28 @@ def test_frame_words_around_the_article(page):
     assert [html_text.main_text(p, slots) for p in pages] == [f"Text {i}" for i in range(4)]
 
 
+@pytest.mark.parametrize("copies", [1, 2, 3, 50])
+def test_copies_of_a_page_keep_their_text(copies):
+    page, other = "<body><h1>Head</h1><div>Some <i>text</i></div></body>", "<body><ul><li>Else</li></ul></body>"
+    slots = html_text.content_slots(reduce(html_text.align, map(html_text.page_wrapper, [page] * copies + [other])))
+    assert html_text.main_text(page, slots) == "Head\nSome text"
+
+
+def test_a_paragraph_that_different_pages_share():
+    pages = [f"<title>{i}</title><p>Same</p>" for i in range(5)] + ["<p>Same</p><div>Own</div>"]
+    slots = html_text.content_slots(reduce(html_text.align, map(html_text.page_wrapper, pages)))
+    assert [html_text.main_text(p, slots) for p in pages] == ["Same"] * 5 + ["Own"]
+
+
+def test_prose_under_frame_words_and_linked_paragraphs():
+    page = '<article><p>Text {0}</p><section class="related-work"><p>Others {0}</p></section><div class="related"><p><a>More {0}</a></p></div></article>'
+    linked = "<div><p>Text {0}</p><p><a>Source {0}</a></p></div><div><a>Menu {0}</a></div>"
+    for form, expected in ((page, "Text 1\nOthers 1"), (linked, "Text 1\nSource 1")):
+        pages = [form.format(i) for i in range(4)]
+        slots = html_text.content_slots(reduce(html_text.align, map(html_text.page_wrapper, pages)))
+        assert html_text.main_text(pages[1], slots) == expected
+
+
 def test_wrappers_do_not_grow_with_numbered_ids():
     pages = [f'<div id="post-{i}" class="post p{i:x}0"><p>Text {i}</p></div>' for i in range(50)]
     wrapper = reduce(html_text.align, map(html_text.page_wrapper, pages))
