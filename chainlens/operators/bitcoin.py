@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from chainlens.functions import epoch_to_date, satoshi_to_usd
 from chainlens.operators.prices import attach_rate
 
+#: Words of 64 bits in the filter of spent transactions. It is broadcast, and holds at most this many rows of two longs.
+FILTER_WORDS = 1 << 20
+
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """One row per block hash; the export repeats some rows identically."""
@@ -51,6 +54,28 @@ def output_entries(txs: DataFrame, *keep: str) -> DataFrame:
     return txs.select(F.col("hash").alias("tx_hash"), *keep, F.inline("outputs"))
 
 
+def spent_transactions(txs: DataFrame, spending: DataFrame) -> DataFrame:
+    """The rows of ``txs`` whose outputs the inputs ``spending`` may spend.
+
+    Every ``spent_tx_hash`` sets one bit of a filter of fixed size, which is
+    broadcast, so other transactions are left out before any shuffle. A few
+    of them pass by chance; a join on the hash must follow.
+    """
+
+    def bit(key: str) -> tuple[F.Column, F.Column]:
+        place = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
+        return F.shiftright(place, 6), (place % 64).cast("int")
+
+    word, at = bit("spent_tx_hash")
+    bits = (
+        spending.filter(F.col("spent_tx_hash").isNotNull())
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at)).alias("_bits"))
+    )
+    word, at = bit("hash")
+    return txs.join(F.broadcast(bits), (word == F.col("_word")) & (F.getbit("_bits", at) == 1), "left_semi")
+
+
 def resolved_input_entries(
     txs: DataFrame, *keep: str, spent_from: DataFrame | None = None, refill: bool = False
 ) -> DataFrame:
@@ -72,7 +97,7 @@ def resolved_input_entries(
     need = ins.filter(fill).select(
         "tx_hash", *keep, "resolved", "index", "spent_tx_hash", "spent_output_index"
     )
-    spent = output_entries(txs if spent_from is None else spent_from).select(
+    spent = output_entries(spent_transactions(txs if spent_from is None else spent_from, need)).select(
         F.col("tx_hash").alias("spent_tx_hash"),
         F.col("index").alias("spent_output_index"),
         "addresses",
@@ -89,9 +114,9 @@ def input_entries(prepared: DataFrame, spent_from: DataFrame | None = None) -> D
     every column the tables derived from inputs need: ``block_number``,
     ``block_time``, ``usd_rate`` and the transaction's position ``tx_index``.
 
-    Filling unresolved inputs explodes and shuffles every output, so a job
-    computes these entries once and passes them to the transaction table,
-    the input rows and the graph.
+    Filling unresolved inputs scans every transaction and shuffles the outputs
+    they spend, so a job computes these entries once and passes them to the
+    transaction table, the input rows and the graph.
     """
     t = prepared.withColumn("tx_index", F.col("index"))
     return resolved_input_entries(
@@ -120,8 +145,8 @@ def resolve_inputs(txs: DataFrame) -> DataFrame:
     with the transaction's derived ``input_value`` and ``fee``. Addresses are
     JSON text so the row stays flat.
     """
-    t = distinct_transactions(txs)
-    entries = resolved_input_entries(t.filter(_unresolved(t)), "output_value", spent_from=t, refill=True)
+    unresolved = distinct_transactions(txs.filter(_unresolved(txs)))
+    entries = resolved_input_entries(unresolved, "output_value", spent_from=distinct_transactions(txs), refill=True)
     totals = derived_input_totals(entries)
     return entries.join(totals, "tx_hash", "left").select(
         "tx_hash",

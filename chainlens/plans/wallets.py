@@ -99,14 +99,20 @@ def wallet_top_balances(spark: SparkSession, root: str, k: int = 100) -> DataFra
     return wallets.top_balances(wallets.wallet_summary(w.clusters, w.sending, w.receiving), k)
 
 
+def _wallet_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels with their wallets, for jobs that need no values."""
+    docs = read_table(spark, root, "label_docs")
+    return labels.labels_with_cluster(labels.all_labels(docs), AddressInputs(spark, root).clusters)
+
+
 def wallet_label_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet, counts of comma pieces of its addresses' labels as JSON."""
-    return wallets.wallet_label_histogram(WalletInputs(spark, root).labels())
+    return wallets.wallet_label_histogram(_wallet_labels(spark, root))
 
 
 def wallet_category_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet, counts of comma pieces of its addresses' categories as JSON."""
-    return wallets.wallet_category_histogram(WalletInputs(spark, root).labels())
+    return wallets.wallet_category_histogram(_wallet_labels(spark, root))
 
 
 WALLET_TABLES = ("btc_address_cluster", "btc_wallet", "btc_wallet_transaction", "btc_wallet_edges", "btc_wallet_vertices", "btc_address_label")

@@ -17,6 +17,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.operators import bitcoin, clustering, graph, labels, prices, risk, wallets
 
@@ -69,6 +70,13 @@ def chain(spark):
     return {"blocks": blocks, "txs": txs, "prepared": prepared, "ins": ins, "outs": outs, "clusters": clusters}
 
 
+def test_only_spent_transactions_pass_the_filter(spark):
+    txs = spark.range(20000).select(F.sha2(F.col("id").cast("string"), 256).alias("hash"), "id")
+    spending = txs.filter("id % 100 = 0").select(F.col("hash").alias("spent_tx_hash")).union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    found = {r["id"] for r in bitcoin.spent_transactions(txs, spending).collect()}
+    assert found >= set(range(0, 20000, 100)) and len(found) < 210
+
+
 def test_flattening(chain):
     assert chain["ins"].count() == 5
     assert chain["outs"].count() == 10
