@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chainlens.sources import schemas
 from chainlens.sources.readers import CSV_EXPORT
-from chainlens.streaming.landing import committed_batch, make_folder, write_batch
+from chainlens.streaming.landing import committed_batch, deep_blocks, make_folder, write_batch
 
 CONFIRMATIONS = 6
 
@@ -88,19 +88,8 @@ class EthereumTables:
 
     def _load_blocks(self, arrived: DataFrame, batch: int) -> None:
         """Store the blocks that are now deep enough; the others go along to the next batch."""
-        pool, number = f"{self.out}/waiting/eth_blocks", F.col("number")
-        before = committed_batch(self.spark, pool, f"{batch - 1:012d}")
-        if before:
-            earlier = self.spark.read.schema(arrived.schema).parquet(before)
-            tip = earlier.agg(F.max(number)).first()[0]
-            # Blocks still waiting are always fewer than the tip's depth in heights.
-            arrived = arrived if tip is None else arrived.unionByName(earlier.filter(number > tip - self.depth))
-        tag = f"{batch:012d}"
-        write_batch(self.spark, arrived, pool, tag)
-        known = self.spark.read.schema(arrived.schema).parquet(committed_batch(self.spark, pool, tag))
-        tip = known.agg(F.max(number)).first()[0]
-        deep = known.filter(number <= F.lit(tip) - self.depth)
-        write_batch(self.spark, deep.withColumn("in_block", F.col("hash")), self._path("eth_blocks"), tag)
+        deep = deep_blocks(self.spark, arrived, f"{self.out}/waiting/eth_blocks", batch, self.depth)
+        write_batch(self.spark, deep.withColumn("in_block", F.col("hash")), self._path("eth_blocks"), f"{batch:012d}")
 
     def _load_released(self, names: tuple[str, ...], released: DataFrame, batch: int) -> None:
         """Read the released rows from their files and append them to their tables."""
