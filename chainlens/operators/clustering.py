@@ -158,3 +158,18 @@ def fold_clusters(previous: DataFrame, new_inputs: DataFrame, new_outputs: DataF
     return base.join(moved, "cluster_id", "left").select(
         "address", F.coalesce("root", "cluster_id").alias("cluster_id")
     )
+
+
+def wallet_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each wallet of the clusters ``before`` in the clusters ``after``, which hold the same addresses and more.
+
+    A wallet is named after one of its addresses, so that address alone leads to the new wallet.
+    """
+    old = before.groupBy(F.col("cluster_id").alias("old_cluster_id")).agg(F.count("*").alias("old_addresses"))
+    heir = after.select(F.col("address").alias("old_cluster_id"), F.col("cluster_id").alias("new_cluster_id"))
+    moved = staged(old.join(heir, "old_cluster_id"), "moved-wallets")
+    merged = moved.groupBy("new_cluster_id").agg(F.count("*").alias("merged_wallets"))
+    sizes = after.groupBy(F.col("cluster_id").alias("new_cluster_id")).agg(F.count("*").alias("new_addresses"))
+    return moved.join(merged.join(sizes, "new_cluster_id"), "new_cluster_id").select(
+        "old_cluster_id", "new_cluster_id", "old_addresses", "new_addresses", "merged_wallets"
+    )

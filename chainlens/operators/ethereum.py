@@ -162,7 +162,7 @@ FRAMES = (
 )
 
 
-def _frames(trace: str | None) -> Iterator[tuple[str, dict, list]]:
+def call_frames(trace: str | None) -> Iterator[tuple[str, dict, list]]:
     """``(path, frame, called frames)`` of every frame, callers before the frames they call."""
     waiting = [("", json.loads(trace))] if trace else []
     while waiting:
@@ -194,7 +194,7 @@ def eth_flatten_traces(traces: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for block, tx, index, trace in zip(*(c.to_pylist() for c in batch.columns)):
-                for path, frame, calls in _frames(trace):
+                for path, frame, calls in call_frames(trace):
                     kind, call = FRAME_TYPES.get(str(frame.get("type")).upper(), (None, None))
                     source, target, error = frame.get("from"), frame.get("to"), frame.get("error")
                     value = _number(frame.get("value"))

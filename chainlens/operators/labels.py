@@ -17,13 +17,8 @@ from chainlens.functions import comma_pieces, darkweb_category, drop_char, quote
 LABEL_COLUMNS = ["address", "label", "category", "source", "timestamp", "note"]
 
 
-def _s(ddl: str) -> str:
-    """A body schema as DDL text, which ``from_json`` takes directly."""
-    return ddl
-
-
 # Partial schemas of the document bodies, one per source.
-DARKWEB = _s(
+DARKWEB = (
     "data STRUCT<timestamp: BIGINT, info: STRUCT<domain: STRING, url: STRING,"
     " cryptocurrency: STRUCT<btc: ARRAY<STRUCT<address: STRING>>>,"
     " domain_info: STRUCT<category: STRUCT<type: STRING>,"
@@ -50,9 +45,13 @@ def dedupe_documents(docs: DataFrame) -> DataFrame:
 
 
 def parsed_documents(docs: DataFrame, index: str, schema: str) -> DataFrame:
-    """Distinct documents of one source index, body parsed as ``d``."""
+    """Distinct documents of one source index, body parsed as ``d``.
+
+    Bodies are parsed where they are read, so that removing repeats shuffles only the fields in ``schema``.
+    """
     src = docs.filter(F.col("source_index") == F.lit(index))
-    return dedupe_documents(src).select("doc_id", F.from_json("body", schema).alias("d"))
+    parsed = src.select("source_index", "doc_id", F.from_json("body", schema).alias("d"))
+    return dedupe_documents(parsed).select("doc_id", "d")
 
 
 def documents_having(parsed: DataFrame, *paths: str, list_field: tuple[str, str] | None = None) -> DataFrame:
@@ -76,10 +75,10 @@ def darkweb_pages(docs: DataFrame) -> DataFrame:
 
 
 # One schema for the bodies of every source, so the document table is
-# scanned, deduplicated and parsed once. The address field is a string in
+# scanned and parsed once. The address field is a string in
 # some sources and a list in others; read as text it keeps the JSON of a
 # list, which is parsed again where a source has one.
-ALL_SOURCES = _s(
+ALL_SOURCES = (
     "timestamp BIGINT,"
     " info STRUCT<url: STRING, tags: STRUCT<cryptocurrency: STRUCT<address: STRUCT<btc: STRING>>,"
     " actor: STRUCT<preferred_username: STRING>>>,"
@@ -220,17 +219,19 @@ EXTRACTORS = {
 
 
 def _explode_labels(docs: DataFrame, sources: list[str], darkweb_source: str = "darkweb") -> DataFrame:
-    """Labels of the distinct documents of ``sources`` in one pass: one scan,
-    one deduplication, one parse, and one explode of per-document arrays."""
-    d = dedupe_documents(docs.filter(F.col("source_index").isin(sources))).select(
-        "source_index", F.from_json("body", ALL_SOURCES).alias("d")
-    )
+    """Labels of the distinct documents of ``sources`` in one pass.
+
+    Documents become their labels where they are read. Those without any are left out, so that removing repeats shuffles
+    labels and not bodies.
+    """
+    d = docs.filter(F.col("source_index").isin(sources)).select("source_index", "doc_id", F.from_json("body", ALL_SOURCES).alias("d"))
     per_doc = None
     for index in sources:
         fn = EXTRACTORS[index]
         rows = fn(F.col("d"), darkweb_source) if index == "darkweb" else fn(F.col("d"))
         per_doc = (F.when(F.col("source_index") == index, rows) if per_doc is None else per_doc.when(F.col("source_index") == index, rows))
-    return d.select(F.inline(per_doc.otherwise(_none()))).select(*LABEL_COLUMNS)
+    labelled = d.select("source_index", "doc_id", per_doc.otherwise(_none()).alias("labels")).filter(F.size("labels") > 0)
+    return dedupe_documents(labelled).select(F.inline("labels")).select(*LABEL_COLUMNS)
 
 
 def labels_darkweb(docs: DataFrame, source: str = "darkweb") -> DataFrame:
@@ -285,8 +286,7 @@ def document_time(docs: DataFrame) -> DataFrame:
 
     The time is ``data.timestamp``, or the top-level one for posts.
     """
-    d = dedupe_documents(docs)
-    return d.select(
+    times = docs.select(
         "source_index",
         "doc_id",
         F.when(
@@ -297,6 +297,7 @@ def document_time(docs: DataFrame) -> DataFrame:
         .cast("long")
         .alias("timestamp"),
     )
+    return dedupe_documents(times)
 
 
 def labels_since(docs: DataFrame, since: int) -> DataFrame:

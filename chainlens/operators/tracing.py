@@ -1,13 +1,14 @@
-"""Follow money through the chain: which coins are left, and where money from known sources can have gone."""
+"""Follow money through the chain: which coins are left, how old they are, and where money from known sources can have gone."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.operators.bitcoin import output_entries
+from chainlens.functions import epoch_to_date, satoshi_to_usd
+from chainlens.operators.bitcoin import distinct_blocks, output_entries
 from chainlens.session import staged
 
 
@@ -33,6 +34,49 @@ def unspent_outputs(txs: DataFrame) -> DataFrame:
     )
 
 
+#: Youngest age in days of each age band; a band ends where the next begins.
+AGE_BANDS = (0, 1, 7, 30, 90, 365, 730)
+
+
+def supply_by_age(blocks: DataFrame, prepared: DataFrame, bands: tuple[int, ...] = AGE_BANDS) -> DataFrame:
+    """Coins left at the end of each UTC day by age: ``day, min_age, coins, satoshi, cost_usd``, one row per day and band.
+
+    ``prepared`` are the priced transactions of :func:`bitcoin.prepare_transactions`. A coin lives from its block's day to the day before the first
+    spend, and costs what it was worth on its own day. Coins are first summed by those two days, which leaves a table that grows with the
+    length of the chain only. Each sum then enters a band and leaves it again, and running totals over the days give the supply.
+    """
+    day = epoch_to_date("block_time")
+    spends = prepared.select(day.alias("spent"), F.inline("inputs")).filter("spent_tx_hash IS NOT NULL AND spent_output_index IS NOT NULL")
+    first = spends.groupBy("spent_tx_hash", "spent_output_index").agg(F.min("spent").alias("spent"))
+    gone = first.groupBy(F.col("spent_tx_hash").alias("hash")).agg(
+        F.map_from_entries(F.collect_list(F.struct("spent_output_index", "spent"))).alias("gone")
+    )
+    coins = prepared.select("hash", day.alias("born"), "usd_rate", "outputs").join(gone, "hash", "left")
+    coins = coins.select("born", "usd_rate", "gone", F.inline("outputs")).filter(~F.col("type").eqNullSafe("nulldata"))
+    lives = coins.select("born", F.col("gone")[F.col("index")].alias("spent"), "value", satoshi_to_usd("value", "usd_rate").alias("usd"))
+    sums = lives.groupBy("born", "spent").agg(F.count("*").alias("coins"), F.sum("value").alias("satoshi"), F.sum("usd").alias("cost_usd"))
+
+    ends = (*bands[1:], None)
+    band = F.explode(F.array(*(F.struct(F.lit(a).alias("min_age"), F.lit(b).cast("int").alias("end")) for a, b in zip(bands, ends))))
+    stays = sums.select("*", band.alias("band")).select(
+        "band.min_age", F.expr("date_add(born, band.min_age)").alias("enters"),
+        F.least("spent", F.expr("date_add(born, band.end)")).alias("leaves"), "coins", "satoshi", "cost_usd",
+    ).filter("leaves IS NULL OR enters < leaves")
+    figures = ("coins", "satoshi", "cost_usd")
+    moves = stays.select("min_age", F.col("enters").alias("day"), *figures).unionByName(
+        stays.filter("leaves IS NOT NULL").select("min_age", F.col("leaves").alias("day"), *((-F.col(c)).alias(c) for c in figures))
+    )
+    moves = moves.groupBy("day", "min_age").agg(*(F.sum(c).alias(c) for c in figures))
+
+    block_day = epoch_to_date("timestamp")
+    span = distinct_blocks(blocks).agg(F.min(block_day).alias("a"), F.max(block_day).alias("b")).filter("a IS NOT NULL")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("day")).select("day", F.explode(F.array(*map(F.lit, bands))).alias("min_age"))
+    so_far = Window.partitionBy("min_age").orderBy("day")
+    types = {"coins": "long", "satoshi": "long", "cost_usd": "decimal(30,12)"}
+    totals = (F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(t).alias(c) for c, t in types.items())
+    return days.join(moves, ["day", "min_age"], "left").select("day", "min_age", *totals)
+
+
 def wallet_payments(txs: DataFrame, input_rows: DataFrame, output_rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """``(payer, payee, at)``: which wallet paid which other wallet, with the transaction's place in the chain.
 

@@ -115,6 +115,12 @@ def unspent_outputs(spark: SparkSession, root: str) -> DataFrame:
     return tracing.unspent_outputs(bitcoin.distinct_transactions(read_table(spark, root, "btc_txs")))
 
 
+def supply_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Coins left at the end of each day, by how long they had lain unspent."""
+    inputs = BitcoinInputs(spark, root)
+    return tracing.supply_by_age(inputs.blocks, inputs.staged)
+
+
 def daily_chain_activity(spark: SparkSession, root: str) -> DataFrame:
     """Blocks, transactions, fees, value and addresses of each day."""
     inputs = BitcoinInputs(spark, root)

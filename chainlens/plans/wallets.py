@@ -155,11 +155,8 @@ def publish_wallet_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "version string, table_name string, row_count bigint")
 
 
-def update_clusters(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Cluster the chain up to the median height, save it as state version 0,
-    fold the later transactions in as version 1 and return that state."""
-    from chainlens.streaming.cluster_state import ClusterState
-
+def _halves(spark: SparkSession, root: str) -> list[tuple[DataFrame, DataFrame]]:
+    """Input and output address rows of the chain up to its median height, and of the rest."""
     a = AddressInputs(spark, root)
     t = a.txs
     median = ranges.lower_median(t, "block_number")
@@ -172,13 +169,27 @@ def update_clusters(spark: SparkSession, root: str, state: str | None = None) ->
         ins = entries.filter(side).select("tx_hash", F.explode("addresses").alias("address"))
         return ins, bitcoin.output_address_rows(t.filter(side))
 
-    old_in, old_out = rows(older)
-    new_in, new_out = rows(~older)
+    return [rows(older), rows(~older)]
+
+
+def update_clusters(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Cluster the chain up to the median height, save it as state version 0,
+    fold the later transactions in as version 1 and return that state."""
+    from chainlens.streaming.cluster_state import ClusterState
+
+    (old_in, old_out), (new_in, new_out) = _halves(spark, root)
     store = ClusterState(spark, state or new_work_dir(spark, "cluster-state"))
     store.save(0, clustering.cluster_addresses(old_in, old_out))
     return store.fold(1, new_in, new_out)
 
 
+def wallet_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the chain's later half did to the wallets of its earlier half: new id, growth and merges."""
+    earlier, later = _halves(spark, root)
+    before = staged(clustering.cluster_addresses(*earlier), "clusters")
+    return clustering.wallet_changes(before, staged(clustering.fold_clusters(before, *later), "clusters"))
+
+
 def trace_funds(spark: SparkSession, root: str, category: str = "ransomware") -> DataFrame:
     """Every wallet that money from wallets reported under ``category`` can have reached."""
     a = AddressInputs(spark, root)

@@ -4,9 +4,9 @@ Each micro-batch lands its raw documents, labels the ones whose
 ``(source_index, doc_id)`` has not been labelled before (whatever their
 timestamp, so late documents are not lost) and appends those labels. Only
 the batch's own documents are parsed; earlier batches are touched through
-their narrow key table alone. After each append the label table is
-published with every wallet id refreshed from the current address clusters.
-A run without new documents refreshes the ids too, as the wallets may have
+their narrow key table alone. Each run ends by publishing the label table
+with every wallet id refreshed from the current address clusters, which are the same for all
+its batches. A run without new documents does so too, as the wallets may have
 changed, and so catches up a run that stopped before publishing.
 """
 
@@ -29,7 +29,6 @@ class LabelStream:
         self.spark = spark
         self.out = out.rstrip("/")
         self.clusters = clusters
-        self.refreshed = False
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -45,7 +44,6 @@ class LabelStream:
         keys = self.spark.read.parquet(batch_paths(self.spark, self.path("labelled_docs"))[tag])
         docs = arrived.join(keys, ["source_index", "doc_id"], "left_semi")
         write_batch(self.spark, labels.all_labels(docs), self.path("label_rows"), tag)
-        self.refresh(tag)
 
     def latest_batch(self) -> str | None:
         tags = list(batch_paths(self.spark, self.path("label_rows")))
@@ -55,9 +53,7 @@ class LabelStream:
         """Publish every appended label with its address's current wallet."""
         rows = read_batches(self.spark, self.path("label_rows"), LABELS)
         table = labels.labels_with_cluster(rows, self.clusters)
-        published = sinks.publish_tables(self.spark, {"btc_address_label": table}, self.path("published"), version)
-        self.refreshed = True
-        return published["btc_address_label"]
+        return sinks.publish_tables(self.spark, {"btc_address_label": table}, self.path("published"), version)["btc_address_label"]
 
     def labels(self) -> DataFrame:
         return sinks.read_published(self.spark, self.path("published"), ["btc_address_label"])["btc_address_label"]
@@ -77,6 +73,6 @@ def label_stream(
     )
     q.awaitTermination()
     latest = s.latest_batch()
-    if latest is not None and not s.refreshed:
+    if latest is not None:
         s.refresh(latest)
     return s

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.wide_sums import digit_pieces, sum_pieces, sum_text
 from chainlens.operators import tracing
+from chainlens.operators.eth_contracts import contract_origins
 from chainlens.operators.ethereum import TRANSFER_TOPIC
 from chainlens.plans import ethereum, oracle, wallets
 from tests.compare import duckdb_rows
@@ -77,6 +78,42 @@ def test_account_flows(spark, tables):
     assert {tuple(map(lambda v: v if isinstance(v, str) else int(v), r)) for r in ethereum.eth_account_flows(spark, tables).collect()} == want
 
 
+def test_contract_origins(spark, tables):
+    made = []
+    for block, index, tx, trace in rows(tables, "eth_traces", "block_number, transaction_index, transaction_hash, trace"):
+
+        def walk(frame: dict) -> None:
+            if frame.get("error") is None:
+                place[0] += 1
+                if frame["type"].upper() in ("CREATE", "CREATE2") and frame.get("to"):
+                    made.append((block, index, place[0], frame["to"].lower(), frame["from"].lower(), tx))
+                for called in frame.get("calls") or []:
+                    walk(called)
+
+        place = [0]
+        walk(json.loads(trace))
+    want = {}
+    for block, _, _, contract, creator, tx in sorted(made):
+        # An earlier creation already has its own origin.
+        origin, generations = want[creator][1:3] if creator in want else (creator, 0)
+        want.setdefault(contract, (creator, origin, generations + 1, block, tx))
+    found = {r[0]: tuple(r)[1:] for r in ethereum.eth_contract_origins(spark, tables).collect()}
+    assert found and found == want
+
+
+def test_long_lines_of_contracts(spark):
+    """Each made-up contract creates the next; calls that failed, and what they did, create nothing."""
+    def trace(source: str, target: str, error: str | None = None) -> str:
+        inner = {"type": "CREATE2", "from": source, "to": target}
+        return json.dumps({"type": "CALL", "from": "0xa", "to": source, "error": error, "calls": [inner]})
+
+    chain = [(n, 0, f"t{n}", trace(f"0xC{n}", f"0xc{n + 1}")) for n in range(11)]
+    chain += [(0, 1, "failed", trace("0xb", "0xc5", "reverted")), (90, 0, "again", trace("0xc11", "0xc0")), (91, 0, "none", None)]
+    traces = spark.createDataFrame(chain, "block_number long, transaction_index int, transaction_hash string, trace string")
+    found = {r["contract"]: (r["origin"], r["generations"]) for r in contract_origins(traces).collect()}
+    assert found == {f"0xc{n}": ("0xc0", n) for n in range(1, 12)} | {"0xc0": ("0xc0", 12)}
+
+
 def test_traced_funds(spark, tables):
     ask = lambda sql: duckdb_rows(tables, oracle.compose(f"-- uses: chain labels\n{sql}"), ["btc_blocks", "btc_txs", "btc_price_feed", "label_docs"])[1]
     payers, payees = defaultdict(set), defaultdict(set)
