@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import labels
 from chainlens.sources import sinks
-from chainlens.streaming.landing import batch_paths, read_batches, write_batch
+from chainlens.streaming.landing import batch_paths, read_arrivals, read_batches, write_batch
 
 DOCS = "doc_id STRING, source_index STRING, body STRING"
 LABELS = "address STRING, label STRING, category STRING, source STRING, timestamp BIGINT, note STRING"
@@ -60,11 +60,11 @@ class LabelStream:
 
 
 def label_stream(
-    spark: SparkSession, src: str, clusters: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, src: str, clusters: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> LabelStream:
     """Label the document files under ``src`` that arrived since the last run."""
     s = LabelStream(spark, out, clusters)
-    stream = spark.readStream.schema(DOCS).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger).load(src)
+    stream = read_arrivals(spark, DOCS, src, fmt, max_files_per_trigger)
     q = (
         stream.writeStream.foreachBatch(s.on_batch)
         .option("checkpointLocation", checkpoint)
