@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators.risk import read_abuse_reports
 from chainlens.sources.schemas import BTC_TRANSACTION
+from chainlens.streaming.landing import read_arrivals
 
 MATCHES = "tx_hash STRING, block_number INT, tx_type STRING, index INT, position INT, address STRING, satoshi BIGINT"
 
@@ -46,10 +47,10 @@ def reported_activity(txs: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def watch_reported_addresses(
-    spark: SparkSession, txs_src: str, reports_src: str, out: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, txs_src: str, reports_src: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read the transaction and report files that arrived since the last run, and return all alerts so far (:func:`alerts`)."""
-    read = lambda schema, src: spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(src)
+    read = lambda schema, src: read_arrivals(spark, schema, src, max_files_per_trigger=max_files_per_trigger)
     found = reported_activity(read(BTC_TRANSACTION, txs_src), read("line_id BIGINT, line STRING", reports_src))
     query = found.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query.start(out).awaitTermination()
