@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators import ethereum
 from chainlens.sources import schemas
-from chainlens.streaming.landing import batch_paths, read_batches, write_batch
+from chainlens.streaming.landing import batch_paths, read_arrivals, read_batches, write_batch
 
 CONFIRMATIONS = 6
 
@@ -112,7 +112,7 @@ class EthereumStream:
 
 
 def ingest_eth_stream(
-    spark: SparkSession, sources: dict[str, str], out: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, sources: dict[str, str], out: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> EthereumStream:
     """Run one ``availableNow`` stream per export table in ``sources``
     (table name to folder), contracts and logs after the transactions."""
@@ -120,7 +120,7 @@ def ingest_eth_stream(
     for name in ("eth_transactions", "eth_receipts", "eth_logs", "eth_contracts"):
         if name not in sources:
             continue
-        stream = spark.readStream.schema(SOURCES[name]).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger).load(sources[name])
+        stream = read_arrivals(spark, SOURCES[name], sources[name], fmt, max_files_per_trigger)
         q = (
             stream.writeStream.foreachBatch(lambda df, bid, n=name: s.on_batch(n, df, bid))
             .option("checkpointLocation", f"{checkpoint}/{name}")
