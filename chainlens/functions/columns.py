@@ -107,3 +107,16 @@ def genesis_date(c: Column | str) -> Column:
 def histogram_json(entries: Column | str) -> Column:
     """Counts ``array<struct<key, count>>`` as a compact JSON object, in order."""
     return F.to_json(F.map_from_entries(_col(entries)))
+
+
+def pack_hash(column: str) -> F.Column:
+    """A hash as bytes, half as long as its hexadecimal text, for shuffles; any other text stays as it is behind a mark of its own."""
+    text = F.col(column)
+    is_hex = text.rlike("^([0-9a-f][0-9a-f])+$")
+    return F.when(is_hex, F.concat(F.lit(b"\x01"), F.unhex(text))).otherwise(F.concat(F.lit(b"\x00"), text.cast("binary")))
+
+
+def unpack_hash(column: str) -> F.Column:
+    """The text that :func:`pack_hash` was given."""
+    rest = F.expr(f"substring({column}, 2)")
+    return F.when(F.expr(f"substring({column}, 1, 1) = X'01'"), F.lower(F.hex(rest))).otherwise(rest.cast("string"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions import USD, epoch_to_date, histogram_json
+from chainlens.functions.columns import pack_hash, unpack_hash
 
 def _zero(kind: str) -> F.Column:
     return F.lit(0).cast(kind)
@@ -74,23 +75,19 @@ def address_tx_pairs(input_rows: DataFrame, output_rows: DataFrame) -> DataFrame
 def wallet_tx_sides(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per (transaction, wallet) on one side: satoshi, USD and row count.
 
-    Rows are first summed per (transaction, address), then mapped to wallets.
-    The hot address still meets the join once per transaction it is in; that
-    key is split by adaptive skew-join handling.
+    Rows meet their wallet first and are then summed, so they are shuffled once for each. A hot address is
+    split by adaptive skew-join handling.
     """
-    per_addr = rows.groupBy("tx_hash", "address", "block_number", "timestamp").agg(
-        F.sum("tx_value").alias("satoshi"),
-        F.sum("usd_value").alias("usd"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
     return (
-        per_addr.join(clusters, "address")
-        .groupBy("tx_hash", "cluster_id", "block_number", "timestamp")
+        rows.select(pack_hash("tx_hash").alias("tx"), "address", "block_number", "timestamp", "tx_value", "usd_value")
+        .join(clusters, "address")
+        .groupBy("tx", "cluster_id", "block_number", "timestamp")
         .agg(
-            F.sum("satoshi").alias("satoshi"),
-            F.sum("usd").cast(USD).alias("usd"),
-            F.sum("n_rows").alias("n_rows"),
+            F.sum("tx_value").alias("satoshi"),
+            F.sum("usd_value").cast(USD).alias("usd"),
+            F.count(F.lit(1)).alias("n_rows"),
         )
+        .select(unpack_hash("tx").alias("tx_hash"), "cluster_id", "block_number", "timestamp", "satoshi", "usd", "n_rows")
     )
 
 
@@ -404,7 +401,7 @@ def wallet_exposure(flows: DataFrame, labels: DataFrame) -> DataFrame:
     """Per wallet and category of the wallets it dealt with: amounts each way, transactions and counterparties.
 
     A counterparty of several categories counts in full under each. Only transfers with a labelled wallet are kept; the
-    counts of distinct values are spread over transactions and counterparties, so a hot wallet is no task of its own.
+    distinct transactions and counterparties are each counted in two steps, so a hot wallet is no task of its own.
     """
     kinds = labels.filter((F.col("category") != "") & F.col("cluster_id").isNotNull())
     kinds = kinds.select(F.col("cluster_id").alias("other"), "category").distinct()
@@ -420,11 +417,18 @@ def wallet_exposure(flows: DataFrame, labels: DataFrame) -> DataFrame:
     )
     moved = flows.filter(F.col("wallet_out") != F.col("wallet_in"))
     sides = moved.select("tx_hash", F.inline(F.array(side("wallet_in", "wallet_out", True), side("wallet_out", "wallet_in", False))))
-    return sides.join(kinds, "other").groupBy("cluster_id", "category").agg(
-        F.sum("received_satoshi").alias("received_satoshi"),
-        F.sum("received_usd").cast(USD).alias("received_usd"),
-        F.sum("sent_satoshi").alias("sent_satoshi"),
-        F.sum("sent_usd").cast(USD).alias("sent_usd"),
-        F.count_distinct("tx_hash").alias("transactions"),
-        F.count_distinct("other").alias("counterparties"),
+    met = sides.join(kinds, "other")
+    amounts = ("received_satoshi", "received_usd", "sent_satoshi", "sent_usd")
+    wallet = ("cluster_id", "category")
+    by_tx = met.groupBy(*wallet, "tx_hash").agg(*(F.sum(c).alias(c) for c in amounts))
+    totals = by_tx.groupBy(*wallet).agg(*(F.sum(c).alias(c) for c in amounts), F.count("tx_hash").alias("transactions"))
+    others = met.select(*wallet, "other").distinct().groupBy(*wallet).agg(F.count("*").alias("counterparties"))
+    return totals.join(others, list(wallet)).select(
+        *wallet,
+        "received_satoshi",
+        F.col("received_usd").cast(USD).alias("received_usd"),
+        "sent_satoshi",
+        F.col("sent_usd").cast(USD).alias("sent_usd"),
+        "transactions",
+        "counterparties",
     )
