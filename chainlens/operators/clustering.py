@@ -3,23 +3,27 @@
 All input addresses of one transaction are taken to share an owner. Linking
 each of them to the transaction's smallest input address gives a star per
 transaction (never all pairs); the wallets are the connected components of
-the union of those stars, closed by alternating large-star and small-star
-rounds (Kiveris et al., "Connected Components in MapReduce and Beyond",
-SoCC 2014). A wallet's id is its smallest address in code-point order, so
-it is stable and changes only when a smaller address joins.
-
-Every minimum is found with a grouped ``min`` (partial aggregation, so a hub
+the union of those stars. They are found by randomised contraction (Bögeholz
+et al., "In-database connected component analysis", ICDE 2020): every node is
+replaced by one of its neighbours until no edge is left, then the replacements
+are followed back. Each step works on what the one before it left, so all of
+them together move a few times the edges, however long the chains are. A wallet's
+id is its smallest address in code-point order, so it is stable and changes
+only when a smaller address joins.
+
+Replacements are found with a grouped ``min`` (partial aggregation, so a hub
 address with millions of neighbours is pre-aggregated on the map side) and
-stored before it is joined back, so both join sides are plain scans and a hot
-key is split by adaptive execution's skew-join handling. Each round's edges
-are written to the shared work folder, so lineage stays one round deep.
+stored before they are joined back, so both join sides are plain scans and a hot
+key is split by adaptive execution's skew-join handling. Each step's edges
+are written to the shared work folder, so lineage stays one step deep.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.columns import pack_hash
 from chainlens.session import staged
 
 
@@ -27,57 +31,36 @@ def co_spend_links(input_rows: DataFrame) -> DataFrame:
     """Distinct ``(address, anchor)``: anchor is the smallest input address of
     a transaction the address spends in. A lone input links to itself.
 
-    ``input_rows`` needs ``tx_hash, address``. The minimum per transaction
-    is a grouped aggregate, stored before it is joined back: both sides of
-    the join are then plain scans, so a transaction holding a large share of
-    all inputs can be split across tasks.
+    ``input_rows`` needs ``tx_hash, address``. A window finds the minimum in one shuffle of the rows. A transaction's rows meet in
+    one task, which can hold them on disk; they came from one row of the export.
     """
-    rows = input_rows.select("tx_hash", "address").filter(F.col("address").isNotNull())
-    anchors = staged(rows.groupBy("tx_hash").agg(F.min("address").alias("anchor")), "anchors")
+    rows = input_rows.select(pack_hash("tx_hash").alias("tx"), "address").filter(F.col("address").isNotNull())
+    anchor = F.min("address").over(Window.partitionBy("tx"))
     # Repeats of an address in one transaction fall out in the final
     # distinct, whose partial aggregation drops them before its shuffle.
-    return rows.join(anchors, "tx_hash").select("address", "anchor").distinct()
+    return rows.select("address", anchor.alias("anchor")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach every larger neighbour of a node to the node's neighbourhood minimum.
+def _representatives(edges: DataFrame, step: int) -> DataFrame:
+    """``(node, root)``: the first of each node and its neighbours, in an order of its own for each step.
 
-    Edges are ``(hi, lo)`` with ``hi > lo``. A node's minimum over itself and
-    its neighbours is its smallest ``lo``, or itself. The minima are stored
-    so that the join with them can split a hub's edges.
+    The first step goes by the nodes themselves, so that a star around its smallest node is done at once. The
+    others go by a hash: of a chain in order, whose nodes would otherwise go one by one, half are left on average.
     """
-    mins = staged(edges.groupBy("hi").agg(F.min("lo").alias("m")), "large-star").withColumnRenamed("hi", "lo")
-    return edges.join(mins, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach a node and its smaller neighbours to the smallest of them."""
-    mins = staged(edges.groupBy("hi").agg(F.min("lo").alias("m")), "small-star")
-    j = edges.join(mins, "hi")
-    leaves = j.filter(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    centres = mins.select("hi", F.col("m").alias("lo"))
-    return leaves.unionByName(centres).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one parent and no parent has one."""
-    roles = edges.select(
-        F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")
-    ).unionByName(edges.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
-    bad = (
-        roles.groupBy("node")
-        .agg(F.sum("up").alias("parents"), F.max("down").alias("is_parent"))
-        .filter((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
-    )
-    return bad.isEmpty()
+    rank = F.lit(0).cast("long") if step == 0 else F.xxhash64(F.lit(step), "other")
+    both = F.array(F.struct(F.col("hi").alias("node"), F.col("lo").alias("other")), F.struct(F.col("lo").alias("node"), F.col("hi").alias("other")))
+    near = edges.select(F.inline(both)).groupBy("node").agg(F.min(F.struct(rank.alias("rank"), "other")).alias("near"))
+    own = F.lit(0).cast("long") if step == 0 else F.xxhash64(F.lit(step), "node")
+    first = F.least(F.col("near"), F.struct(own.alias("rank"), F.col("node").alias("other")))
+    return near.select("node", first["other"].alias("root"))
 
 
 def connected_components(edges: DataFrame, distinct_pairs: bool = False) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(a, b)``.
 
     ``root`` is the smallest node of the component. Isolated nodes are not
-    in an edge list, so callers add them (their root is themselves). Every
-    round moves nodes to smaller parents, so the rounds end by themselves.
+    in an edge list, so callers add them (their root is themselves). The largest node of a component never represents
+    another, so the graph shrinks in every step and the steps end by themselves.
     With ``distinct_pairs`` the caller guarantees that no pair repeats and
     that ``a >= b`` in every row, so the first deduplication (a shuffle of
     every edge) is skipped.
@@ -86,11 +69,23 @@ def connected_components(edges: DataFrame, distinct_pairs: bool = False) -> Data
         F.col("hi") != F.col("lo")
     )
     e = staged(e if distinct_pairs else e.distinct(), "edges")
-    while not _is_star_forest(e):
-        e = staged(_small_star(staged(_large_star(e), "edges")), "edges")
-    return e.select(F.col("hi").alias("node"), F.col("lo").alias("root")).unionByName(
-        e.select(F.col("lo").alias("node"), F.col("lo").alias("root")).distinct()
-    )
+    steps = [staged(_representatives(e, 0), "representatives")]
+    while True:
+        by = {c: steps[-1].select(F.col("node").alias(c), F.col("root").alias(f"new_{c}")) for c in ("hi", "lo")}
+        e = e.join(by["hi"], "hi").join(by["lo"], "lo").filter(F.col("new_hi") != F.col("new_lo"))
+        e = staged(e.select(F.greatest("new_hi", "new_lo").alias("hi"), F.least("new_hi", "new_lo").alias("lo")).distinct(), "edges")
+        if e.isEmpty():
+            break
+        steps.append(staged(_representatives(e, len(steps)), "representatives"))
+
+    found = steps.pop()
+    if not steps:
+        return found
+    while steps:
+        last = found.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        found = staged(steps.pop().join(last, "root", "left").select("node", F.coalesce("last", "root").alias("root")), "components")
+    smallest = staged(found.groupBy("root").agg(F.min("node").alias("smallest")).filter(F.col("root") != F.col("smallest")), "smallest")
+    return found.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def all_address_clusters(input_rows: DataFrame, output_rows: DataFrame, input_clusters: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chainlens.operators import clustering
+from chainlens.session import staged
 
 
 def _union_find(txs):
@@ -78,3 +79,19 @@ def test_fold_equals_full(spark, txs, cut):
     assert got == _union_find(txs)
     again = {r["address"]: r["cluster_id"] for r in clustering.fold_clusters(folded, new_rows, empty).collect()}
     assert again == got
+
+
+def test_steps_store_a_few_times_the_links(spark, monkeypatch):
+    """Long chains need many steps, but each works on what the one before it left."""
+    stored = []
+
+    def counted(df, name):
+        kept = staged(df, name)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(clustering, "staged", counted)
+    links = spark.range(3000).selectExpr("format_string('a%05d', id) AS a", "format_string('a%05d', id + 1) AS b")
+    found = clustering.connected_components(links)
+    assert found.select("root").distinct().collect() == [("a00000",)] and found.count() == 3001
+    assert sum(stored) < 12 * 3000
