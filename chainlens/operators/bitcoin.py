@@ -40,9 +40,30 @@ def confirmed_range(blocks: DataFrame, start: int, end: int, tip: int, depth: in
     return rows.filter((h > F.lit(start)) & (h <= F.lit(min(end, tip - depth))))
 
 
+def _filter_place(hashed: F.Column) -> tuple[F.Column, F.Column]:
+    """The word and the bit in it that stand for a hash in a filter of ``FILTER_WORDS`` words."""
+    place = F.pmod(hashed, F.lit(64 * FILTER_WORDS))
+    return F.shiftright(place, 6), (place % 64).cast("int")
+
+
+def _filter_of(keys: DataFrame, hashed: F.Column) -> DataFrame:
+    """The words ``_word, _bits`` of a filter that has the bit of every row's hash set."""
+    word, at = _filter_place(hashed)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at)).alias("_bits"))
+
+
 def distinct_transactions(txs: DataFrame) -> DataFrame:
-    """One row per transaction hash; repeated rows are identical copies."""
-    return txs.dropDuplicates(["hash"])
+    """One row per transaction hash; repeated rows are identical copies.
+
+    Most exports repeat few transactions, and nested rows are wide. So hashes are counted first, and only rows whose
+    hash may be repeated, by a broadcast filter of fixed size, are shuffled to drop the copies.
+    """
+    repeated = txs.groupBy(F.xxhash64("hash").alias("_key")).agg(F.count("*").alias("n")).filter("n > 1")
+    word, at = _filter_place(F.xxhash64("hash"))
+    marked = txs.withColumn("_at", word).join(F.broadcast(_filter_of(repeated, F.col("_key"))), F.col("_at") == F.col("_word"), "left")
+    again = F.coalesce(F.getbit("_bits", at) == 1, F.lit(False))
+    once, more = marked.filter(~again).select(*txs.columns), marked.filter(again).select(*txs.columns)
+    return once.unionByName(more.dropDuplicates(["hash"]))
 
 
 def _unresolved(*_: DataFrame) -> F.Column:
@@ -61,18 +82,8 @@ def spent_transactions(txs: DataFrame, spending: DataFrame) -> DataFrame:
     broadcast, so other transactions are left out before any shuffle. A few
     of them pass by chance; a join on the hash must follow.
     """
-
-    def bit(key: str) -> tuple[F.Column, F.Column]:
-        place = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
-        return F.shiftright(place, 6), (place % 64).cast("int")
-
-    word, at = bit("spent_tx_hash")
-    bits = (
-        spending.filter(F.col("spent_tx_hash").isNotNull())
-        .groupBy(word.alias("_word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at)).alias("_bits"))
-    )
-    word, at = bit("hash")
+    bits = _filter_of(spending.filter(F.col("spent_tx_hash").isNotNull()), F.xxhash64("spent_tx_hash"))
+    word, at = _filter_place(F.xxhash64("hash"))
     return txs.join(F.broadcast(bits), (word == F.col("_word")) & (F.getbit("_bits", at) == 1), "left_semi")
 
 

@@ -1,9 +1,10 @@
 """Shared, lazily built inputs of the Bitcoin jobs.
 
 Intermediate tables used by several outputs of one job (the priced
-transactions, the flattened rows and the address mapping) are written once
+transactions, the resolved inputs and the address mapping) are written once
 to a folder of that run, so later outputs read them instead of repeating the
-deduplication, flattening and clustering, and no run sees another's rows.
+deduplication, resolution and clustering, and no run sees another's rows.
+Flattening these needs no shuffle, so flat rows are not stored.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class BitcoinInputs:
 
     @cached_property
     def input_rows(self) -> DataFrame:
-        return staged(bitcoin.btc_input_rows(self.staged, entries=self.input_entries), "input-rows")
+        return bitcoin.btc_input_rows(self.staged, entries=self.input_entries)
 
     def chain_graph(self) -> tuple[DataFrame, DataFrame]:
         """Vertex and edge tables of the chain graph."""
@@ -71,7 +72,7 @@ class BitcoinInputs:
 
     @cached_property
     def output_rows(self) -> DataFrame:
-        return staged(bitcoin.btc_output_rows(self.staged), "output-rows")
+        return bitcoin.btc_output_rows(self.staged)
 
     @cached_property
     def clusters(self) -> DataFrame:
@@ -95,7 +96,7 @@ class AddressInputs:
 
     @cached_property
     def output_rows(self) -> DataFrame:
-        return staged(bitcoin.output_address_rows(self.txs), "output-addresses")
+        return bitcoin.output_address_rows(self.txs)
 
     @cached_property
     def clusters(self) -> DataFrame:

@@ -146,7 +146,8 @@ def publish_wallet_tables(spark: SparkSession, root: str) -> DataFrame:
     see after each switch: every table of the live version, with row counts."""
     out = new_work_dir(spark, "wallet-publish")
     w = WalletInputs(spark, root)
-    tables = clustering_tables(w)
+    # Both versions hold the same tables, which are worked out once.
+    tables = {name: staged(table, name) for name, table in clustering_tables(w).items()}
     rows = []
     for version in ("1", "2"):
         live = sinks.publish_tables(spark, tables, out, version)

@@ -109,7 +109,7 @@ def publish_tables(
     previous = current_manifest(spark, root) if carry else None
     folders = dict(previous["tables"]) if previous else {}
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{folder}/{name}")
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{root}/{folder}/{name}")
         folders[name] = f"{folder}/{name}"
     stamp = f"{time.time_ns():020d}"
     fs, final, jvm = _fs(spark, f"{root}/{POINTERS}/{stamp}.json")
