@@ -26,9 +26,9 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str, mo
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, mode: str = "errorifexists") -> None:
-    """Headerless CSV in a fixed column order, with quotes escaped by doubling."""
+    """Headerless CSV in a fixed column order, with quotes escaped by doubling; files are gzipped, as hashes and addresses are long text."""
     cols = columns or df.columns
-    df.select(*cols).write.mode(mode).csv(path, header=False, escape='"', quote='"')
+    df.select(*cols).write.mode(mode).csv(path, header=False, escape='"', quote='"', compression="gzip")
 
 
 def append_table(df: DataFrame, target_schema: T.StructType, path: str) -> None:
@@ -39,18 +39,26 @@ def append_table(df: DataFrame, target_schema: T.StructType, path: str) -> None:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    df.select(*cols).write.mode("append").parquet(path)
+    df.select(*cols).write.mode("append").option("compression", "zstd").parquet(path)
 
 
 def write_graph(vertices: DataFrame, edges: DataFrame, path: str) -> None:
-    """Vertices partitioned by kind, edges by label, plus a JSON document
-    export with ``_key``, ``_from`` and ``_to`` as a graph store loads them."""
-    vertices.write.mode("errorifexists").partitionBy("kind").parquet(f"{path}/vertices")
-    edges.write.mode("errorifexists").partitionBy("label").parquet(f"{path}/edges")
-    vertices.select(F.col("key").alias("_key"), "*").drop("key").write.mode("errorifexists").json(f"{path}/vertices_json")
-    edges.select(F.col("src").alias("_from"), F.col("dst").alias("_to"), "*").drop("src", "dst").write.mode(
-        "errorifexists"
-    ).json(f"{path}/edges_json")
+    """Vertices partitioned by kind, edges by label, plus a gzipped JSON document
+    export with ``_key``, ``_from`` and ``_to`` as a graph store loads them.
+
+    The documents are written from the stored tables, so the graph is worked out once.
+    """
+    stored = []
+    for name, table, part in (("vertices", vertices, "kind"), ("edges", edges, "label")):
+        table.write.mode("errorifexists").option("compression", "zstd").partitionBy(part).parquet(f"{path}/{name}")
+        stored.append(table.sparkSession.read.schema(table.schema).parquet(f"{path}/{name}").select(*table.columns))
+    vertices, edges = stored
+    documents = {
+        "vertices_json": vertices.select(F.col("key").alias("_key"), "*").drop("key"),
+        "edges_json": edges.select(F.col("src").alias("_from"), F.col("dst").alias("_to"), "*").drop("src", "dst"),
+    }
+    for name, rows in documents.items():
+        rows.write.mode("errorifexists").json(f"{path}/{name}", compression="gzip")
 
 
 POINTERS = "_published"

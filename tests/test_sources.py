@@ -113,3 +113,14 @@ def test_graph_writer_keeps_parallel_edges(spark):
     assert [(d["_from"], d["_to"]) for d in docs] == [("btc_transactions/t", "btc_addresses/a")] * 2
     keys = sorted(r["_key"] for r in spark.read.json(f"{out}/vertices_json").collect())
     assert keys == ["a", "t"]
+
+
+def test_graph_is_worked_out_once(spark):
+    """Documents hold the very rows that are stored, also when the graph would come out differently a second time."""
+    vertices = spark.range(3).select(F.uuid().alias("id"), F.lit("address").alias("kind"), F.uuid().alias("key"))
+    edges = spark.range(3).select(F.uuid().alias("src"), F.uuid().alias("dst"), F.lit("outputs_to").alias("label"))
+    out = f"{_scratch()}/graph"
+    sinks.write_graph(vertices, edges, out)
+    for name, key, document_key in (("vertices", "key", "_key"), ("edges", "src", "_from")):
+        stored = {r[key] for r in spark.read.parquet(f"{out}/{name}").collect()}
+        assert {r[document_key] for r in spark.read.json(f"{out}/{name}_json").collect()} == stored
