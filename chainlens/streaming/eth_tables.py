@@ -84,7 +84,16 @@ class EthereumTables:
 
     def _run(self, stream: DataFrame, name: str, each, checkpoint: str) -> None:
         query = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True)
-        query.start().awaitTermination()
+        # Each partition opens and commits state stores of its own in every batch, however few rows they hold. So a new
+        # stream gets no more of them than tasks can run at once; one that goes on keeps the number it began with.
+        conf, key = self.spark.conf, "spark.sql.shuffle.partitions"
+        given = conf.get(key)
+        conf.set(key, str(min(int(given), self.spark.sparkContext.defaultParallelism)))
+        try:
+            running = query.start()
+        finally:
+            conf.set(key, given)
+        running.awaitTermination()
 
     def _load_blocks(self, arrived: DataFrame, batch: int) -> None:
         """Store the blocks that are now deep enough; the others go along to the next batch."""
