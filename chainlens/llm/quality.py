@@ -1,10 +1,11 @@
 """Reject documents that a language model of trusted text finds improbable.
 
-The model is an interpolated modified Kneser-Ney model of character n-grams.
-Characters are folded to 64 symbols, so there are at most ``64 ** 4`` n-grams.
-Their counts over all trusted text are gathered, discounted and joined with
-the totals of their contexts as sharded tables, order by order. A
-document's perplexity follows from the joined shares and back-off weights.
+The model is an interpolated modified Kneser-Ney model of character n-grams. All characters are
+told apart: an n-gram is its UTF-16 units side by side in 64 bits. The counts over all trusted
+text are gathered, discounted and joined with the totals of their contexts as sharded tables, order by
+order. The model holds every n-gram of trusted text or of a document, so it grows with them. Each document's distinct
+n-grams are joined with it. The most used n-grams would be most rows of that join by far, so they
+are broadcast and summed where the text is read; all others are shuffled to their part of the model.
 
 How probable ordinary text is differs between languages. So the limit for each
 language comes from quantiles of its own trusted documents that the model hasn't seen.
@@ -13,7 +14,6 @@ language comes from quantiles of its own trusted documents that the model hasn't
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 from chainlens.llm.rows import map_rows, text_key
 from chainlens.session import staged
 
-SYMBOLS, ORDER = 64, 4
+#: Characters of an n-gram, and the bits of each.
+ORDER, UNIT = 4, 16
+#: Characters of the texts that are counted together.
+BLOCK = 1 << 22
+#: At most this many n-grams are broadcast, in 12 bytes each.
+HEAD = 1 << 19
+#: Parts of a bit that information is counted in.
+PARTS = 1 << 20
 #: A document is rejected beyond the median of trusted documents by this many times the distance to their 99th percentile.
 SLACK = 2.0
 #: Trusted documents of a language that weigh as much as what is usual in its documents and in other languages.
@@ -32,110 +39,128 @@ FEW = 50
 STEADY = 300
 
 
-def _symbol_table() -> np.ndarray:
-    """The symbol of each ASCII character; letters have their own, others share by kind."""
-    table = np.full(128, 39, np.uint8)
-    for symbol, chars in enumerate([" \t\r\f\v", "\n", "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]):
-        table[[ord(c) for c in chars]] = symbol
-    table[ord("a") : ord("z") + 1] = np.arange(4, 30)
-    for symbol, chars in enumerate([".", ",", ";:", "!?", "\"'`", "-", "()[]{}", "/\\|", "#$%&*+<=>@^_~"], start=30):
-        table[[ord(c) for c in chars]] = symbol
-    return table
-
-
-_TABLE = _symbol_table()
-
-
 def ngrams(text: str | None) -> np.ndarray:
-    """The n-gram that ends at each character of a text, as a number in base ``SYMBOLS``."""
-    chars = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
-    symbols = np.where(chars < 128, _TABLE[np.minimum(chars, 127)], 44 + chars % 20).astype(np.int32)
-    symbols = np.concatenate([np.ones(ORDER - 1, np.int32), symbols])  # as if after a line's end
-    code = np.zeros(len(chars), np.int32)
+    """The n-gram that ends at each character of a text, as if after a line's end. Different n-grams have different numbers."""
+    padded = "\n" * (ORDER - 1) + (text or "")
+    units = np.frombuffer(padded.encode("utf-16-le", "surrogatepass"), "<u2").astype(np.int64)
+    code = np.zeros(len(units) - ORDER + 1, np.int64)
     for i in range(ORDER):
-        code = code * SYMBOLS + symbols[i : i + len(chars)]
+        code = code << UNIT | units[i : i + len(code)]
     return code
 
 
-class NgramModel:
-    """For each order the discounted share of each n-gram after its context, and each context's back-off weight."""
+def _taken(arrays: Iterator[np.ndarray], size: int) -> list[np.ndarray]:
+    """The next arrays, until they have ``size`` entries."""
+    taken = []
+    for array in arrays:
+        taken.append(array)
+        size -= len(array)
+        if size <= 0:
+            break
+    return taken
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]):
-        self.levels = levels
 
-    @cached_property
-    def bits(self) -> np.ndarray:
-        """The information of every possible n-gram, assembled on first use: 64 MB."""
-        p = np.full(1, 1 / SYMBOLS, np.float32)
-        for order, (codes, shares, contexts, backoff) in enumerate(self.levels):
-            weight = np.ones(SYMBOLS**order, np.float32)
-            weight[contexts] = backoff
-            # The lower order knows the n-gram without its first symbol.
-            lower = np.tile(p, SYMBOLS) if order else np.repeat(p, SYMBOLS)
-            p = np.repeat(weight, SYMBOLS) * lower
-            p[codes] += shares
-        return -np.log2(p)
+def ngram_counts(texts: DataFrame) -> DataFrame:
+    """``code, n``: how often each n-gram occurs in ``texts (text)``, in one row or more."""
 
-    def perplexity(self, text: str | None) -> float | None:
-        """2 to the mean information of a text's characters; none for an empty text."""
-        return float(2 ** self.bits[ngrams(text)].mean(dtype=np.float64)) if text else None
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (text for batch in batches for text in batch["text"].to_pylist())
+        while found := _taken(map(ngrams, texts), BLOCK):
+            codes, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
+    return texts.select("text").mapInArrow(counted, "code long, n long")
 
-def fit_ngrams(trusted: DataFrame) -> NgramModel:
-    """Fit on every row of ``trusted (text)``; without any text all characters are equally likely."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                np.add.at(counts, ngrams(text), 1)
-        held = np.flatnonzero(counts)
-        yield list(zip(held.tolist(), counts[held].tolist()))
+def fit_ngrams(trusted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``code, bits, uses``: the information of each n-gram of ``trusted (text)`` or ``docs (text)`` after its context, and its uses in ``docs``.
 
-    counts = map_rows(trusted.select("text"), "code int, n long", counted).groupBy("code").agg(F.sum("n").alias("n"))
+    The model is fitted on ``trusted`` alone; without any text there all characters of ``docs`` are equally likely.
+    """
+    none = F.lit(0).cast("long")
+    asked = ngram_counts(docs).select("code", none.alias("n"), F.col("n").alias("uses"))
+    counts = ngram_counts(trusted).withColumn("uses", none).unionByName(asked).groupBy("code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
     levels = []
     for order in range(ORDER, 0, -1):
         counts = staged(counts, f"ngrams-{order}")
-        ones, twos, threes, fours = counts.select(
-            *(F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0)) for k in (1, 2, 3, 4))
-        ).first()
+        used = counts if order == ORDER else used
+        ones, twos, threes, fours = counts.select(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
         rate = ones / (ones + 2 * twos) if ones else 0.0
+        # Something is always taken, so n-grams that trusted text lacks stay possible.
         discounts = [
-            min(k, max(0.0, k - (k + 1) * rate * more / some if some else rate))
+            min(k, max(0.1, k - (k + 1) * rate * more / some if some else rate))
             for k, some, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))
         ]
-        taken = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-        rows = counts.select("code", "n", F.floor(F.col("code") / SYMBOLS).cast("int").alias("context"), taken.alias("taken"))
-        totals = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("backoff"))
-        shares = rows.join(totals, "context").select("code", ((F.col("n") - F.col("taken")) / F.col("total")).alias("share"))
-        # At most SYMBOLS ** ORDER rows, whatever the data.
-        share, total = shares.toArrow().to_pandas(), totals.toArrow().to_pandas()
-        levels.insert(
-            0,
-            (
-                share.code.to_numpy(np.int32),
-                share.share.to_numpy(np.float32),
-                total.context.to_numpy(np.int32),
-                total.backoff.to_numpy(np.float32),
-            ),
-        )
+        taken = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+        shorter = F.col("code").bitwiseAND(F.lit((1 << UNIT * (order - 1)) - 1))
+        rows = counts.select("code", "n", F.shiftrightunsigned("code", UNIT).alias("context"), shorter.alias("shorter"), taken.alias("taken"))
+        totals = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("taken").alias("freed"))
+        share = F.coalesce(F.try_divide(F.col("n") - F.col("taken"), "total"), F.lit(0.0))
+        backoff = F.coalesce(F.try_divide("freed", "total"), F.lit(1.0))
+        levels.append(rows.join(totals, "context").select("code", "shorter", share.alias("share"), backoff.alias("backoff")))
         # A lower order counts in how many different contexts an n-gram occurs.
-        counts = counts.groupBy((F.col("code") % SYMBOLS ** (order - 1)).alias("code")).agg(F.count("*").alias("n"))
-    return NgramModel(levels)
-
-
-def perplexities(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """``doc_id, lang, text_key, n_chars, perplexity`` for each row of ``docs (doc_id, text, lang)``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        if order > 1:
+            counts = counts.groupBy(shorter.alias("code")).agg(F.count_if(F.col("n") > 0).alias("n"))
+    chance = F.col("share") + F.col("backoff") * F.col("lower")
+    model = levels.pop().withColumn("lower", F.lit(1 / max(counts.count(), 1))).select("code", chance.alias("p"))
+    while levels:
+        lower = model.select(F.col("code").alias("shorter"), F.col("p").alias("lower"))
+        model = levels.pop().join(lower, "shorter").select("code", chance.alias("p"))
+    return staged(model.join(used, "code").select("code", (-F.log2("p")).alias("bits"), "uses"), "ngram-model")
+
+
+def _head(model: DataFrame, size: int) -> F.Column:
+    """Which n-grams of the model are the most used ones, ``size`` at most."""
+    rank = F.floor(8 * F.log2(F.col("uses") + 1))
+    room, least = size, None
+    for row in model.groupBy(rank.alias("rank")).agg(F.count("*").alias("n")).orderBy(F.desc("rank")).collect():
+        room -= row["n"]
+        if room < 0:
+            break
+        least = row["rank"]
+    return F.lit(False) if least is None else rank >= least
+
+
+def perplexities(docs: DataFrame, model: DataFrame, head: int = HEAD) -> DataFrame:
+    """``doc_id, lang, text_key, n_chars, perplexity`` for each row of ``docs (doc_id, text, lang)``.
+
+    The perplexity is 2 to the mean information of a text's characters; an empty text has none. ``model`` comes from
+    :func:`fit_ngrams`; its ``head`` most used n-grams are broadcast.
+    """
+    # Whole parts of a bit give the same sum in any order.
+    rated = model.withColumn("parts", F.round(F.col("bits") * PARTS).cast("long"))
+    frequent = _head(model, head)
+    known = rated.filter(frequent).select("code", F.col("parts").cast("int")).orderBy("code").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(known[c].to_numpy() for c in ("code", "parts")))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, parts = shared.value
         for batch in batches:
-            ids, langs, keys, texts = (c.to_pylist() for c in batch.columns)
-            sizes = [len(t or "") for t in texts]
-            yield list(zip(ids, langs, keys, sizes, map(shared.value.perplexity, texts)))
-
-    rows = docs.select("doc_id", "lang", text_key().alias("text_key"), "text")
-    return map_rows(rows, "doc_id long, lang string, text_key long, n_chars long, perplexity double", scored)
+            own = []
+            for doc_id, key, text in zip(*(c.to_pylist() for c in batch.columns)):
+                held, n = np.unique(ngrams(text), return_counts=True)
+                place = np.searchsorted(codes, held)
+                found = np.zeros(len(held), bool)
+                inside = place < len(codes)
+                found[inside] = codes[place[inside]] == held[inside]
+                own.append((doc_id, key, key, 0, int(n.sum()), int(n[found] @ parts[place[found]].astype(np.int64))))
+                yield [(doc_id, key, code, times, 0, 0) for code, times in zip(held[~found].tolist(), n[~found].tolist())]
+            # A document's own row has all that is known already; its code only spreads these rows.
+            yield own
+
+    rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+    found = map_rows(rows, "id long, key long, code long, n long, length long, known long", looked_up)
+    sums = (
+        found.join(rated.filter(~frequent).select("code", "parts"), "code", "left")
+        .groupBy("id", "key")
+        .agg(F.sum("length").alias("length"), F.sum(F.col("known") + F.col("n") * F.coalesce("parts", F.lit(0))).alias("parts"))
+    )
+    # A repeated row counts twice in both sums, so its mean stays the same.
+    means = sums.select("id", "key", F.pow(F.lit(2.0), F.try_divide(F.col("parts") / PARTS, "length")).alias("perplexity"))
+    n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars")
+    keyed = docs.select("doc_id", "lang", text_key().alias("text_key"), n_chars)
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return keyed.join(means, same, "left").select("doc_id", "lang", "text_key", "n_chars", "perplexity")
 
 
 def quality(docs: DataFrame, trusted: DataFrame, slack: float = SLACK) -> DataFrame:
@@ -148,7 +173,7 @@ def quality(docs: DataFrame, trusted: DataFrame, slack: float = SLACK) -> DataFr
     """
     ids = trusted.select("doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("fitted")).distinct()
     fitted = ids.filter("fitted").select("doc_id").hint("shuffle_hash")
-    model = fit_ngrams(docs.select("doc_id", "text").join(fitted, "doc_id", "left_semi"))
+    model = fit_ngrams(docs.select("doc_id", "text").join(fitted, "doc_id", "left_semi"), docs)
     scores = staged(perplexities(docs, model), "perplexities")
     scored = scores.withColumns({"of_lang": F.coalesce("lang", F.lit("")), "bits": F.log2("perplexity")})
     # Text that the model was fitted on looks better than it is, so only the other half sets limits.

@@ -291,9 +291,35 @@ def test_quality_keeps_good_text(spark):
 
 
 def test_ngram_shares_add_up(spark):
-    model = quality.fit_ngrams(spark.createDataFrame([(text(random.Random(4), 500),)], "text string"))
-    totals = (2.0 ** -model.bits.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1)
-    assert np.allclose(totals, 1, atol=1e-3)
+    """After each context, all characters together have a probability of 1."""
+    known = text(random.Random(4), 500)
+    chars = sorted({"\n", *known})
+    contexts = {known[i : i + 3] for i in range(0, 300)} | {"\n\n\n", "zzz"}
+    asked = [(c + last,) for c in contexts for last in chars]
+    model = quality.fit_ngrams(spark.createDataFrame([(known,)], "text string"), spark.createDataFrame(asked, "text string"))
+    bits = {r["code"]: r["bits"] for r in model.collect()}
+    totals = [sum(2.0 ** -bits[quality.ngrams(c + last)[-1]] for last in chars) for c in contexts]
+    assert len(totals) > 50 and np.allclose(totals, 1, atol=1e-3)
+
+
+def test_ngrams_tell_all_characters_apart():
+    """Also capitals, digits, other scripts and characters beyond 16 bits."""
+    words = ["word", "Word", "wor1", "wor2", "слов", "слон", "漢字漢字", "漢字漢学", "ab😀", "ab😁"]
+    assert len({int(quality.ngrams(w)[-1]) for w in words}) == len(words)
+
+
+@pytest.mark.parametrize("head", [0, 100, quality.HEAD])
+def test_perplexity_equals_the_mean_information(spark, head):
+    """However many n-grams are broadcast or joined, it equals a plain mean over the characters, repeated rows and ids included."""
+    rng = random.Random(8)
+    rows = [(i % 30, text(rng, rng.randint(1, 60)), "en") for i in range(40)] + [(50, "слово 😀", None), (None, "no id", "en"), (51, "", "en")]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string").repartition(3)
+    model = quality.fit_ngrams(docs.filter("doc_id < 10"), docs)
+    bits = {r["code"]: r["bits"] for r in model.collect()}
+    expected = [(i, lang, len(t), float(2 ** np.mean([bits[c] for c in quality.ngrams(t).tolist()])) if t else -1.0) for i, t, lang in [*rows, rows[0]]]
+    found = [(r["doc_id"], r["lang"], r["n_chars"], r["perplexity"] or -1.0) for r in quality.perplexities(docs, model, head).collect()]
+    for one, other in zip(sorted(expected, key=str), sorted(found, key=str), strict=True):
+        assert one[:3] == other[:3] and one[3] == pytest.approx(other[3], rel=1e-4)
 
 
 def test_toxicity_on_held_out_rows(spark):
