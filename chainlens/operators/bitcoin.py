@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import epoch_to_date, satoshi_to_usd
 from chainlens.operators.prices import attach_rate
+from chainlens.session import staged
 
 #: Words of 64 bits in the filter of spent transactions. It is broadcast, and holds at most this many rows of two longs.
 FILTER_WORDS = 1 << 20
@@ -88,7 +89,7 @@ def spent_transactions(txs: DataFrame, spending: DataFrame) -> DataFrame:
 
 
 def resolved_input_entries(
-    txs: DataFrame, *keep: str, spent_from: DataFrame | None = None, refill: bool = False
+    txs: DataFrame, *keep: str, spent_from: DataFrame | None = None, refill: bool = False, store: bool = False
 ) -> DataFrame:
     """One row per input, inputs without addresses filled from the output they spend.
 
@@ -98,7 +99,8 @@ def resolved_input_entries(
     that output is absent. Inputs with addresses keep their own fields, unless
     ``refill`` asks for the spent output's in every unresolved transaction.
     Adds ``resolved``, false in transactions without an ``input_value``, so
-    callers can compute their totals.
+    callers can compute their totals. With ``store`` the filled inputs are stored, for jobs that read the entries
+    more than once; all others are flattened from ``txs`` each time, which moves nothing.
     """
     ins = txs.select(
         F.col("hash").alias("tx_hash"), *keep, (~_unresolved(txs)).alias("resolved"), F.inline("inputs")
@@ -117,22 +119,26 @@ def resolved_input_entries(
         "required_signatures",
     )
     filled = need.join(spent, ["spent_tx_hash", "spent_output_index"], "left")
-    return known.unionByName(filled)
+    return known.unionByName(staged(filled, "filled-inputs") if store else filled)
 
 
-def input_entries(prepared: DataFrame, spent_from: DataFrame | None = None) -> DataFrame:
+def lowest_input_address() -> F.Column:
+    """The smallest input address of a nested transaction, NULL when the export leaves out those of any input."""
+    return F.array_min(F.flatten("inputs.addresses"))
+
+
+def input_entries(prepared: DataFrame, spent_from: DataFrame | None = None, store: bool = False) -> DataFrame:
     """Resolved input entries of :func:`prepare_transactions` output with
     every column the tables derived from inputs need: ``block_number``,
-    ``block_time``, ``usd_rate`` and the transaction's position ``tx_index``.
+    ``block_time``, ``usd_rate``, the transaction's position ``tx_index`` and its ``anchor`` for clustering.
 
     Filling unresolved inputs scans every transaction and shuffles the outputs
     they spend, so a job computes these entries once and passes them to the
     transaction table, the input rows and the graph.
     """
-    t = prepared.withColumn("tx_index", F.col("index"))
-    return resolved_input_entries(
-        t, "block_number", "block_time", "usd_rate", "tx_index", spent_from=t if spent_from is None else spent_from
-    )
+    t = prepared.withColumns({"tx_index": F.col("index"), "anchor": lowest_input_address()})
+    keep = ("block_number", "block_time", "usd_rate", "tx_index", "anchor")
+    return resolved_input_entries(t, *keep, spent_from=t if spent_from is None else spent_from, store=store)
 
 
 def derived_input_totals(entries: DataFrame) -> DataFrame:
@@ -290,14 +296,14 @@ def btc_output_rows(prepared: DataFrame) -> DataFrame:
     )
 
 
-def input_address_rows(txs: DataFrame) -> DataFrame:
-    """``tx_hash, address`` for every resolved input entry of distinct ``txs``.
+def input_address_rows(txs: DataFrame, store: bool = False) -> DataFrame:
+    """``tx_hash, anchor, address`` for every resolved input entry of distinct ``txs``.
 
     The unvalued counterpart of :func:`btc_input_rows`, for clustering,
     which needs no block time or price.
     """
-    e = resolved_input_entries(txs)
-    return e.select("tx_hash", F.explode("addresses").alias("address"))
+    e = resolved_input_entries(txs.withColumn("anchor", lowest_input_address()), "anchor", store=store)
+    return e.select("tx_hash", "anchor", F.explode("addresses").alias("address"))
 
 
 def output_address_rows(txs: DataFrame) -> DataFrame:

@@ -31,14 +31,20 @@ def co_spend_links(input_rows: DataFrame) -> DataFrame:
     """Distinct ``(address, anchor)``: anchor is the smallest input address of
     a transaction the address spends in. A lone input links to itself.
 
-    ``input_rows`` needs ``tx_hash, address``. A window finds the minimum in one shuffle of the rows. A transaction's rows meet in
+    ``input_rows`` needs ``tx_hash, address``. Where it also has the ``anchor``, known from the nested transaction, rows stay where they
+    are. For the others a window finds the minimum in one shuffle of the rows. A transaction's rows meet in
     one task, which can hold them on disk; they came from one row of the export.
     """
-    rows = input_rows.select(pack_hash("tx_hash").alias("tx"), "address").filter(F.col("address").isNotNull())
+    rows = input_rows.filter(F.col("address").isNotNull())
+    known = None
+    if "anchor" in rows.columns:
+        known = rows.filter(F.col("anchor").isNotNull()).select("address", "anchor")
+        rows = rows.filter(F.col("anchor").isNull())
     anchor = F.min("address").over(Window.partitionBy("tx"))
+    found = rows.select(pack_hash("tx_hash").alias("tx"), "address").select("address", anchor.alias("anchor"))
     # Repeats of an address in one transaction fall out in the final
     # distinct, whose partial aggregation drops them before its shuffle.
-    return rows.select("address", anchor.alias("anchor")).distinct()
+    return (found if known is None else known.unionByName(found)).distinct()
 
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Shared, lazily built inputs of the Bitcoin jobs.
 
 Intermediate tables used by several outputs of one job (the priced
-transactions, the resolved inputs and the address mapping) are written once
+transactions, the filled inputs and the address mapping) are written once
 to a folder of that run, so later outputs read them instead of repeating the
 deduplication, resolution and clustering, and no run sees another's rows.
 Flattening these needs no shuffle, so flat rows are not stored.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.operators import bitcoin, clustering, graph, prices
 from chainlens.session import staged
@@ -56,7 +57,7 @@ class BitcoinInputs:
     def input_entries(self) -> DataFrame:
         """Inputs resolved once: the transaction table, the input rows and
         the graph all read these instead of repeating the spent-output join."""
-        return staged(bitcoin.input_entries(self.staged), "inputs")
+        return bitcoin.input_entries(self.staged, store=True)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -76,7 +77,8 @@ class BitcoinInputs:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        return staged(clustering.cluster_addresses(self.input_rows, self.output_rows), "clusters")
+        spending = self.input_entries.select("tx_hash", "anchor", F.explode("addresses").alias("address"))
+        return staged(clustering.cluster_addresses(spending, self.output_rows), "clusters")
 
 
 class AddressInputs:
@@ -92,7 +94,7 @@ class AddressInputs:
 
     @cached_property
     def input_rows(self) -> DataFrame:
-        return staged(bitcoin.input_address_rows(self.txs), "input-addresses")
+        return bitcoin.input_address_rows(self.txs, store=True)
 
     @cached_property
     def output_rows(self) -> DataFrame:

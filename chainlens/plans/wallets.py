@@ -163,11 +163,11 @@ def _halves(spark: SparkSession, root: str) -> list[tuple[DataFrame, DataFrame]]
     median = ranges.lower_median(t, "block_number")
     # Inputs are resolved once over the whole chain (one spent-output join)
     # and then split by height.
-    entries = staged(bitcoin.resolved_input_entries(t, "block_number"), "inputs")
+    entries = bitcoin.resolved_input_entries(t.withColumn("anchor", bitcoin.lowest_input_address()), "block_number", "anchor", store=True)
     older = F.col("block_number") <= F.lit(median)
 
     def rows(side):
-        ins = entries.filter(side).select("tx_hash", F.explode("addresses").alias("address"))
+        ins = entries.filter(side).select("tx_hash", "anchor", F.explode("addresses").alias("address"))
         return ins, bitcoin.output_address_rows(t.filter(side))
 
     return [rows(older), rows(~older)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import pack_hash, unpack_hash
-from chainlens.operators import bitcoin, wallets
+from chainlens.operators import bitcoin, clustering, wallets
 
 
 def _plan(df) -> str:
@@ -36,3 +36,22 @@ def test_packed_hashes_come_back(spark):
     df = spark.createDataFrame(texts, "t string").withColumn("packed", pack_hash("t"))
     assert df.select("t", unpack_hash("packed").alias("back")).filter("NOT t <=> back").isEmpty()
     assert df.filter("length(packed) = 33").count() == 1
+
+
+def test_links_of_complete_transactions_need_one_shuffle(spark):
+    """Only inputs that had to be filled are brought together to find their smallest address; the links are the same."""
+    one = lambda i, addresses, spent=None: (i, spent, 0, addresses, "pubkeyhash", 5, 1)
+    out = [(0, ["d"], "pubkeyhash", 5, 1)]
+    rows = [
+        ("aa", 1, 5, False, [one(0, ["c", "b"]), one(1, ["a"])], out),
+        ("bb", 2, 5, False, [one(0, ["e"]), one(1, None, "aa")], out),
+        ("cc", 3, 5, False, [one(0, None, "zz")], out),
+    ]
+    entry = "addresses: array<string>, type: string, value: bigint, required_signatures: int"
+    spends = f"array<struct<index: int, spent_tx_hash: string, spent_output_index: int, {entry}>>"
+    schema = f"hash string, block_number long, input_value long, is_coinbase boolean, inputs {spends}, outputs array<struct<index: int, {entry}>>"
+    found = bitcoin.input_address_rows(spark.createDataFrame(rows, schema), store=True)
+    links = {tuple(r) for r in clustering.co_spend_links(found).collect()}
+    assert links == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d")}
+    assert links == {tuple(r) for r in clustering.co_spend_links(found.drop("anchor")).collect()}
+    assert {r["address"] for r in found.filter("anchor IS NULL").collect()} == {"d", "e"}
