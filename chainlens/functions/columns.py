@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 USD = "decimal(30,12)"
@@ -116,6 +116,11 @@ def pack_hash(column: str) -> F.Column:
     return F.when(is_hex, F.concat(F.lit(b"\x01"), F.unhex(text))).otherwise(F.concat(F.lit(b"\x00"), text.cast("binary")))
 
 
+def tx_key(rows: DataFrame) -> str:
+    """The column by which ``rows`` know their transaction: the short ``tx_id`` of one job where they have it, else its hash."""
+    return "tx_id" if "tx_id" in rows.columns else "tx_hash"
+
+
 def unpack_hash(column: str) -> F.Column:
     """The text that :func:`pack_hash` was given."""
     rest = F.expr(f"substring({column}, 2)")

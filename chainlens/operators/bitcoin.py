@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import epoch_to_date, satoshi_to_usd
+from chainlens.functions.columns import tx_key
 from chainlens.operators.prices import attach_rate
 from chainlens.session import staged
 
@@ -71,6 +72,18 @@ def _unresolved(*_: DataFrame) -> F.Column:
     return F.col("input_value").isNull() & ~F.col("is_coinbase")
 
 
+def number_transactions(txs: DataFrame) -> DataFrame:
+    """Add ``tx_id``, a number that stands for the hash within one job; a missing hash has none.
+
+    It takes a fraction of the hash's room in every shuffle. The numbers hold only once the result is stored.
+    """
+    return txs.withColumn("tx_id", F.when(F.col("hash").isNotNull(), F.monotonically_increasing_id()))
+
+
+def _id_of(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c == "tx_id"]
+
+
 def output_entries(txs: DataFrame, *keep: str) -> DataFrame:
     """One row per output: ``tx_hash``, the ``keep`` columns and the output's fields."""
     return txs.select(F.col("hash").alias("tx_hash"), *keep, F.inline("outputs"))
@@ -137,16 +150,16 @@ def input_entries(prepared: DataFrame, spent_from: DataFrame | None = None, stor
     transaction table, the input rows and the graph.
     """
     t = prepared.withColumns({"tx_index": F.col("index"), "anchor": lowest_input_address()})
-    keep = ("block_number", "block_time", "usd_rate", "tx_index", "anchor")
+    keep = ["block_number", "block_time", "usd_rate", "tx_index", "anchor", *_id_of(t)]
     return resolved_input_entries(t, *keep, spent_from=t if spent_from is None else spent_from, store=store)
 
 
-def derived_input_totals(entries: DataFrame) -> DataFrame:
-    """``tx_hash, derived_input_value`` of transactions without an input value:
+def derived_input_totals(entries: DataFrame, key: str = "tx_hash") -> DataFrame:
+    """The ``key`` and ``derived_input_value`` of transactions without an input value:
     the sum of their inputs, or NULL when any spent output was missing."""
     return (
         entries.filter(~F.col("resolved"))
-        .groupBy("tx_hash")
+        .groupBy(key)
         .agg(
             F.when(F.count("value") == F.count(F.lit(1)), F.sum("value")).alias(
                 "derived_input_value"
@@ -210,7 +223,7 @@ def prepare_transactions(
 
 
 def btc_transaction_rows(
-    prepared: DataFrame, spent_from: DataFrame | None = None, entries: DataFrame | None = None
+    prepared: DataFrame, spent_from: DataFrame | None = None, entries: DataFrame | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """The transaction table from :func:`prepare_transactions` output.
 
@@ -218,14 +231,15 @@ def btc_transaction_rows(
     inputs and ``fee = input_value - output_value``. Both sides are valued
     at the block day's close. Spent outputs are looked up in ``spent_from``
     (default ``prepared`` itself), unless the job's :func:`input_entries`
-    are given.
+    are given. The columns ``keep`` of ``prepared`` are added.
     """
     if entries is None:
         need = prepared.filter(_unresolved(prepared))
         lookup = prepared if spent_from is None else spent_from
         entries = resolved_input_entries(need, spent_from=lookup)
-    totals = derived_input_totals(entries)
-    t = prepared.join(totals, prepared["hash"] == totals["tx_hash"], "left")
+    key = tx_key(entries)
+    totals = derived_input_totals(entries, key).withColumnRenamed(key, "_tx")
+    t = prepared.join(totals, prepared["tx_id" if key == "tx_id" else "hash"] == totals["_tx"], "left")
     input_value = (
         F.when(F.col("is_coinbase"), F.coalesce(F.col("input_value"), F.lit(0)))
         .otherwise(F.coalesce(F.col("input_value"), F.col("derived_input_value")))
@@ -250,17 +264,18 @@ def btc_transaction_rows(
         satoshi_to_usd(input_value, "usd_rate").alias("input_usd_value"),
         satoshi_to_usd("output_value", "usd_rate").alias("output_usd_value"),
         F.col("block_time").alias("timestamp"),
+        *keep,
     )
 
 
 def btc_input_rows(
-    prepared: DataFrame, spent_from: DataFrame | None = None, entries: DataFrame | None = None
+    prepared: DataFrame, spent_from: DataFrame | None = None, entries: DataFrame | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per input and address, each with the input's full value and USD.
 
     A multi-address input credits every address in full; an input without
     addresses gives no row. ``entries`` are the job's :func:`input_entries`
-    when it has them already.
+    when it has them already. Their columns ``keep`` are added.
     """
     e = entries
     if e is None:
@@ -277,12 +292,13 @@ def btc_input_rows(
         satoshi_to_usd("value", "usd_rate").alias("usd_value"),
         F.col("block_number").cast("int").alias("block_number"),
         F.col("block_time").alias("timestamp"),
+        *keep,
     )
 
 
-def btc_output_rows(prepared: DataFrame) -> DataFrame:
-    """One row per output and address, each with the output's full value and USD."""
-    e = output_entries(prepared, "block_number", "block_time", "usd_rate")
+def btc_output_rows(prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per output and address, each with the output's full value and USD, and the columns ``keep`` of ``prepared``."""
+    e = output_entries(prepared, "block_number", "block_time", "usd_rate", *keep)
     return e.select(
         "tx_hash",
         "index",
@@ -293,22 +309,23 @@ def btc_output_rows(prepared: DataFrame) -> DataFrame:
         satoshi_to_usd("value", "usd_rate").alias("usd_value"),
         F.col("block_number").cast("int").alias("block_number"),
         F.col("block_time").alias("timestamp"),
+        *keep,
     )
 
 
 def input_address_rows(txs: DataFrame, store: bool = False) -> DataFrame:
-    """``tx_hash, anchor, address`` for every resolved input entry of distinct ``txs``.
+    """``tx_hash, anchor, address`` for every resolved input entry of distinct ``txs``, and their ``tx_id`` if they have one.
 
     The unvalued counterpart of :func:`btc_input_rows`, for clustering,
     which needs no block time or price.
     """
-    e = resolved_input_entries(txs.withColumn("anchor", lowest_input_address()), "anchor", store=store)
-    return e.select("tx_hash", "anchor", F.explode("addresses").alias("address"))
+    e = resolved_input_entries(txs.withColumn("anchor", lowest_input_address()), "anchor", *_id_of(txs), store=store)
+    return e.select("tx_hash", *_id_of(txs), "anchor", F.explode("addresses").alias("address"))
 
 
 def output_address_rows(txs: DataFrame) -> DataFrame:
-    """``tx_hash, address`` for every output entry of distinct ``txs``."""
-    return output_entries(txs).select("tx_hash", F.explode("addresses").alias("address"))
+    """``tx_hash, address`` for every output entry of distinct ``txs``, and their ``tx_id`` if they have one."""
+    return output_entries(txs, *_id_of(txs)).select("tx_hash", *_id_of(txs), F.explode("addresses").alias("address"))
 
 
 def daily_activity(blocks: DataFrame, txs: DataFrame, input_rows: DataFrame, output_rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Wallet clustering by the multi-input heuristic.
 
-All input addresses of one transaction are taken to share an owner. Linking
-each of them to the transaction's smallest input address gives a star per
-transaction (never all pairs); the wallets are the connected components of
-the union of those stars. They are found by randomised contraction (Bögeholz
+All input addresses of one transaction are taken to share an owner. So transactions
+that share an input address have one owner too, and the wallets are the connected components
+of the transactions, each linked to the first one of each of its addresses (never all pairs).
+New links are folded into known wallets by address. Components are found by randomised contraction (Bögeholz
 et al., "In-database connected component analysis", ICDE 2020): every node is
 replaced by one of its neighbours until no edge is left, then the replacements
 are followed back. Each step works on what the one before it left, so all of
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import pack_hash
+from chainlens.functions.columns import pack_hash, tx_key
 from chainlens.session import staged
 
 
@@ -94,35 +94,32 @@ def connected_components(edges: DataFrame, distinct_pairs: bool = False) -> Data
     return found.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def all_address_clusters(input_rows: DataFrame, output_rows: DataFrame, input_clusters: DataFrame) -> DataFrame:
-    """Every address of either side, once: input clusters plus one-address
-    wallets for addresses that only ever received."""
-    addrs = (
-        input_rows.select("address")
-        .unionByName(output_rows.select("address"))
-        .filter(F.col("address").isNotNull())
-        .distinct()
-    )
-    return addrs.join(input_clusters, "address", "left").select(
-        "address", F.coalesce("cluster_id", "address").alias("cluster_id")
-    )
+def spending_clusters(input_rows: DataFrame) -> DataFrame:
+    """``(address, cluster_id)`` for every input address.
+
+    Transactions that share an input address have one owner, so the components are sought among transactions, whose
+    numbers are short, and not among addresses: each is linked to the first one that each of its addresses spends in.
+    """
+    key = tx_key(input_rows)
+    # Rows without a hash belong to one transaction, as the hash is what tells them apart.
+    tx = F.coalesce(key, F.lit(-1).cast(input_rows.schema[key].dataType))
+    spends = input_rows.filter(F.col("address").isNotNull()).select("address", tx.alias("tx"))
+    first = staged(spends.groupBy("address").agg(F.min("tx").alias("first")), "first-spends")
+    comps = connected_components(spends.join(first, "address").select(F.col("tx").alias("a"), F.col("first").alias("b")))
+    owner = first.join(comps.withColumnRenamed("node", "first"), "first", "left").select("address", F.coalesce("root", "first").alias("owner"))
+    smallest = owner.groupBy("owner").agg(F.min("address").alias("cluster_id"))
+    return owner.join(smallest, "owner").select("address", "cluster_id")
 
 
 def cluster_addresses(input_rows: DataFrame, output_rows: DataFrame) -> DataFrame:
     """``(address, cluster_id)`` for every address on the chain.
 
-    The components cover every address with a co-spend link; all other
-    addresses, input or output, are their own wallet. Joining the components
-    straight onto the distinct addresses of both sides avoids listing the
-    input addresses separately.
+    ``input_rows`` and ``output_rows`` need an ``address``, the former also ``tx_id`` or ``tx_hash``.
+    An address that only ever received is a wallet of its own.
     """
-    links = co_spend_links(input_rows)
-    # Links are distinct and an anchor is never above its address.
-    comps = connected_components(
-        links.select(F.col("address").alias("a"), F.col("anchor").alias("b")), distinct_pairs=True
-    )
-    return all_address_clusters(
-        input_rows, output_rows, comps.select(F.col("node").alias("address"), F.col("root").alias("cluster_id"))
+    received = output_rows.select("address").filter(F.col("address").isNotNull()).distinct()
+    return received.join(spending_clusters(input_rows), "address", "full").select(
+        "address", F.coalesce("cluster_id", "address").alias("cluster_id")
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions import USD, epoch_to_date, histogram_json
-from chainlens.functions.columns import pack_hash, unpack_hash
+from chainlens.functions.columns import pack_hash, tx_key, unpack_hash
+
 
 def _zero(kind: str) -> F.Column:
     return F.lit(0).cast(kind)
@@ -76,19 +77,46 @@ def wallet_tx_sides(rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per (transaction, wallet) on one side: satoshi, USD and row count.
 
     Rows meet their wallet first and are then summed, so they are shuffled once for each. A hot address is
-    split by adaptive skew-join handling.
+    split by adaptive skew-join handling. Sums stay with their transaction's others, so a join of the sides moves none of them.
+    Transactions go by ``tx_id`` where ``rows`` have it, else by ``tx_hash``.
     """
+    tx = tx_key(rows)
     return (
-        rows.select(pack_hash("tx_hash").alias("tx"), "address", "block_number", "timestamp", "tx_value", "usd_value")
+        rows.select(tx, "address", "block_number", "timestamp", "tx_value", "usd_value")
         .join(clusters, "address")
-        .groupBy("tx", "cluster_id", "block_number", "timestamp")
+        .repartition(tx)
+        .groupBy(tx, "cluster_id", "block_number", "timestamp")
+        .agg(
+            F.sum("tx_value").alias("satoshi"),
+            F.sum("usd_value").cast(USD).alias("usd"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+    )
+
+
+def wallet_tx_senders(input_rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """What :func:`wallet_tx_sides` gives for inputs, when ``clusters`` were made from these inputs.
+
+    All inputs of a transaction then have one wallet, so they are summed first and any one address leads to it.
+    """
+    tx = tx_key(input_rows)
+    sums = (
+        input_rows.filter(F.col("address").isNotNull())
+        .groupBy(tx, "block_number", "timestamp")
         .agg(
+            F.min("address").alias("address"),
             F.sum("tx_value").alias("satoshi"),
             F.sum("usd_value").cast(USD).alias("usd"),
             F.count(F.lit(1)).alias("n_rows"),
         )
-        .select(unpack_hash("tx").alias("tx_hash"), "cluster_id", "block_number", "timestamp", "satoshi", "usd", "n_rows")
     )
+    return sums.join(clusters, "address").select(tx, "cluster_id", "block_number", "timestamp", "satoshi", "usd", "n_rows")
+
+
+def name_transactions(rows: DataFrame, txs: DataFrame) -> DataFrame:
+    """``rows`` with the ``tx_hash`` that ``txs`` have for their ``tx_id``, as first column."""
+    names = txs.select("tx_id", pack_hash("hash").alias("_hash"))
+    return rows.join(names, "tx_id").select(unpack_hash("_hash").alias("tx_hash"), *(c for c in rows.columns if c != "tx_id"))
 
 
 def wallet_sizes(clusters: DataFrame) -> DataFrame:
@@ -98,9 +126,10 @@ def wallet_sizes(clusters: DataFrame) -> DataFrame:
 
 def wallet_tx_count(sending: DataFrame, receiving: DataFrame) -> DataFrame:
     """``cluster_id, num_tx``: distinct transactions on either side."""
+    tx = tx_key(sending)
     return (
-        sending.select("cluster_id", "tx_hash")
-        .unionByName(receiving.select("cluster_id", "tx_hash"))
+        sending.select("cluster_id", tx)
+        .unionByName(receiving.select("cluster_id", tx))
         .distinct()
         .groupBy("cluster_id")
         .agg(F.count(F.lit(1)).cast("int").alias("num_tx"))
@@ -201,12 +230,17 @@ def wallet_summary(
 
 def wallet_ledger(sending: DataFrame, receiving: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each transaction a wallet sent from or received in, with the whole
-    transaction's amounts (not the wallet's share)."""
-    keys = sending.select("cluster_id", "tx_hash", F.lit("Sending").alias("tx_type")).unionByName(
-        receiving.select("cluster_id", "tx_hash", F.lit("Receiving").alias("tx_type"))
+    transaction's amounts (not the wallet's share).
+
+    Sides that go by ``tx_id`` need it in ``transactions`` too.
+    """
+    tx = tx_key(sending)
+    keys = sending.select("cluster_id", tx, F.lit("Sending").alias("tx_type")).unionByName(
+        receiving.select("cluster_id", tx, F.lit("Receiving").alias("tx_type"))
     )
     t = transactions.select(
         F.col("hash").alias("tx_hash"),
+        *(c for c in transactions.columns if c == tx),
         "block_number",
         "input_value",
         "output_value",
@@ -217,7 +251,7 @@ def wallet_ledger(sending: DataFrame, receiving: DataFrame, transactions: DataFr
         "output_usd_value",
         "timestamp",
     )
-    return keys.join(t, "tx_hash").select(
+    return keys.join(t, tx).select(
         "cluster_id",
         "tx_hash",
         "tx_type",
@@ -242,16 +276,18 @@ def wallet_flow_edges(sending: DataFrame, receiving: DataFrame, fanout: bool = F
     multiplied by the other side's row count, as summing after an
     input-by-output join would. After clustering a transaction has one
     sending wallet, so the join is one-to-many, never inputs times outputs.
+    Edges name their transaction as the sides do; see :func:`name_transactions`.
     """
+    tx = tx_key(sending)
     s = sending.select(
-        "tx_hash",
+        tx,
         F.col("cluster_id").alias("wallet_out"),
         F.col("satoshi").alias("out_satoshi"),
         F.col("usd").alias("out_usd"),
         F.col("n_rows").alias("s_rows"),
     )
     r = receiving.select(
-        "tx_hash",
+        tx,
         F.col("cluster_id").alias("wallet_in"),
         F.col("satoshi").alias("in_satoshi"),
         F.col("usd").alias("in_usd"),
@@ -259,7 +295,7 @@ def wallet_flow_edges(sending: DataFrame, receiving: DataFrame, fanout: bool = F
         "block_number",
         "timestamp",
     )
-    j = s.join(r, "tx_hash")
+    j = s.join(r, tx)
     if fanout:
         out_sat = F.col("out_satoshi") * F.col("r_rows")
         out_usd = F.col("out_usd") * F.col("r_rows").cast("decimal(7,0)")
@@ -273,7 +309,7 @@ def wallet_flow_edges(sending: DataFrame, receiving: DataFrame, fanout: bool = F
             F.col("in_usd"),
         )
     return j.select(
-        "tx_hash",
+        tx,
         "wallet_out",
         "wallet_in",
         out_sat.cast("long").alias("out_satoshi"),
@@ -346,19 +382,20 @@ def wallet_daily_flows(sending: DataFrame, receiving: DataFrame) -> DataFrame:
     so a hot exchange wallet sends one partial row per task and key.
     """
     zero_sat, zero_usd = _zero("long"), _zero(USD)
+    tx = tx_key(sending)
     sides = sending.select(
-        "cluster_id", "tx_hash", "timestamp",
+        "cluster_id", tx, "timestamp",
         F.col("satoshi").alias("sent_satoshi"), F.col("usd").alias("sent_usd"),
         zero_sat.alias("received_satoshi"), zero_usd.alias("received_usd"),
     ).unionByName(
         receiving.select(
-            "cluster_id", "tx_hash", "timestamp",
+            "cluster_id", tx, "timestamp",
             zero_sat.alias("sent_satoshi"), zero_usd.alias("sent_usd"),
             F.col("satoshi").alias("received_satoshi"), F.col("usd").alias("received_usd"),
         )
     )
     amounts = ["sent_satoshi", "sent_usd", "received_satoshi", "received_usd"]
-    per_tx = sides.groupBy("cluster_id", epoch_to_date("timestamp").alias("day"), "tx_hash").agg(
+    per_tx = sides.groupBy("cluster_id", epoch_to_date("timestamp").alias("day"), tx).agg(
         *[F.sum(c).alias(c) for c in amounts]
     )
     daily = per_tx.groupBy("cluster_id", "day").agg(
@@ -416,12 +453,13 @@ def wallet_exposure(flows: DataFrame, labels: DataFrame) -> DataFrame:
         (no_usd if received else usd).alias("sent_usd"),
     )
     moved = flows.filter(F.col("wallet_out") != F.col("wallet_in"))
-    sides = moved.select("tx_hash", F.inline(F.array(side("wallet_in", "wallet_out", True), side("wallet_out", "wallet_in", False))))
+    tx = tx_key(flows)
+    sides = moved.select(tx, F.inline(F.array(side("wallet_in", "wallet_out", True), side("wallet_out", "wallet_in", False))))
     met = sides.join(kinds, "other")
     amounts = ("received_satoshi", "received_usd", "sent_satoshi", "sent_usd")
     wallet = ("cluster_id", "category")
-    by_tx = met.groupBy(*wallet, "tx_hash").agg(*(F.sum(c).alias(c) for c in amounts))
-    totals = by_tx.groupBy(*wallet).agg(*(F.sum(c).alias(c) for c in amounts), F.count("tx_hash").alias("transactions"))
+    by_tx = met.groupBy(*wallet, tx).agg(*(F.sum(c).alias(c) for c in amounts))
+    totals = by_tx.groupBy(*wallet).agg(*(F.sum(c).alias(c) for c in amounts), F.count(tx).alias("transactions"))
     others = met.select(*wallet, "other").distinct().groupBy(*wallet).agg(F.count("*").alias("counterparties"))
     return totals.join(others, list(wallet)).select(
         *wallet,

@@ -51,7 +51,7 @@ class BitcoinInputs:
     def staged(self) -> DataFrame:
         """The prepared transactions, deduplicated and priced once for all
         tables derived from them."""
-        return staged(self.prepared, "transactions")
+        return staged(bitcoin.number_transactions(self.prepared), "transactions")
 
     @cached_property
     def input_entries(self) -> DataFrame:
@@ -77,7 +77,7 @@ class BitcoinInputs:
 
     @cached_property
     def clusters(self) -> DataFrame:
-        spending = self.input_entries.select("tx_hash", "anchor", F.explode("addresses").alias("address"))
+        spending = self.input_entries.select("tx_id", F.explode("addresses").alias("address"))
         return staged(clustering.cluster_addresses(spending, self.output_rows), "clusters")
 
 
@@ -90,7 +90,8 @@ class AddressInputs:
 
     @cached_property
     def txs(self) -> DataFrame:
-        return staged(bitcoin.distinct_transactions(read_table(self.spark, self.root, "btc_txs")), "transactions")
+        txs = bitcoin.distinct_transactions(read_table(self.spark, self.root, "btc_txs"))
+        return staged(bitcoin.number_transactions(txs), "transactions")
 
     @cached_property
     def input_rows(self) -> DataFrame:

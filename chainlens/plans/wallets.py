@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +31,33 @@ def address_tx_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 class WalletInputs(BitcoinInputs):
-    """Bitcoin inputs plus the per-(transaction, wallet) sums of both sides."""
+    """Bitcoin inputs plus the per-(transaction, wallet) sums of both sides.
+
+    Rows name their transaction by ``tx_id``. Jobs that read a side more than once ask to ``store`` them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store: bool = False):
+        super().__init__(spark, root)
+        self.store = store
 
-    @property
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return bitcoin.btc_transaction_rows(self.staged, entries=self.input_entries, keep=("tx_id",))
+
+    @cached_property
     def sending(self) -> DataFrame:
-        if not hasattr(self, "_sending"):
-            self._sending = staged(wallets.wallet_tx_sides(self.input_rows, self.clusters), "sending")
-        return self._sending
+        rows = bitcoin.btc_input_rows(self.staged, entries=self.input_entries, keep=("tx_id",))
+        sides = wallets.wallet_tx_senders(rows, self.clusters)
+        return staged(sides, "sending") if self.store else sides
 
-    @property
+    @cached_property
     def receiving(self) -> DataFrame:
-        if not hasattr(self, "_receiving"):
-            self._receiving = staged(wallets.wallet_tx_sides(self.output_rows, self.clusters), "receiving")
-        return self._receiving
+        sides = wallets.wallet_tx_sides(bitcoin.btc_output_rows(self.staged, keep=("tx_id",)), self.clusters)
+        return staged(sides, "receiving") if self.store else sides
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the hashes of their transactions."""
+        return wallets.name_transactions(rows, self.staged)
 
     def labels(self) -> DataFrame:
         if not hasattr(self, "_labels"):
@@ -58,7 +74,7 @@ def address_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def wallet_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per wallet with totals, balances and label histograms."""
-    w = WalletInputs(spark, root)
+    w = WalletInputs(spark, root, store=True)
     return wallets.wallet_summary(w.clusters, w.sending, w.receiving, w.labels())
 
 
@@ -71,13 +87,13 @@ def wallet_ledger(spark: SparkSession, root: str) -> DataFrame:
 def wallet_flow_edges(spark: SparkSession, root: str) -> DataFrame:
     """Wallet-to-wallet flow edges, one per transaction, sender and receiver."""
     w = WalletInputs(spark, root)
-    return wallets.wallet_flow_edges(w.sending, w.receiving)
+    return w.named(wallets.wallet_flow_edges(w.sending, w.receiving))
 
 
 def wallet_flow_edges_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Flow edges with each side multiplied by the other side's row count."""
     w = WalletInputs(spark, root)
-    return wallets.wallet_flow_edges(w.sending, w.receiving, fanout=True)
+    return w.named(wallets.wallet_flow_edges(w.sending, w.receiving, fanout=True))
 
 
 def wallet_links(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +111,7 @@ def wallet_daily_flows(spark: SparkSession, root: str) -> DataFrame:
 
 def wallet_top_balances(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` wallets with the largest bitcoin balance, ranked."""
-    w = WalletInputs(spark, root)
+    w = WalletInputs(spark, root, store=True)
     return wallets.top_balances(wallets.wallet_summary(w.clusters, w.sending, w.receiving), k)
 
 
@@ -122,7 +138,7 @@ def clustering_tables(w: WalletInputs) -> dict[str, DataFrame]:
     """The tables one clustering run publishes together."""
     labelled = w.labels()
     summary = wallets.wallet_summary(w.clusters, w.sending, w.receiving, labelled)
-    flows = wallets.wallet_flow_edges(w.sending, w.receiving)
+    flows = w.named(wallets.wallet_flow_edges(w.sending, w.receiving))
     return {
         "btc_address_cluster": wallets.address_totals(w.clusters, w.input_rows, w.output_rows),
         "btc_wallet": summary,
@@ -137,7 +153,7 @@ def wallet_clustering_run(spark: SparkSession, root: str, out: str | None = None
     """Whole clustering job: cluster, total, ledger, flow graph and labels,
     published under ``out`` as one version. Returns the wallet table."""
     out = out or new_work_dir(spark, "wallets")
-    published = sinks.publish_tables(spark, clustering_tables(WalletInputs(spark, root)), out, version)
+    published = sinks.publish_tables(spark, clustering_tables(WalletInputs(spark, root, store=True)), out, version)
     return published["btc_wallet"]
 
 
@@ -145,7 +161,7 @@ def publish_wallet_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish the wallet tables twice under one root and list what readers
     see after each switch: every table of the live version, with row counts."""
     out = new_work_dir(spark, "wallet-publish")
-    w = WalletInputs(spark, root)
+    w = WalletInputs(spark, root, store=True)
     # Both versions hold the same tables, which are worked out once.
     tables = {name: staged(table, name) for name, table in clustering_tables(w).items()}
     rows = []
@@ -163,11 +179,11 @@ def _halves(spark: SparkSession, root: str) -> list[tuple[DataFrame, DataFrame]]
     median = ranges.lower_median(t, "block_number")
     # Inputs are resolved once over the whole chain (one spent-output join)
     # and then split by height.
-    entries = bitcoin.resolved_input_entries(t.withColumn("anchor", bitcoin.lowest_input_address()), "block_number", "anchor", store=True)
+    entries = bitcoin.resolved_input_entries(t.withColumn("anchor", bitcoin.lowest_input_address()), "block_number", "anchor", "tx_id", store=True)
     older = F.col("block_number") <= F.lit(median)
 
     def rows(side):
-        ins = entries.filter(side).select("tx_hash", "anchor", F.explode("addresses").alias("address"))
+        ins = entries.filter(side).select("tx_hash", "tx_id", "anchor", F.explode("addresses").alias("address"))
         return ins, bitcoin.output_address_rows(t.filter(side))
 
     return [rows(older), rows(~older)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import pack_hash, unpack_hash
@@ -55,3 +56,44 @@ def test_links_of_complete_transactions_need_one_shuffle(spark):
     assert links == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "d")}
     assert links == {tuple(r) for r in clustering.co_spend_links(found.drop("anchor")).collect()}
     assert {r["address"] for r in found.filter("anchor IS NULL").collect()} == {"d", "e"}
+
+
+def _exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins as they are planned for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _sides_of_two(spark):
+    columns = "tx_id long, address string, block_number int, timestamp long, tx_value long"
+    ins = spark.createDataFrame([(1, "b", 7, 5, 10), (1, "a", 7, 5, 20), (2, "b", 8, 6, 5), (3, None, 8, 6, 5)], columns)
+    outs = spark.createDataFrame([(1, "c", 7, 5, 12), (1, "b", 7, 5, 8), (1, "a", 7, 5, 10), (2, "d", 8, 6, 5)], columns)
+    return [rows.withColumn("usd_value", F.lit(1).cast("decimal(30,12)")) for rows in (ins, outs)]
+
+
+def test_wallets_are_sought_among_numbered_transactions(spark):
+    """Addresses meet by the numbers of their transactions, without any hash; the wallet is still its smallest address."""
+    ins = spark.createDataFrame([(9, "z"), (9, "m"), (4, "m"), (4, "k"), (2, "q"), (None, "x"), (None, "y"), (5, None)], "tx_id long, address string")
+    outs = spark.createDataFrame([("a",), ("z",), (None,)], "address string")
+    found = clustering.cluster_addresses(ins, outs)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "a"), ("k", "k"), ("m", "k"), ("q", "q"), ("x", "x"), ("y", "x"), ("z", "k")]
+
+
+def test_a_ledger_moves_the_sides_of_a_transaction_once(spark, large_tables):
+    """Sums are made where a transaction's rows already are, so only the other table of a join is shuffled."""
+    ins, outs = _sides_of_two(spark)
+    clusters = clustering.cluster_addresses(ins, outs)
+    sides = wallets.wallet_tx_sides(outs, clusters)
+    txs = spark.createDataFrame([(1, "ab"), (2, "cd")], "tx_id long, hash string")
+    assert _exchanges(sides.join(txs, "tx_id")) == _exchanges(sides) + 1
+    senders = wallets.wallet_tx_senders(ins, clusters)
+    both = [sorted(tuple(r) for r in s.select(*senders.columns).collect()) for s in (senders, wallets.wallet_tx_sides(ins, clusters))]
+    assert both[0] == both[1] and [r[:2] for r in both[0]] == [(1, "a"), (2, "a")]
