@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions import epoch_to_date, satoshi_to_usd
+from chainlens.functions.columns import tx_key
 from chainlens.operators.bitcoin import distinct_blocks, output_entries
 from chainlens.session import staged
 
@@ -80,14 +81,15 @@ def supply_by_age(blocks: DataFrame, prepared: DataFrame, bands: tuple[int, ...]
 def wallet_payments(txs: DataFrame, input_rows: DataFrame, output_rows: DataFrame, clusters: DataFrame) -> DataFrame:
     """``(payer, payee, at)``: which wallet paid which other wallet, with the transaction's place in the chain.
 
-    ``at`` orders transactions by block, position and hash.
+    ``at`` orders transactions by block, position and hash. ``clusters`` are those of the inputs, so a transaction
+    has one payer, and any one of its input addresses leads to it.
     """
-    sides = [
-        rows.join(clusters, "address").select("tx_hash", F.col("cluster_id").alias(name)).distinct()
-        for rows, name in ((input_rows, "payer"), (output_rows, "payee"))
-    ]
-    place = txs.select(F.col("hash").alias("tx_hash"), F.struct("block_number", "index", "hash").alias("at"))
-    return sides[0].join(sides[1], "tx_hash").filter(F.col("payer") != F.col("payee")).join(place, "tx_hash").drop("tx_hash")
+    tx = tx_key(input_rows)
+    spends = input_rows.groupBy(tx).agg(F.min("address").alias("address"))
+    payer = spends.join(clusters, "address").select(tx, F.col("cluster_id").alias("payer"))
+    payee = output_rows.join(clusters, "address").select(tx, F.col("cluster_id").alias("payee")).repartition(tx).distinct()
+    place = txs.select(F.col("tx_id" if tx == "tx_id" else "hash").alias(tx), F.struct("block_number", "index", "hash").alias("at"))
+    return payer.join(payee, tx).filter(F.col("payer") != F.col("payee")).join(place, tx).drop(tx)
 
 
 def reached_wallets(payments: DataFrame, sources: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import pack_hash, unpack_hash
-from chainlens.operators import bitcoin, clustering, wallets
+from chainlens.operators import bitcoin, clustering, tracing, wallets
 
 
 def _plan(df) -> str:
@@ -97,3 +97,11 @@ def test_a_ledger_moves_the_sides_of_a_transaction_once(spark, large_tables):
     senders = wallets.wallet_tx_senders(ins, clusters)
     both = [sorted(tuple(r) for r in s.select(*senders.columns).collect()) for s in (senders, wallets.wallet_tx_sides(ins, clusters))]
     assert both[0] == both[1] and [r[:2] for r in both[0]] == [(1, "a"), (2, "a")]
+
+
+def test_payments_follow_numbered_transactions(spark):
+    """A transaction's payer is found by one of its addresses, and its place in the chain by its number."""
+    ins, outs = _sides_of_two(spark)
+    txs = spark.createDataFrame([(1, "ab", 7, 3), (2, "cd", 8, 0)], "tx_id long, hash string, block_number long, index int")
+    found = tracing.wallet_payments(txs, ins, outs, clustering.cluster_addresses(ins, outs)).select("payer", "payee", "at.*")
+    assert sorted(tuple(r) for r in found.collect()) == [("a", "c", 7, 3, "ab"), ("a", "d", 8, 0, "cd")]
