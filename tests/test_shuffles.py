@@ -99,6 +99,16 @@ def test_a_ledger_moves_the_sides_of_a_transaction_once(spark, large_tables):
     assert both[0] == both[1] and [r[:2] for r in both[0]] == [(1, "a"), (2, "a")]
 
 
+def test_flow_edges_get_their_hashes_last(spark):
+    """Sides go by number; the edges carry the hash, with each side multiplied by the other's rows."""
+    ins, outs = _sides_of_two(spark)
+    clusters = clustering.cluster_addresses(ins, outs)
+    edges = wallets.wallet_flow_edges(wallets.wallet_tx_senders(ins, clusters), wallets.wallet_tx_sides(outs, clusters), fanout=True)
+    named = wallets.name_transactions(edges, spark.createDataFrame([(1, "ab"), (2, "odd")], "tx_id long, hash string"))
+    found = sorted(tuple(r) for r in named.select("tx_hash", "wallet_out", "wallet_in", "out_satoshi", "in_satoshi").collect())
+    assert named.columns[0] == "tx_hash" and found == [("ab", "a", "a", 60, 36), ("ab", "a", "c", 30, 24), ("odd", "a", "d", 5, 5)]
+
+
 def test_payments_follow_numbered_transactions(spark):
     """A transaction's payer is found by one of its addresses, and its place in the chain by its number."""
     ins, outs = _sides_of_two(spark)
